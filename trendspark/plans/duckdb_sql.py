@@ -1,10 +1,389 @@
-"""DuckDB statements that state what some jobs return, used to check them.
+"""DuckDB statements that state what the jobs return, used to check them.
 
-Tables are referenced by their landed names (``price_bars`` ...).
+Each statement reads the landed tables by name (``price_bars``, ``trade_ticks``,
+``candle_pages``, ``instruments``, ``price_adjustments``, ``signal_rules``) and
+is written independently of the Spark code: the EMA is a recursive CTE that
+follows the recurrence row by row, with the same floating-point operations as
+pandas' ``ewm(span, adjust=False)``.
+
+The statements are assembled from named common table expressions, so each one
+is a single self-contained ``WITH ... SELECT``.
 """
 
 from __future__ import annotations
 
+AS_OF = "TIMESTAMP '2027-01-01 00:00:00'"
+WINDOW_START = "TIMESTAMP '2017-01-03 00:00:00'"  # as-of minus 3,650 days
+AS_OF_DATE = "DATE '2027-01-01'"
+
+# Latest version of every landed bar, and the number of distinct versions.
+LATEST_BAR_VERSIONS_CTE = """
+latest AS (
+    SELECT p.symbol, p.ts, p.open, p.high, p.low, p.close, p.volume, p.ingested_at, v.versions
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY ingested_at DESC) AS rk
+        FROM price_bars
+    ) p
+    JOIN (
+        SELECT symbol, ts, count(DISTINCT ingested_at) AS versions FROM price_bars GROUP BY symbol, ts
+    ) v ON p.symbol = v.symbol AND p.ts = v.ts
+    WHERE p.rk = 1
+)"""
+
+# The standard bar shape: NaN turned into null.
+BARS_CTE = """
+bars AS (
+    SELECT symbol, ts,
+        CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+        CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+        CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+        CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+        CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume
+    FROM latest
+)"""
+
+WINDOW_BARS_CTE = f"""
+window_bars AS (
+    SELECT * FROM bars WHERE ts >= {WINDOW_START} AND ts < {AS_OF}
+)"""
+
+
+def ema_ctes(source: str, spans, name: str = "emas") -> str:
+    """Recursive EMA of ``close`` over ``source`` (unique per symbol, ts) for ``spans``.
+
+    State per span: the average ``y`` and the weight ``w`` of the previous
+    average.  Before the first usable close ``y`` is null; an unusable close
+    multiplies ``w`` by (1 - a); a usable one gives
+    ``(w*(1-a)*y + a*x) / (w*(1-a) + a)`` unless it equals ``y``, and resets w.
+    """
+    def a(s):
+        return f"(2.0::DOUBLE / {s + 1})"
+
+    seed = ", ".join(f"x AS y{s}, 1.0::DOUBLE AS w{s}" for s in spans)
+    steps = []
+    for s in spans:
+        old = f"(r.w{s} * (1.0 - {a(s)}))"
+        steps.append(
+            f"CASE WHEN r.y{s} IS NULL THEN n.x WHEN n.x IS NULL THEN r.y{s} WHEN n.x = r.y{s} THEN r.y{s} "
+            f"ELSE ({old} * r.y{s} + {a(s)} * n.x) / ({old} + {a(s)}) END AS y{s}, "
+            f"CASE WHEN r.y{s} IS NOT NULL AND n.x IS NULL THEN {old} ELSE 1.0::DOUBLE END AS w{s}"
+        )
+    outs = ", ".join(f"e.y{s} AS ema_{s}" for s in spans)
+    return f"""
+{name}_numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS rn,
+        CASE WHEN close IS NOT NULL AND NOT isnan(close) AND NOT isinf(close) THEN close END AS x
+    FROM {source}
+),
+{name}_rec AS (
+    SELECT symbol, rn, {seed} FROM {name}_numbered WHERE rn = 1
+    UNION ALL
+    SELECT n.symbol, n.rn, {", ".join(steps)}
+    FROM {name}_rec r JOIN {name}_numbered n ON n.symbol = r.symbol AND n.rn = r.rn + 1
+),
+{name} AS (
+    SELECT n.symbol, n.ts, n.open, n.high, n.low, n.close, n.volume, {outs}
+    FROM {name}_numbered n JOIN {name}_rec e ON n.symbol = e.symbol AND n.rn = e.rn
+)"""
+
+
+KEPT_CTE = """
+kept AS (
+    SELECT * FROM emas
+    WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+      AND volume IS NOT NULL AND ema_20 IS NOT NULL AND ema_50 IS NOT NULL AND ema_200 IS NOT NULL
+)"""
+
+FLAGS_CTE = """
+spreads AS (
+    SELECT *, ema_20 - ema_50 AS spread_20_50, ema_50 - ema_200 AS spread_50_200,
+        lag(ema_20 - ema_50) OVER (PARTITION BY symbol ORDER BY ts) AS prev_20_50,
+        lag(ema_50 - ema_200) OVER (PARTITION BY symbol ORDER BY ts) AS prev_50_200
+    FROM kept
+),
+flags AS (
+    SELECT *,
+        coalesce(prev_20_50 < 0 AND spread_20_50 > 0, false) AS bullish_20_50,
+        coalesce(prev_20_50 > 0 AND spread_20_50 < 0, false) AS bearish_20_50,
+        coalesce(prev_50_200 < 0 AND spread_50_200 > 0, false) AS golden_50_200,
+        coalesce(prev_50_200 > 0 AND spread_50_200 < 0, false) AS death_50_200
+    FROM spreads
+)"""
+
+EVENTS_CTE = """
+events AS (
+    SELECT symbol, ts, CAST(ts AS DATE) AS event_date, 'BULLISH CROSS (20/50)' AS category, close AS price,
+        1 AS category_num FROM flags WHERE bullish_20_50
+    UNION ALL
+    SELECT symbol, ts, CAST(ts AS DATE), 'BEARISH CROSS (20/50)', close, 2 FROM flags WHERE bearish_20_50
+    UNION ALL
+    SELECT symbol, ts, CAST(ts AS DATE), 'GOLDEN CROSS (50/200)', close, 3 FROM flags WHERE golden_50_200
+    UNION ALL
+    SELECT symbol, ts, CAST(ts AS DATE), 'DEATH CROSS (50/200)', close, 4 FROM flags WHERE death_50_200
+)"""
+
+INTERVALS_CTE = """
+intervals_raw AS (
+    SELECT symbol, category, category_num, event_date,
+        lag(event_date) OVER (PARTITION BY symbol, category ORDER BY event_date) AS prev_date
+    FROM events
+),
+intervals AS (
+    SELECT symbol, category, category_num, prev_date, event_date,
+        CAST(date_diff('day', prev_date, event_date) AS BIGINT) AS days_between
+    FROM intervals_raw WHERE prev_date IS NOT NULL
+)"""
+
+SUMMARY_CTE = """
+summary AS (
+    SELECT symbol, category, category_num,
+        round_even(avg(days_between) * 10, 0) / 10 AS avg_days,
+        CAST(median(days_between) AS DOUBLE) AS median_days,
+        min(days_between) AS min_days, max(days_between) AS max_days,
+        round_even(stddev_samp(days_between) * 10, 0) / 10 AS stddev_days,
+        count(*) AS interval_count
+    FROM intervals GROUP BY symbol, category, category_num
+)"""
+
+# Bin index for 50-day bins, with 1000 and more in bin 20.
+HISTOGRAM_CTE = """
+bins AS (
+    SELECT i AS bin_index,
+        CASE WHEN i < 20 THEN CAST(i * 50 AS VARCHAR) || '-' || CAST(i * 50 + 49 AS VARCHAR) ELSE '1000+' END
+            AS days_range
+    FROM range(0, 21) t(i)
+),
+binned AS (
+    SELECT *, CAST(least(floor(days_between / 50), 20) AS INTEGER) AS b FROM intervals
+),
+histogram AS (
+    SELECT g.symbol, g.category, g.category_num, CAST(bins.bin_index AS INTEGER) AS bin_index, bins.days_range,
+        (SELECT count(*) FROM binned x
+         WHERE x.symbol = g.symbol AND x.category = g.category AND x.b = bins.bin_index) AS n
+    FROM (SELECT DISTINCT symbol, category, category_num FROM intervals) g, bins
+)"""
+
+# Bins at 0, 7, 30, 90, 180, 365 and 730 days, the last one open.
+CUSTOM_EDGES_CTE = """
+edges AS (
+    SELECT * FROM (VALUES (0, 0, 7, '0-6'), (1, 7, 30, '7-29'), (2, 30, 90, '30-89'), (3, 90, 180, '90-179'),
+        (4, 180, 365, '180-364'), (5, 365, 730, '365-729'), (6, 730, NULL, '730+')) t(bin_index, lo, hi, days_range)
+)"""
+
+_SIGNAL_CHAIN = [LATEST_BAR_VERSIONS_CTE, BARS_CTE, WINDOW_BARS_CTE, ema_ctes("window_bars", (20, 50, 200)),
+                 KEPT_CTE, FLAGS_CTE, EVENTS_CTE]
+_INTERVAL_CHAIN = [*_SIGNAL_CHAIN, INTERVALS_CTE]
+
+
+def _with(ctes, select: str) -> str:
+    return "WITH RECURSIVE " + ",".join(ctes) + "\n" + select
+
+
+def _dates(prefix: str = "") -> str:
+    return (f"strftime({prefix}prev_date, '%Y-%m-%d') AS prev_date, "
+            f"strftime({prefix}event_date, '%Y-%m-%d') AS event_date")
+
+
+_HOUR = "time_bucket(INTERVAL 1 HOUR, ts)"
+
+# Valid distinct trades.
+TRADES_CTE = """
+trades AS (
+    SELECT symbol, ts, seq, any_value(price) AS price, any_value(size) AS size
+    FROM trade_ticks
+    WHERE price IS NOT NULL AND NOT isnan(price) AND size IS NOT NULL AND NOT isnan(size) AND price > 0 AND size > 0
+    GROUP BY symbol, ts, seq
+)"""
+
+
+def _tick_bars(bucket: str) -> str:
+    return _with([TRADES_CTE], f"""
+SELECT symbol, {bucket} AS ts,
+    arg_min(price, (ts, seq)) AS open, max(price) AS high, min(price) AS low,
+    arg_max(price, (ts, seq)) AS close, CAST(sum(CAST(size AS DECIMAL(38, 12))) AS DOUBLE) AS volume,
+    count(*) AS trades
+FROM trades GROUP BY symbol, {bucket}""")
+
 
 def oracle_queries() -> dict[str, str]:
-    return {}
+    """Statement per job name."""
+    sig = _SIGNAL_CHAIN
+    ivl = _INTERVAL_CHAIN
+    q = {
+        "latest_bar_versions": _with([LATEST_BAR_VERSIONS_CTE], "SELECT * FROM latest"),
+        "normalize_bars": _with([LATEST_BAR_VERSIONS_CTE, BARS_CTE], "SELECT * FROM bars"),
+        "bars_lookback": _with(sig[:3], "SELECT * FROM window_bars"),
+        "ema": _with(sig[:4], "SELECT * FROM emas"),
+        "ema_custom_spans": _with(
+            [*sig[:3], ema_ctes("window_bars", (9, 21, 100))],
+            "SELECT symbol, ts, close, ema_9, ema_21, ema_100 FROM emas",
+        ),
+        "ema_drop_incomplete": _with(sig[:5], "SELECT * FROM kept"),
+        "ema_spreads": _with(sig[:6], "SELECT symbol, ts, spread_20_50, spread_50_200 FROM flags"),
+        "cross_flags": _with(
+            sig[:6], "SELECT symbol, ts, bullish_20_50, bearish_20_50, golden_50_200, death_50_200 FROM flags"
+        ),
+        "crossover_summary": _with(sig, "SELECT * FROM events"),
+        "crossovers_newest_first": _with(sig, """
+SELECT symbol, CAST(row_number() OVER (PARTITION BY symbol ORDER BY event_date DESC, category_num) AS INTEGER)
+    AS position, event_date, category, price, category_num
+FROM events"""),
+        "crossover_intervals": _with(ivl, f"""
+SELECT symbol, category, category_num, {_dates()}, days_between FROM intervals"""),
+        "intervals_for_category": _with(ivl, f"""
+SELECT symbol, category, category_num, {_dates()}, days_between FROM intervals
+WHERE category = 'GOLDEN CROSS (50/200)'"""),
+        "crossover_interval_summary": _with([*ivl, SUMMARY_CTE], "SELECT * FROM summary"),
+        "interval_histogram": _with([*ivl, HISTOGRAM_CTE], "SELECT * FROM histogram"),
+        "crossover_interval_distribution": _with([*ivl, HISTOGRAM_CTE], """
+SELECT symbol, bin_index, days_range,
+    sum(CASE WHEN category_num = 1 THEN n ELSE 0 END) AS BULLISH_CROSS_20_50,
+    sum(CASE WHEN category_num = 2 THEN n ELSE 0 END) AS BEARISH_CROSS_20_50,
+    sum(CASE WHEN category_num = 3 THEN n ELSE 0 END) AS GOLDEN_CROSS_50_200,
+    sum(CASE WHEN category_num = 4 THEN n ELSE 0 END) AS DEATH_CROSS_50_200
+FROM histogram GROUP BY symbol, bin_index, days_range"""),
+        "interval_histogram_custom_edges": _with([*ivl, CUSTOM_EDGES_CTE], """
+SELECT g.symbol, g.category, CAST(e.bin_index AS INTEGER) AS bin_index, e.days_range,
+    (SELECT count(*) FROM intervals x WHERE x.symbol = g.symbol AND x.category = g.category
+       AND x.days_between >= e.lo AND (e.hi IS NULL OR x.days_between < e.hi)) AS n
+FROM (SELECT DISTINCT symbol, category FROM intervals) g, edges e"""),
+        "longest_interval": _with(ivl, f"""
+SELECT symbol, category, category_num, {_dates()}, days_between FROM intervals
+QUALIFY row_number() OVER (PARTITION BY symbol, category ORDER BY days_between DESC, event_date DESC) = 1"""),
+        "intervals_with_summary": _with([*ivl, SUMMARY_CTE], f"""
+SELECT i.symbol, i.category, i.category_num, {_dates('i.')}, i.days_between,
+    s.avg_days, s.median_days, s.interval_count
+FROM intervals i JOIN summary s ON i.symbol = s.symbol AND i.category = s.category"""),
+        "days_since_last_cross": _with(sig, f"""
+SELECT symbol, max(event_date) AS last_event_date,
+    CAST(date_diff('day', max(event_date), {AS_OF_DATE}) AS BIGINT) AS days_since
+FROM events GROUP BY symbol"""),
+        "current_cross": _with(sig, """
+SELECT symbol, event_date, category, category_num, price FROM events
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY event_date DESC, category_num) = 1"""),
+        "latest_event_per_category": _with(sig, f"""
+SELECT symbol, category, category_num, max(event_date) AS last_event_date, arg_max(price, ts) AS price,
+    count(*) AS events, CAST(date_diff('day', max(event_date), {AS_OF_DATE}) AS BIGINT) AS days_since
+FROM events GROUP BY symbol, category, category_num"""),
+        "crossovers_by_year": _with(sig, """
+SELECT symbol, CAST(year(event_date) AS INTEGER) AS year, category, category_num, count(*) AS n
+FROM events GROUP BY ALL"""),
+        "crossovers_by_year_pivot": _with(sig, """
+SELECT symbol, CAST(year(event_date) AS INTEGER) AS year,
+    count(*) FILTER (WHERE category_num = 1) AS BULLISH_CROSS_20_50,
+    count(*) FILTER (WHERE category_num = 2) AS BEARISH_CROSS_20_50,
+    count(*) FILTER (WHERE category_num = 3) AS GOLDEN_CROSS_50_200,
+    count(*) FILTER (WHERE category_num = 4) AS DEATH_CROSS_50_200,
+    count(*) AS total
+FROM events GROUP BY ALL"""),
+        "crossovers_in_years": _with(sig, "SELECT * FROM events WHERE year(event_date) IN (2025, 2026)"),
+        "crossover_counts": _with(sig, """
+SELECT symbol, count(*) AS kept_bars,
+    count(*) FILTER (WHERE bullish_20_50) AS bullish, count(*) FILTER (WHERE bearish_20_50) AS bearish,
+    count(*) FILTER (WHERE golden_50_200) AS golden, count(*) FILTER (WHERE death_50_200) AS death,
+    count(*) FILTER (WHERE bullish_20_50::INT + bearish_20_50::INT + golden_50_200::INT + death_50_200::INT >= 2)
+        AS double_event_bars
+FROM flags GROUP BY symbol"""),
+        "events_with_bars": _with(sig, """
+SELECT e.symbol, e.ts, e.category, e.category_num, e.price, k.open, k.high, k.low, k.volume,
+    k.ema_20, k.ema_50, k.ema_200
+FROM events e JOIN kept k ON e.symbol = k.symbol AND e.ts = k.ts"""),
+        "price_ema_series": _with(sig[:5], """
+SELECT symbol, CAST(ts AS DATE) AS date, close, ema_20, ema_50, ema_200 FROM kept"""),
+        "first_bars": _with(sig[:5], """
+SELECT symbol, CAST(row_number() OVER (PARTITION BY symbol ORDER BY ts) AS INTEGER) AS position,
+    ts, open, high, low, close, volume, ema_20, ema_50, ema_200
+FROM kept QUALIFY position <= 5"""),
+        "raw_ohlcv_emas_refresh": _with(sig[:5], """
+SELECT symbol, CAST(ts AS DATE) AS date, open, high, low, close, volume, ema_20, ema_50, ema_200 FROM kept"""),
+        "crossover_tables_refresh": _with(sig, """
+SELECT symbol, event_date, category, price, category_num FROM events"""),
+        "distinct_trades": """
+SELECT symbol, ts, seq, any_value(price) AS price, any_value(size) AS size, any_value(venue) AS venue,
+    min(received_at) AS received_at, count(*) AS copies
+FROM trade_ticks GROUP BY symbol, ts, seq""",
+        "daily_bars_from_ticks": _tick_bars("CAST(CAST(ts AS DATE) AS TIMESTAMP)"),
+        "hourly_bars_from_ticks": _tick_bars(_HOUR),
+        "tick_quarantine": """
+SELECT symbol, ts, seq,
+    CASE WHEN price IS NULL OR isnan(price) THEN 'missing_price'
+         WHEN size IS NULL OR isnan(size) THEN 'missing_size'
+         WHEN price <= 0 THEN 'nonpositive_price'
+         WHEN size <= 0 THEN 'nonpositive_size' END AS reason,
+    copies
+FROM (SELECT symbol, ts, seq, any_value(price) AS price, any_value(size) AS size, count(*) AS copies
+      FROM trade_ticks GROUP BY symbol, ts, seq)
+WHERE price IS NULL OR isnan(price) OR size IS NULL OR isnan(size) OR price <= 0 OR size <= 0""",
+        "late_tick_report": f"""
+SELECT symbol, CAST(ts AS DATE) AS day, count(*) AS late_trades,
+    max(CAST(floor(epoch_us(received_at - ts) / 1000000) AS BIGINT)) AS max_delay_seconds
+FROM (SELECT symbol, ts, seq, min(received_at) AS received_at FROM trade_ticks GROUP BY ALL)
+WHERE received_at > {_HOUR} + INTERVAL 70 MINUTE
+GROUP BY ALL""",
+        "corporate_actions_clean": """
+SELECT symbol, ex_date, kind, action_id, ratio, amount, currency, announced_at,
+    CASE WHEN kind = 'split' THEN coalesce(ratio > 0, false) ELSE coalesce(amount > 0, false) END AS usable
+FROM (SELECT * REPLACE (lower(trim(kind)) AS kind) FROM price_adjustments)
+WHERE kind IN ('split', 'dividend')
+QUALIFY row_number() OVER (PARTITION BY symbol, ex_date, kind ORDER BY announced_at DESC, action_id DESC) = 1""",
+        "bar_revision_audit": """
+SELECT symbol, ts, count(DISTINCT ingested_at) AS versions, min(ingested_at) AS first_ingested_at,
+    max(ingested_at) AS last_ingested_at, arg_min_null(close, ingested_at) AS first_close,
+    arg_max_null(close, ingested_at) AS last_close,
+    NOT (arg_min_null(close, ingested_at) IS NOT DISTINCT FROM arg_max_null(close, ingested_at)) AS close_changed
+FROM price_bars GROUP BY symbol, ts HAVING count(DISTINCT ingested_at) >= 2""",
+        "bar_coverage_by_symbol": _with([LATEST_BAR_VERSIONS_CTE], """
+SELECT l.symbol, min(l.ts) AS first_ts, max(l.ts) AS last_ts, count(*) AS bars, any_value(r.n) AS landed_rows,
+    count(*) FILTER (WHERE l.versions > 1) AS revised_bars,
+    count(*) FILTER (WHERE l.close IS NULL OR isnan(l.close) OR isinf(l.close)) AS missing_close,
+    count(*) FILTER (WHERE l.ingested_at > l.ts + INTERVAL 7 DAY) AS late_bars
+FROM latest l JOIN (SELECT symbol, count(*) AS n FROM price_bars GROUP BY symbol) r ON l.symbol = r.symbol
+GROUP BY l.symbol"""),
+        "bar_quarantine": _with([LATEST_BAR_VERSIONS_CTE], """
+SELECT symbol, ts, reason FROM (
+  SELECT symbol, ts, CASE
+    WHEN close IS NULL OR isnan(close) THEN 'missing_close'
+    WHEN isinf(close) THEN 'nonfinite_close'
+    WHEN open IS NULL OR isnan(open) OR high IS NULL OR isnan(high) OR low IS NULL OR isnan(low) THEN 'missing_price'
+    WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'nonpositive_price'
+    WHEN high < low THEN 'high_below_low'
+    WHEN close > high OR close < low THEN 'close_outside_range'
+    WHEN volume IS NULL OR isnan(volume) THEN 'missing_volume'
+    WHEN volume < 0 THEN 'negative_volume' END AS reason
+  FROM latest) WHERE reason IS NOT NULL"""),
+        "stale_series": f"""
+SELECT p.symbol, p.last_ts, CAST(date_diff('day', CAST(p.last_ts AS DATE), {AS_OF_DATE}) AS BIGINT) AS age_days,
+    CASE WHEN i.symbol IS NULL THEN NULL ELSE i.delisted_on IS NOT NULL END AS delisted
+FROM (SELECT symbol, max(ts) AS last_ts FROM price_bars GROUP BY symbol) p
+LEFT JOIN instruments i ON p.symbol = i.symbol
+WHERE p.last_ts < {AS_OF} - INTERVAL 5 DAY""",
+        "orphan_symbols": """
+SELECT source, symbol, rows FROM (
+    SELECT 'price_bars' AS source, symbol, count(*) AS rows FROM price_bars GROUP BY symbol
+    UNION ALL SELECT 'trade_ticks', symbol, count(*) FROM trade_ticks GROUP BY symbol
+    UNION ALL SELECT 'candle_pages', symbol, count(*) FROM candle_pages GROUP BY symbol
+    UNION ALL SELECT 'price_adjustments', symbol, count(*) FROM price_adjustments GROUP BY symbol
+) s WHERE symbol NOT IN (SELECT symbol FROM instruments WHERE symbol IS NOT NULL)""",
+        "read_bars": """
+SELECT * FROM price_bars WHERE symbol IN (SELECT symbol FROM instruments WHERE asset_class = 'crypto')""",
+        "universe_signal_board": _with(sig, f"""
+SELECT c.symbol, i.name, i.asset_class, c.category, c.category_num, c.event_date,
+    CAST(date_diff('day', c.event_date, {AS_OF_DATE}) AS BIGINT) AS days_since, l.last_close
+FROM (SELECT * FROM events QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY event_date DESC, category_num) = 1) c
+JOIN (SELECT symbol, arg_max(close, ts) AS last_close FROM kept GROUP BY symbol) l ON c.symbol = l.symbol
+LEFT JOIN instruments i ON c.symbol = i.symbol"""),
+        "signal_counts_by_asset_class": _with(sig, f"""
+SELECT i.asset_class, c.category, c.category_num, count(*) AS series,
+    CAST(median(date_diff('day', c.event_date, {AS_OF_DATE})) AS DOUBLE) AS median_days_since
+FROM (SELECT * FROM events QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY event_date DESC, category_num) = 1) c
+LEFT JOIN instruments i ON c.symbol = i.symbol
+GROUP BY ALL"""),
+        "interval_summary_by_asset_class": _with(ivl, """
+SELECT i.asset_class, v.category, v.category_num, count(DISTINCT v.symbol) AS series, count(*) AS interval_count,
+    round_even(avg(v.days_between) * 10, 0) / 10 AS avg_days, CAST(median(v.days_between) AS DOUBLE) AS median_days
+FROM intervals v LEFT JOIN instruments i ON v.symbol = i.symbol
+GROUP BY ALL"""),
+        "write_table_roundtrip": _with(sig[:5], """
+SELECT symbol, CAST(ts AS DATE) AS date, open, high, low, close, volume, ema_20, ema_50, ema_200 FROM kept"""),
+    }
+    return q
