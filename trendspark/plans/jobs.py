@@ -42,7 +42,11 @@ from trendspark.sources import bars as sb
 from trendspark.sources import candles as cp
 from trendspark.sources import ticks as tt
 from trendspark.sources.tables import read_bars as read_landed_bars
-from trendspark.sources.tables import read_table
+from trendspark.sources.tables import read_table, table_path
+from trendspark.streaming import alerts as st_alerts
+from trendspark.streaming import ema_state as st_ema
+from trendspark.streaming import hourly as st_hourly
+from trendspark.streaming import upsert as st_upsert
 
 AS_OF = DEFAULT_AS_OF
 DAYS = LOOKBACK_DAYS
@@ -581,3 +585,36 @@ def write_table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     write_table(table, path)
     write_table(table, path)
     return read_table_back(spark, path, schemas.RAW_OHLCV_EMAS)
+
+
+# ---------------------------------------------------------------- streams and incremental loads
+
+def ema_state_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Streams landed bars into per-series EMA state; returns the state once caught up."""
+    out = run_dir(spark, "ema_state_stream")
+    return st_ema.ema_state_stream(spark, table_path(root, "price_bars"), f"{out}/snapshots",
+                                   f"{out}/checkpoint", base_path=root)
+
+
+def crossover_alert_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Streams landed bars into cross alerts with retractions; returns the standing alerts."""
+    out = run_dir(spark, "crossover_alert_stream")
+    return st_alerts.crossover_alert_stream(spark, table_path(root, "price_bars"), f"{out}/alerts",
+                                            f"{out}/history", f"{out}/checkpoint", base_path=root)
+
+
+def hourly_bars_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Streams trades into hourly bars closed ten minutes after each hour; returns the bars.
+
+    The landed table is complete, so hours still open at its end are drained.
+    """
+    out = run_dir(spark, "hourly_bars_stream")
+    return st_hourly.hourly_bars_stream(spark, table_path(root, "trade_ticks"), f"{out}/bars",
+                                        f"{out}/late_trades", f"{out}/checkpoint", 10, base_path=root,
+                                        drain_to=f"{out}/drained")
+
+
+def bar_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merges landed bars into a keyed bars table by ingest day; returns the table."""
+    table = f"{run_dir(spark, 'bar_upsert')}/bars"
+    return st_upsert.upsert_by_ingest_day(spark, _landed(spark, root), table)
