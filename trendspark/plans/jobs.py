@@ -62,12 +62,12 @@ def _window(spark, root, as_of=AS_OF, days=DAYS):
     return window_bars(_landed(spark, root), as_of, days)
 
 
-def _signals(spark, root, as_of=AS_OF, days=DAYS):
-    return signals(_window(spark, root, as_of, days))
+def _signals(spark, root, as_of=AS_OF, days=DAYS, narrow=False):
+    return signals(_window(spark, root, as_of, days), narrow=narrow)
 
 
 def _events(spark, root):
-    return _signals(spark, root).events
+    return _signals(spark, root, narrow=True).events
 
 
 def _intervals(spark, root):
@@ -214,7 +214,7 @@ def adjusted_bars(spark: SparkSession, root: str) -> DataFrame:
 def adjusted_crossover_summary(spark: SparkSession, root: str) -> DataFrame:
     """Cross events on split- and dividend-adjusted bars of the window."""
     bars = adjusted_bars(spark, root).drop("price_factor")
-    return signals(sb.lookback(bars, AS_OF, DAYS)).events
+    return signals(sb.lookback(bars, AS_OF, DAYS), narrow=True).events
 
 
 def corporate_actions_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -318,7 +318,7 @@ def crossovers_in_years(spark: SparkSession, root: str) -> DataFrame:
 
 def crossover_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per series: kept bars, crosses of each kind, and bars with two crosses."""
-    return rp.crossover_counts(_signals(spark, root).flagged)
+    return rp.crossover_counts(_signals(spark, root, narrow=True).flagged)
 
 
 def events_with_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -383,7 +383,7 @@ def as_of_signal_history(spark: SparkSession, root: str) -> DataFrame:
     as_ofs = [dt.datetime(2024 + m // 12, m % 12 + 1, 1) for m in range(37)]
     runs = runs_by_as_of(sb.normalize_bars(_landed(spark, root)), as_ofs, DAYS)
     keys = ("as_of", "symbol")
-    ev = signals(runs, keys=keys).events
+    ev = signals(runs, keys=keys, narrow=True).events
     current = rp.current_cross(ev, keys=keys)
     return current.select(
         F.to_date("as_of").alias("as_of"), "symbol", "category", "category_num", "event_date",
@@ -395,7 +395,7 @@ def refresh_event_diff(spark: SparkSession, root: str) -> DataFrame:
     """Events added or removed between the 2026-12-31 and 2027-01-01 runs."""
     before, after = dt.datetime(2026, 12, 31), AS_OF
     runs = runs_by_as_of(sb.normalize_bars(_landed(spark, root)), [before, after], DAYS, run_col="run")
-    ev = signals(runs, keys=("run", "symbol")).events
+    ev = signals(runs, keys=("run", "symbol"), narrow=True).events
     is_after = F.col("run") == F.lit(after).cast("timestamp_ntz")
     both = ev.groupBy("symbol", "ts", "category", "category_num").agg(
         F.count_if(~is_after).alias("a"), F.count_if(is_after).alias("b"), F.any_value("price").alias("price")
@@ -442,7 +442,7 @@ def late_tick_report(spark: SparkSession, root: str) -> DataFrame:
 def hourly_crossovers(spark: SparkSession, root: str) -> DataFrame:
     """The four standard crosses on hourly bars built from trades, all hours."""
     bars = tt.build_bars(_ticks(spark, root), "1h").drop("trades")
-    return signals(bars).events.select("symbol", "ts", "category", "category_num", "price")
+    return signals(bars, narrow=True).events.select("symbol", "ts", "category", "category_num", "price")
 
 
 def hourly_ohlcv_emas(spark: SparkSession, root: str) -> DataFrame:
@@ -460,7 +460,7 @@ def tick_crossover_refresh(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "tick_crossover_refresh")
     write_table(tt.tick_quarantine(ticks), f"{out}/trade_quarantine")
     bars = sb.lookback(tt.build_bars(ticks, "1d").drop("trades"), AS_OF, DAYS)
-    events = published_events(signals(bars).events)
+    events = published_events(signals(bars, narrow=True).events)
     publish(spark, {"tick_crossover_summary": events}, out)
     path = f"{out}/tick_crossover_summary"
     return read_table_back(spark, path, events.schema) if _exists(spark, path) else events
@@ -493,7 +493,7 @@ def _candle_bars(spark, root):
 
 def candle_crossover_summary(spark: SparkSession, root: str) -> DataFrame:
     """Cross events from the exchange candle feed."""
-    return signals(_candle_bars(spark, root)).events
+    return signals(_candle_bars(spark, root), narrow=True).events
 
 
 def candle_pages_ohlcv_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -531,12 +531,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def _indicator_tables(landed: DataFrame, as_of: dt.datetime, days: int = DAYS) -> dict:
     """The five dashboard tables from one read of the landed bars.
 
-    The averages are computed once and materialised, then both the indicator
-    table and the four crossover tables are derived from them.
+    The averages and the events are computed once and materialised, then the
+    indicator table and the four crossover tables are derived from them.
     """
     emas = materialize(with_ema(window_bars(landed, as_of, days), STANDARD_SPANS))
     sig = signals_from_emas(emas)
-    return {"raw_ohlcv_emas": published_ohlcv(sig.kept), **crossover_tables(sig.events)}
+    events = materialize(sig.events)
+    return {"raw_ohlcv_emas": published_ohlcv(sig.kept), **crossover_tables(events)}
 
 
 def raw_ohlcv_emas_refresh(spark: SparkSession, root: str) -> DataFrame:

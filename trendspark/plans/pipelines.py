@@ -39,15 +39,30 @@ class Signals:
     events: DataFrame    # one row per bar and fired rule
 
 
-def signals(bars: DataFrame, spans=STANDARD_SPANS, rules=STANDARD_RULES, keys=("symbol",), ts: str = "ts") -> Signals:
-    """EMAs, kept bars, flags and events of ``bars`` (unique per keys and ts)."""
+def signals(bars: DataFrame, spans=STANDARD_SPANS, rules=STANDARD_RULES, keys=("symbol",), ts: str = "ts",
+            narrow: bool = False) -> Signals:
+    """EMAs, kept bars, flags and events of ``bars`` (unique per keys and ts).
+
+    With ``narrow`` only the keys, ``ts``, ``close`` and a completeness flag
+    computed on the JVM cross into the pandas stage, for callers that need
+    flags and events but not the other bar values.
+    """
+    if narrow:
+        complete = F.lit(True)
+        for c in VALUES:
+            if c != "close":
+                complete = complete & F.col(c).isNotNull() & ~F.isnan(c)
+        bars = bars.select(*keys, ts, "close", complete.alias("_complete"))
     emas = with_ema(bars, spans, keys=keys, ts=ts)
-    return signals_from_emas(emas, spans, rules, keys, ts)
+    return signals_from_emas(emas, spans, rules, keys, ts, narrow)
 
 
 def signals_from_emas(emas: DataFrame, spans=STANDARD_SPANS, rules=STANDARD_RULES, keys=("symbol",),
-                      ts: str = "ts") -> Signals:
-    kept = drop_incomplete(emas, [*VALUES, *ema_columns(spans)])
+                      ts: str = "ts", narrow: bool = False) -> Signals:
+    if narrow:
+        kept = drop_incomplete(emas.where("_complete"), ["close", *ema_columns(spans)]).drop("_complete")
+    else:
+        kept = drop_incomplete(emas, [*VALUES, *ema_columns(spans)])
     flagged = with_cross_flags(kept, rules, keys, ts)
     events = crossover_events(flagged, rules, keys, ts)
     return Signals(emas, kept, flagged, events)

@@ -11,6 +11,7 @@ computing it leaves the published table in place.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,25 +39,31 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def publish(spark: SparkSession, tables: dict, target: str, fmt: str = "parquet") -> DataFrame:
+def _publish_one(name: str, df: DataFrame, target: str, fmt: str):
+    try:
+        staged = materialize(df)
+        rows = staged.count()
+        if rows == 0:
+            return name, SKIPPED_EMPTY, 0
+        write_table(staged, f"{target.rstrip('/')}/{name}", fmt)
+        return name, WRITTEN, rows
+    except Exception as exc:  # a failed table must not stop the others
+        log.warning("publishing %s failed: %s", name, exc)
+        return name, FAILED, 0
+
+
+def publish(spark: SparkSession, tables: dict, target: str, fmt: str = "parquet", parallel: int = 4) -> DataFrame:
     """Replace each table under ``target``; returns (table_name, status, rows) per table.
 
     A non-empty table is replaced whole ('written', rows written).  An empty one
     is not written, so the previous table stays ('skipped_empty', 0).  A table
     whose computation or write fails is reported ('failed', 0) and the others
-    are still written.  Writes are not atomic across tables.
+    are still written.  Tables are independent, so up to ``parallel`` of them
+    are published at once as concurrent Spark jobs.  Writes are not atomic
+    across tables.
     """
-    statuses = []
-    for name, df in tables.items():
-        try:
-            staged = materialize(df)
-            rows = staged.count()
-            if rows == 0:
-                statuses.append((name, SKIPPED_EMPTY, 0))
-                continue
-            write_table(staged, f"{target.rstrip('/')}/{name}", fmt)
-            statuses.append((name, WRITTEN, rows))
-        except Exception as exc:  # a failed table must not stop the others
-            log.warning("publishing %s failed: %s", name, exc)
-            statuses.append((name, FAILED, 0))
+    shared_dir(spark)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        futures = [pool.submit(_publish_one, name, df, target, fmt) for name, df in tables.items()]
+        statuses = [f.result() for f in futures]
     return spark.createDataFrame(statuses, schemas.PUBLISH_STATUS)
