@@ -121,3 +121,25 @@ def crossover_report(numbered: DataFrame, keys=("symbol",)) -> DataFrame:
 def last_kept_close(kept: DataFrame, keys=("symbol",), ts: str = "ts") -> DataFrame:
     """The close of each series' newest kept bar."""
     return kept.groupBy(*keys).agg(F.max_by("close", ts).alias("last_close"))
+
+
+def signal_board(flagged: DataFrame, rules=STANDARD_RULES, keys=("symbol",), ts: str = "ts") -> DataFrame:
+    """Per series: the current cross and the close of the newest kept bar, in one pass.
+
+    Works on the flagged kept bars directly: each bar's lowest-coded fired rule
+    is its candidate event, and one aggregation takes both the newest candidate
+    and the newest close, so the bars are not split into two branches.
+    """
+    event = F.lit(None).cast("struct<category:string,category_num:int>")
+    for r in sorted(rules, key=lambda r: -r.code):
+        event = F.when(F.col(r.flag), F.struct(F.lit(r.label).alias("category"),
+                                               F.lit(r.code).cast("int").alias("category_num"))).otherwise(event)
+    row = F.struct(F.to_date(ts).alias("event_date"), event["category"].alias("category"),
+                   event["category_num"].alias("category_num"), F.col("close").alias("price"))
+    order = F.when(event.isNotNull(), F.struct(F.col(ts), -event["category_num"]))
+    return (
+        flagged.groupBy(*keys)
+        .agg(F.max_by(row, order).alias("e"), F.max_by("close", ts).alias("last_close"))
+        .where(F.col("e").isNotNull())
+        .select(*keys, "e.*", "last_close")
+    )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendspark.rules import STANDARD_RULES, CrossRule
 
@@ -106,3 +107,59 @@ def rule_events(flagged: DataFrame, rules, keys=("symbol",), ts: str = "ts", pri
     ev = crossover_events(flagged, rules, keys, ts, price)
     return ev.select(*keys, ts, "event_date", F.col("category_num").alias("code"),
                      F.col("category").alias("label"), "price")
+
+
+def with_ema_cross_flags(bars: DataFrame, spans, rules=STANDARD_RULES, required=("open", "high", "low", "close",
+                         "volume"), value: str = "close", keys=("symbol",), ts: str = "ts",
+                         prefix: str = "ema_") -> DataFrame:
+    """EMAs, kept bars, spreads and cross flags of each series in one pandas pass.
+
+    Returns only the kept bars: rows where every ``required`` column holds a
+    value (null and NaN count as missing; a boolean column must be true) and
+    every average exists.  The averages are those of
+    :func:`trendspark.operators.ema.with_ema` over all input rows, so a dropped
+    bar still shapes later averages; spreads and strict flags then compare each
+    kept bar with the kept bar before it, as :func:`with_cross_flags` does.
+
+    Doing the three steps in the stage that already holds each series in time
+    order saves the shuffle a ``lag`` window would need after it.
+    """
+    spans = tuple(int(s) for s in spans)
+    emas = [f"{prefix}{s}" for s in spans]
+    pairs = sorted({(r.fast, r.slow) for r in rules})
+    spreads = [f"spread_{f}_{s}" for f, s in pairs]
+    flags = [(r.flag, f"spread_{r.fast}_{r.slow}", r.direction) for r in rules]
+    for r in rules:
+        if r.direction not in ("up", "down"):
+            raise ValueError(f"unknown direction {r.direction!r} for rule {r.code}")
+    schema = T.StructType(
+        bars.schema.fields
+        + [T.StructField(c, T.DoubleType(), True) for c in emas + spreads]
+        + [T.StructField(f, T.BooleanType(), False) for f, _, _ in flags]
+    )
+    bool_required = [c for c in required if isinstance(bars.schema[c].dataType, T.BooleanType)]
+    value_required = [c for c in required if c not in bool_required]
+
+    # Self-contained so that executors only need pandas and numpy.
+    def run(pdf):
+        import numpy as np
+
+        pdf = pdf.sort_values(ts, kind="mergesort").reset_index(drop=True)
+        x = pdf[value].astype("float64")
+        for span, name in zip(spans, emas):
+            pdf[name] = x.ewm(span=span, adjust=False).mean()
+        keep = np.ones(len(pdf), dtype=bool)
+        for c in value_required + emas:
+            keep &= pdf[c].notna().to_numpy()
+        for c in bool_required:
+            keep &= pdf[c].fillna(False).astype(bool).to_numpy()
+        kept = pdf[keep].reset_index(drop=True)
+        for (fast, slow), name in zip(pairs, spreads):
+            kept[name] = kept[f"{prefix}{fast}"] - kept[f"{prefix}{slow}"]
+        for flag, spread, direction in flags:
+            now, prev = kept[spread], kept[spread].shift(1)
+            fired = (prev < 0) & (now > 0) if direction == "up" else (prev > 0) & (now < 0)
+            kept[flag] = fired.fillna(False).astype(bool)
+        return kept
+
+    return bars.groupBy(*keys).applyInPandas(run, schema)

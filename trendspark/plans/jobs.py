@@ -31,7 +31,6 @@ from trendspark.plans.pipelines import (
     published_ohlcv,
     runs_by_as_of,
     signals,
-    signals_from_emas,
     window_bars,
 )
 from trendspark.rules import DEFAULT_AS_OF, LOOKBACK_DAYS, STANDARD_RULES, STANDARD_SPANS, rule_spans
@@ -58,6 +57,11 @@ def _landed(spark, root):
     return read_table(spark, root, "price_bars")
 
 
+def _series_bars(spark, root):
+    """Standard bars, hash-partitioned by series once for the per-series stages."""
+    return sb.normalize_bars(_landed(spark, root).repartition("symbol"))
+
+
 def _window(spark, root, as_of=AS_OF, days=DAYS):
     return window_bars(_landed(spark, root), as_of, days)
 
@@ -207,8 +211,7 @@ def custom_rule_crossovers(spark: SparkSession, root: str) -> DataFrame:
 
 def adjusted_bars(spark: SparkSession, root: str) -> DataFrame:
     """Standard bars back-adjusted for splits and cash dividends."""
-    bars = sb.normalize_bars(_landed(spark, root))
-    return ca.adjusted_bars(bars, read_table(spark, root, "price_adjustments"))
+    return ca.adjusted_bars(_series_bars(spark, root), read_table(spark, root, "price_adjustments"))
 
 
 def adjusted_crossover_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -348,18 +351,12 @@ def crossover_report(spark: SparkSession, root: str) -> DataFrame:
 
 def universe_signal_board(spark: SparkSession, root: str) -> DataFrame:
     """One line per series with a cross: its current signal, age and last close."""
-    sig = _signals(spark, root)
-    current = rp.current_cross(sig.events)
-    last_close = rp.last_kept_close(sig.kept)
+    board = rp.signal_board(_signals(spark, root, narrow=True).flagged)
     names = _instruments(spark, root).select("symbol", "name", "asset_class")
-    return (
-        current.join(last_close, "symbol")
-        .join(names, "symbol", "left")
-        .select(
-            "symbol", "name", "asset_class", "category", "category_num", "event_date",
-            F.datediff(F.lit(AS_OF.date()), F.col("event_date")).cast("long").alias("days_since"),
-            "last_close",
-        )
+    return board.join(names, "symbol", "left").select(
+        "symbol", "name", "asset_class", "category", "category_num", "event_date",
+        F.datediff(F.lit(AS_OF.date()), F.col("event_date")).cast("long").alias("days_since"),
+        "last_close",
     )
 
 
@@ -381,7 +378,7 @@ def as_of_signal_history(spark: SparkSession, root: str) -> DataFrame:
     All 37 runs execute as one job keyed by (as_of, symbol).
     """
     as_ofs = [dt.datetime(2024 + m // 12, m % 12 + 1, 1) for m in range(37)]
-    runs = runs_by_as_of(sb.normalize_bars(_landed(spark, root)), as_ofs, DAYS)
+    runs = runs_by_as_of(_series_bars(spark, root), as_ofs, DAYS)
     keys = ("as_of", "symbol")
     ev = signals(runs, keys=keys, narrow=True).events
     current = rp.current_cross(ev, keys=keys)
@@ -394,7 +391,7 @@ def as_of_signal_history(spark: SparkSession, root: str) -> DataFrame:
 def refresh_event_diff(spark: SparkSession, root: str) -> DataFrame:
     """Events added or removed between the 2026-12-31 and 2027-01-01 runs."""
     before, after = dt.datetime(2026, 12, 31), AS_OF
-    runs = runs_by_as_of(sb.normalize_bars(_landed(spark, root)), [before, after], DAYS, run_col="run")
+    runs = runs_by_as_of(_series_bars(spark, root), [before, after], DAYS, run_col="run")
     ev = signals(runs, keys=("run", "symbol"), narrow=True).events
     is_after = F.col("run") == F.lit(after).cast("timestamp_ntz")
     both = ev.groupBy("symbol", "ts", "category", "category_num").agg(
@@ -531,13 +528,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def _indicator_tables(landed: DataFrame, as_of: dt.datetime, days: int = DAYS) -> dict:
     """The five dashboard tables from one read of the landed bars.
 
-    The averages and the events are computed once and materialised, then the
-    indicator table and the four crossover tables are derived from them.
+    The kept bars with their averages and flags, and the events, are computed
+    once and materialised; the indicator table and the four crossover tables
+    are derived from them.
     """
-    emas = materialize(with_ema(window_bars(landed, as_of, days), STANDARD_SPANS))
-    sig = signals_from_emas(emas)
-    events = materialize(sig.events)
-    return {"raw_ohlcv_emas": published_ohlcv(sig.kept), **crossover_tables(events)}
+    sig = signals(window_bars(landed, as_of, days))
+    flagged = materialize(sig.flagged)
+    kept = flagged.select(*sig.kept.columns)
+    events = materialize(crossover_events(flagged, STANDARD_RULES))
+    return {"raw_ohlcv_emas": published_ohlcv(kept), **crossover_tables(events)}
 
 
 def raw_ohlcv_emas_refresh(spark: SparkSession, root: str) -> DataFrame:

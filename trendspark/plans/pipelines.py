@@ -24,7 +24,7 @@ from trendspark.operators.intervals import (
     interval_summary,
     published_intervals,
 )
-from trendspark.operators.signals import crossover_events, with_cross_flags
+from trendspark.operators.signals import crossover_events, with_cross_flags, with_ema_cross_flags
 from trendspark.rules import LOOKBACK_DAYS, STANDARD_EDGES, STANDARD_RULES, STANDARD_SPANS
 from trendspark.sources.bars import VALUES, lookback, normalize_bars
 
@@ -34,7 +34,7 @@ class Signals:
     """The lazily evaluated stages of the signal computation."""
 
     emas: DataFrame      # every input bar with its averages
-    kept: DataFrame      # bars with no missing value
+    kept: DataFrame      # bars with no missing value, with their averages
     flagged: DataFrame   # kept bars with spreads and one flag per rule
     events: DataFrame    # one row per bar and fired rule
 
@@ -43,34 +43,45 @@ def signals(bars: DataFrame, spans=STANDARD_SPANS, rules=STANDARD_RULES, keys=("
             narrow: bool = False) -> Signals:
     """EMAs, kept bars, flags and events of ``bars`` (unique per keys and ts).
 
-    With ``narrow`` only the keys, ``ts``, ``close`` and a completeness flag
-    computed on the JVM cross into the pandas stage, for callers that need
-    flags and events but not the other bar values.
+    Kept bars, spreads and flags come from one pandas pass per series
+    (:func:`with_ema_cross_flags`); ``emas`` (every bar, kept or not) is a
+    separate stage that only runs when used.  With ``narrow`` only the keys,
+    ``ts``, ``close`` and a completeness flag computed on the JVM cross into
+    Python, for callers that need flags and events but not the other values.
     """
+    spreads = sorted({f"spread_{r.fast}_{r.slow}" for r in rules})
     if narrow:
         complete = F.lit(True)
         for c in VALUES:
-            if c != "close":
-                complete = complete & F.col(c).isNotNull() & ~F.isnan(c)
-        bars = bars.select(*keys, ts, "close", complete.alias("_complete"))
-    emas = with_ema(bars, spans, keys=keys, ts=ts)
-    return signals_from_emas(emas, spans, rules, keys, ts, narrow)
+            complete = complete & F.col(c).isNotNull() & ~F.isnan(c)
+        slim = bars.select(*keys, ts, "close", complete.alias("_complete"))
+        flagged = with_ema_cross_flags(slim, spans, rules, ("_complete",), keys=keys, ts=ts).drop("_complete")
+    else:
+        flagged = with_ema_cross_flags(bars, spans, rules, VALUES, keys=keys, ts=ts)
+    kept = flagged.drop(*spreads, *[r.flag for r in rules])
+    events = crossover_events(flagged, rules, keys, ts)
+    return Signals(with_ema(bars, spans, keys=keys, ts=ts), kept, flagged, events)
 
 
 def signals_from_emas(emas: DataFrame, spans=STANDARD_SPANS, rules=STANDARD_RULES, keys=("symbol",),
-                      ts: str = "ts", narrow: bool = False) -> Signals:
-    if narrow:
-        kept = drop_incomplete(emas.where("_complete"), ["close", *ema_columns(spans)]).drop("_complete")
-    else:
-        kept = drop_incomplete(emas, [*VALUES, *ema_columns(spans)])
+                      ts: str = "ts") -> Signals:
+    """Kept bars, flags and events from already computed averages, with native windows."""
+    kept = drop_incomplete(emas, [*VALUES, *ema_columns(spans)])
     flagged = with_cross_flags(kept, rules, keys, ts)
     events = crossover_events(flagged, rules, keys, ts)
     return Signals(emas, kept, flagged, events)
 
 
-def window_bars(landed: DataFrame, as_of: dt.datetime, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Latest versions of landed bars within ``[as_of - days, as_of)``."""
-    return lookback(normalize_bars(landed), as_of, days)
+def window_bars(landed: DataFrame, as_of: dt.datetime, days: int = LOOKBACK_DAYS, keys=("symbol",)) -> DataFrame:
+    """Latest versions of landed bars within ``[as_of - days, as_of)``, clustered by series.
+
+    The landed rows are hash-partitioned by series once: the version reduction
+    (grouped by series and ts) and the per-series averages that follow both use
+    that partitioning, so the bars are shuffled once.  A series' landed rows
+    are bounded by its bar periods, so this adds no skew the per-series stage
+    does not already have.
+    """
+    return lookback(normalize_bars(landed.repartition(*keys), keys), as_of, days)
 
 
 def published_ohlcv(kept: DataFrame, spans=STANDARD_SPANS, keys=("symbol",), ts: str = "ts",
