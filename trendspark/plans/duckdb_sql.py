@@ -48,7 +48,7 @@ window_bars AS (
 )"""
 
 
-def ema_ctes(source: str, spans, name: str = "emas") -> str:
+def ema_ctes(source: str, spans, name: str = "emas", part=("symbol",)) -> str:
     """Recursive EMA of ``close`` over ``source`` (unique per symbol, ts) for ``spans``.
 
     State per span: the average ``y`` and the weight ``w`` of the previous
@@ -69,24 +69,63 @@ def ema_ctes(source: str, spans, name: str = "emas") -> str:
             f"CASE WHEN r.y{s} IS NOT NULL AND n.x IS NULL THEN {old} ELSE 1.0::DOUBLE END AS w{s}"
         )
     outs = ", ".join(f"e.y{s} AS ema_{s}" for s in spans)
+    keys = ", ".join(part)
+    n_keys = ", ".join(f"n.{k}" for k in part)
+    on = " AND ".join(f"n.{k} = r.{k}" for k in part)
+    on_e = " AND ".join(f"n.{k} = e.{k}" for k in part)
     return f"""
 {name}_numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS rn,
+    SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY ts) AS rn,
         CASE WHEN close IS NOT NULL AND NOT isnan(close) AND NOT isinf(close) THEN close END AS x
     FROM {source}
 ),
 {name}_rec AS (
-    SELECT symbol, rn, {seed} FROM {name}_numbered WHERE rn = 1
+    SELECT {keys}, rn, {seed} FROM {name}_numbered WHERE rn = 1
     UNION ALL
-    SELECT n.symbol, n.rn, {", ".join(steps)}
-    FROM {name}_rec r JOIN {name}_numbered n ON n.symbol = r.symbol AND n.rn = r.rn + 1
+    SELECT {n_keys}, n.rn, {", ".join(steps)}
+    FROM {name}_rec r JOIN {name}_numbered n ON {on} AND n.rn = r.rn + 1
 ),
 {name} AS (
-    SELECT n.symbol, n.ts, n.open, n.high, n.low, n.close, n.volume, {outs}
-    FROM {name}_numbered n JOIN {name}_rec e ON n.symbol = e.symbol AND n.rn = e.rn
+    SELECT {n_keys}, n.ts, n.open, n.high, n.low, n.close, n.volume, {outs}
+    FROM {name}_numbered n JOIN {name}_rec e ON {on_e} AND n.rn = e.rn
 )"""
 
 
+def signal_ctes(source: str, name: str, part=("symbol",)) -> list[str]:
+    """EMAs, kept bars, flags and events over ``source``: ``{name}_emas`` ... ``{name}_events``."""
+    keys = ", ".join(part)
+    labels = [(1, "BULLISH CROSS (20/50)", "bullish_20_50"), (2, "BEARISH CROSS (20/50)", "bearish_20_50"),
+              (3, "GOLDEN CROSS (50/200)", "golden_50_200"), (4, "DEATH CROSS (50/200)", "death_50_200")]
+    union = "\n    UNION ALL\n".join(
+        f"    SELECT {keys}, ts, CAST(ts AS DATE) AS event_date, '{label}' AS category, close AS price, "
+        f"{code} AS category_num FROM {name}_flags WHERE {flag}"
+        for code, label, flag in labels
+    )
+    return [ema_ctes(source, (20, 50, 200), f"{name}_emas", part), f"""
+{name}_kept AS (
+    SELECT * FROM {name}_emas
+    WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+      AND volume IS NOT NULL AND ema_20 IS NOT NULL AND ema_50 IS NOT NULL AND ema_200 IS NOT NULL
+),
+{name}_spreads AS (
+    SELECT *, ema_20 - ema_50 AS spread_20_50, ema_50 - ema_200 AS spread_50_200,
+        lag(ema_20 - ema_50) OVER (PARTITION BY {keys} ORDER BY ts) AS prev_20_50,
+        lag(ema_50 - ema_200) OVER (PARTITION BY {keys} ORDER BY ts) AS prev_50_200
+    FROM {name}_kept
+),
+{name}_flags AS (
+    SELECT *,
+        coalesce(prev_20_50 < 0 AND spread_20_50 > 0, false) AS bullish_20_50,
+        coalesce(prev_20_50 > 0 AND spread_20_50 < 0, false) AS bearish_20_50,
+        coalesce(prev_50_200 < 0 AND spread_50_200 > 0, false) AS golden_50_200,
+        coalesce(prev_50_200 > 0 AND spread_50_200 < 0, false) AS death_50_200
+    FROM {name}_spreads
+),
+{name}_events AS (
+{union}
+)"""]
+
+
 KEPT_CTE = """
 kept AS (
     SELECT * FROM emas
@@ -205,6 +244,146 @@ SELECT symbol, {bucket} AS ts,
 FROM trades GROUP BY symbol, {bucket}""")
 
 
+HOURLY_BARS_CTE = f"""
+hourly_bars AS (
+    SELECT symbol, {_HOUR} AS ts,
+        arg_min(price, (ts, seq)) AS open, max(price) AS high, min(price) AS low,
+        arg_max(price, (ts, seq)) AS close, CAST(sum(CAST(size AS DECIMAL(38, 12))) AS DOUBLE) AS volume
+    FROM trades GROUP BY ALL
+)"""
+
+DAILY_TICK_BARS_CTE = """
+tick_bars AS (
+    SELECT * FROM (
+        SELECT symbol, CAST(CAST(ts AS DATE) AS TIMESTAMP) AS ts,
+            arg_min(price, (ts, seq)) AS open, max(price) AS high, min(price) AS low,
+            arg_max(price, (ts, seq)) AS close, CAST(sum(CAST(size AS DECIMAL(38, 12))) AS DOUBLE) AS volume
+        FROM trades GROUP BY ALL)
+    WHERE ts >= TIMESTAMP '2017-01-03 00:00:00' AND ts < TIMESTAMP '2027-01-01 00:00:00'
+)"""
+
+# Every candle of every valid page, with its position in the page.
+PAGE_CANDLES_CTE = """
+pages_parsed AS (
+    SELECT symbol, page_no, exchange, payload, fetched_at,
+        json_valid(payload) AND json_type(payload) = 'ARRAY'
+        AND coalesce(list_bool_and(list_transform(json_extract(payload, '$[*]'), lambda e: json_type(e) = 'ARRAY')), true)
+            AS valid
+    FROM candle_pages
+),
+page_elements AS (
+    SELECT symbol, page_no, unnest(json_extract(payload, '$[*]')) AS e,
+        unnest(generate_series(1, json_array_length(payload)::BIGINT)) AS pos
+    FROM pages_parsed WHERE valid AND json_array_length(payload) > 0
+),
+page_candles AS (
+    SELECT symbol, page_no, pos,
+        make_timestamp(CAST(json_extract_string(e, '$[0]') AS BIGINT) * 1000) AS ts,
+        TRY_CAST(json_extract_string(e, '$[1]') AS DOUBLE) AS open,
+        TRY_CAST(json_extract_string(e, '$[2]') AS DOUBLE) AS high,
+        TRY_CAST(json_extract_string(e, '$[3]') AS DOUBLE) AS low,
+        TRY_CAST(json_extract_string(e, '$[4]') AS DOUBLE) AS close,
+        TRY_CAST(json_extract_string(e, '$[5]') AS DOUBLE) AS volume
+    FROM page_elements
+    WHERE json_array_length(e) >= 5 AND regexp_full_match(json_extract_string(e, '$[0]'), '-?[0-9]+')
+),
+candle_bars AS (
+    SELECT symbol, ts, open, high, low, close, volume, page_no FROM page_candles
+    QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY page_no DESC, pos DESC) = 1
+),
+candle_window AS (
+    SELECT symbol, ts, open, high, low, close, volume FROM candle_bars
+    WHERE ts >= TIMESTAMP '2017-01-03 00:00:00' AND ts < TIMESTAMP '2027-01-01 00:00:00'
+)"""
+
+CLEAN_ACTIONS_CTE = """
+clean_actions AS (
+    SELECT symbol, ex_date, kind, ratio, amount FROM (
+        SELECT * REPLACE (lower(trim(kind)) AS kind) FROM price_adjustments)
+    WHERE kind IN ('split', 'dividend')
+    QUALIFY row_number() OVER (PARTITION BY symbol, ex_date, kind ORDER BY announced_at DESC, action_id DESC) = 1
+),
+action_factors AS (
+    SELECT a.symbol, CAST(a.ex_date AS TIMESTAMP) AS ex_ts, a.kind,
+        CASE WHEN a.kind = 'split' THEN 1.0 / a.ratio
+             WHEN b.symbol IS NOT NULL AND b.close IS NOT NULL AND NOT isinf(b.close) AND b.close > a.amount
+                 THEN 1.0 - a.amount / b.close
+             ELSE 1.0 END AS pf,
+        CASE WHEN a.kind = 'split' THEN a.ratio ELSE 1.0 END AS vf
+    FROM clean_actions a
+    ASOF LEFT JOIN bars b ON a.symbol = b.symbol AND CAST(a.ex_date AS TIMESTAMP) > b.ts
+    WHERE (a.kind = 'split' AND a.ratio > 0) OR (a.kind = 'dividend' AND a.amount > 0)
+),
+adjusted AS (
+    SELECT b.symbol, b.ts,
+        b.open * f.price_factor AS open, b.high * f.price_factor AS high, b.low * f.price_factor AS low,
+        b.close * f.price_factor AS close, b.volume * f.volume_factor AS volume, f.price_factor
+    FROM bars b, LATERAL (
+        SELECT coalesce(product(pf ORDER BY ex_ts DESC, kind), 1.0) AS price_factor,
+            coalesce(product(vf ORDER BY ex_ts DESC, kind), 1.0) AS volume_factor
+        FROM action_factors a WHERE a.symbol = b.symbol AND a.ex_ts > b.ts) f
+),
+adjusted_window AS (
+    SELECT symbol, ts, open, high, low, close, volume FROM adjusted
+    WHERE ts >= TIMESTAMP '2017-01-03 00:00:00' AND ts < TIMESTAMP '2027-01-01 00:00:00'
+)"""
+
+
+# Spreads and previous spreads of every enabled rule on the kept bars (spans 9, 20, 21, 50, 200).
+CUSTOM_RULE_CTES = """
+ckept AS (
+    SELECT * FROM cemas WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+        AND volume IS NOT NULL AND ema_9 IS NOT NULL
+),
+cspreads AS (
+    SELECT k.symbol, k.ts, k.close, r.code, r.label, r.direction,
+        CASE r.fast_span WHEN 9 THEN ema_9 WHEN 20 THEN ema_20 WHEN 21 THEN ema_21 WHEN 50 THEN ema_50
+            WHEN 200 THEN ema_200 END
+        - CASE r.slow_span WHEN 9 THEN ema_9 WHEN 20 THEN ema_20 WHEN 21 THEN ema_21 WHEN 50 THEN ema_50
+            WHEN 200 THEN ema_200 END AS spread
+    FROM ckept k, signal_rules r WHERE r.enabled
+),
+cflags AS (
+    SELECT *, lag(spread) OVER (PARTITION BY symbol, code ORDER BY ts) AS prev FROM cspreads
+)"""
+
+
+# Trades with at least one copy landed by the end of its hour plus ten minutes, valid, once each.
+ACCEPTED_TRADES_CTE = f"""
+accepted AS (
+    SELECT symbol, ts, seq, any_value(price) AS price, any_value(size) AS size
+    FROM trade_ticks
+    WHERE received_at <= {_HOUR} + INTERVAL 70 MINUTE
+      AND price IS NOT NULL AND NOT isnan(price) AND size IS NOT NULL AND NOT isnan(size) AND price > 0 AND size > 0
+    GROUP BY symbol, ts, seq
+)"""
+
+# Status rows of publishing the five tables, all non-empty on the landed data.
+PUBLISH_STATUS_SELECT = """
+SELECT 'raw_ohlcv_emas' AS table_name, 'written' AS status, (SELECT count(*) FROM kept) AS rows
+UNION ALL SELECT 'crossover_summary', 'written', (SELECT count(*) FROM events)
+UNION ALL SELECT 'crossover_intervals', 'written', (SELECT count(*) FROM intervals)
+UNION ALL SELECT 'crossover_interval_summary', 'written', (SELECT count(*) FROM summary)
+UNION ALL SELECT 'crossover_interval_distribution', 'written', (SELECT count(DISTINCT symbol) * 21 FROM intervals)"""
+
+# Every bar copied into each monthly as-of run (2024-01-01 .. 2027-01-01) whose window holds it.
+AS_OF_RUNS_CTE = """
+as_ofs AS (
+    SELECT CAST(d AS TIMESTAMP) AS as_of FROM range(DATE '2024-01-01', DATE '2027-01-02', INTERVAL 1 MONTH) t(d)
+),
+runs AS (
+    SELECT a.as_of, b.* FROM bars b JOIN as_ofs a
+        ON b.ts >= a.as_of - INTERVAL 3650 DAY AND b.ts < a.as_of
+)"""
+
+
+def _window_between(name: str, start: str, end: str) -> str:
+    return f"""
+{name} AS (
+    SELECT * FROM bars WHERE ts >= TIMESTAMP '{start}' AND ts < TIMESTAMP '{end}'
+)"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Statement per job name."""
     sig = _SIGNAL_CHAIN
@@ -383,6 +562,87 @@ SELECT i.asset_class, v.category, v.category_num, count(DISTINCT v.symbol) AS se
     round_even(avg(v.days_between) * 10, 0) / 10 AS avg_days, CAST(median(v.days_between) AS DOUBLE) AS median_days
 FROM intervals v LEFT JOIN instruments i ON v.symbol = i.symbol
 GROUP BY ALL"""),
+        "hourly_ohlcv_emas": _with([TRADES_CTE, HOURLY_BARS_CTE, *signal_ctes("hourly_bars", "h")], """
+SELECT symbol, ts, CAST(ts AS DATE) AS date, open, high, low, close, volume, ema_20, ema_50, ema_200
+FROM h_kept WHERE ts >= TIMESTAMP '2017-01-03 00:00:00' AND ts < TIMESTAMP '2027-01-01 00:00:00'"""),
+        "hourly_crossovers": _with([TRADES_CTE, HOURLY_BARS_CTE, *signal_ctes("hourly_bars", "h")], """
+SELECT symbol, ts, category, category_num, price FROM h_events"""),
+        "tick_crossover_refresh": _with([TRADES_CTE, DAILY_TICK_BARS_CTE, *signal_ctes("tick_bars", "d")], """
+SELECT symbol, event_date, category, price, category_num FROM d_events"""),
+        "flatten_candle_pages": _with([PAGE_CANDLES_CTE], "SELECT * FROM candle_bars"),
+        "candle_page_quarantine": _with([PAGE_CANDLES_CTE], """
+SELECT symbol, page_no, exchange, fetched_at, CAST(length(payload) AS INTEGER) AS payload_chars
+FROM pages_parsed WHERE NOT coalesce(valid, false)"""),
+        "candle_crossover_summary": _with([PAGE_CANDLES_CTE, *signal_ctes("candle_window", "c")],
+                                          "SELECT * FROM c_events"),
+        "candle_pages_ohlcv_refresh": _with([PAGE_CANDLES_CTE, *signal_ctes("candle_window", "c")], """
+SELECT symbol, CAST(ts AS DATE) AS date, open, high, low, close, volume, ema_20, ema_50, ema_200 FROM c_kept"""),
+        "page_overlap_conflicts": _with([PAGE_CANDLES_CTE], """
+SELECT symbol, ts, count(*) AS pages, min(page_no) AS first_page_no, max(page_no) AS last_page_no,
+    arg_min_null(close, page_no) AS close_first, arg_max_null(close, page_no) AS close_last
+FROM (SELECT * FROM page_candles
+      QUALIFY row_number() OVER (PARTITION BY symbol, ts, page_no ORDER BY pos DESC) = 1)
+GROUP BY symbol, ts
+HAVING count(*) >= 2 AND count(DISTINCT (open, high, low, close, volume)) >= 2"""),
+        "feed_close_mismatch": _with([LATEST_BAR_VERSIONS_CTE, BARS_CTE, PAGE_CANDLES_CTE], """
+SELECT b.symbol, b.ts, b.close AS landed_close, c.close AS candle_close,
+    CASE WHEN b.close IS NULL OR c.close IS NULL OR b.close = 0 THEN NULL ELSE (c.close - b.close) / b.close END
+        AS rel_diff
+FROM bars b JOIN candle_bars c ON b.symbol = c.symbol AND b.ts = c.ts
+WHERE (b.close IS NOT NULL AND c.close IS NOT NULL AND NOT isinf(b.close) AND NOT isinf(c.close)
+       AND abs(c.close - b.close) > 0.01 * abs(b.close))
+   OR ((b.close IS NULL) != (c.close IS NULL))"""),
+        "adjusted_bars": _with([LATEST_BAR_VERSIONS_CTE, BARS_CTE, CLEAN_ACTIONS_CTE], "SELECT * FROM adjusted"),
+        "adjusted_crossover_summary": _with(
+            [LATEST_BAR_VERSIONS_CTE, BARS_CTE, CLEAN_ACTIONS_CTE, *signal_ctes("adjusted_window", "a")],
+            "SELECT * FROM a_events"),
+        "custom_rule_crossovers": _with(
+            [*sig[:3], ema_ctes("window_bars", (9, 20, 21, 50, 200), "cemas"), CUSTOM_RULE_CTES], """
+SELECT symbol, ts, CAST(ts AS DATE) AS event_date, code, label, close AS price FROM cflags
+WHERE (direction = 'up' AND prev < 0 AND spread > 0) OR (direction = 'down' AND prev > 0 AND spread < 0)"""),
+        "crossover_report": _with(sig, """
+SELECT symbol, CAST(position AS INTEGER) AS position,
+    CASE WHEN isfinite(price) THEN strftime(event_date, '%Y-%m-%d') || ' | ' || category || ' | Price: $'
+        || format('{:,.2f}', price) END AS line,
+    CASE WHEN isfinite(price) THEN '$' || format('{:,}', CAST(trunc(price) AS BIGINT)) END AS price_whole
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY event_date DESC, category_num) AS position
+      FROM events)"""),
+        "refresh_event_diff": _with(
+            [LATEST_BAR_VERSIONS_CTE, BARS_CTE,
+             _window_between("win_a", "2017-01-02 00:00:00", "2026-12-31 00:00:00"),
+             _window_between("win_b", "2017-01-03 00:00:00", "2027-01-01 00:00:00"),
+             *signal_ctes("win_a", "a"), *signal_ctes("win_b", "b")], """
+SELECT coalesce(b.symbol, a.symbol) AS symbol, coalesce(b.ts, a.ts) AS ts, coalesce(b.category, a.category) AS category,
+    coalesce(b.category_num, a.category_num) AS category_num, coalesce(b.price, a.price) AS price,
+    CASE WHEN a.symbol IS NULL THEN 'added' ELSE 'removed' END AS change
+FROM a_events a FULL OUTER JOIN b_events b ON a.symbol = b.symbol AND a.ts = b.ts AND a.category = b.category
+WHERE a.symbol IS NULL OR b.symbol IS NULL"""),
+        "bar_upsert": _with([LATEST_BAR_VERSIONS_CTE], """
+SELECT symbol, ts, open, high, low, close, volume, ingested_at FROM latest"""),
+        "ema_state_stream": _with([LATEST_BAR_VERSIONS_CTE, BARS_CTE, ema_ctes("bars", (20, 50, 200), "hist")], """
+SELECT symbol, ts AS last_ts, bars, ema_20, ema_50, ema_200 FROM (
+    SELECT *, count(*) OVER (PARTITION BY symbol) AS bars FROM hist)
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) = 1"""),
+        "crossover_alert_stream": _with([LATEST_BAR_VERSIONS_CTE, BARS_CTE, *signal_ctes("bars", "w")], """
+SELECT symbol, ts, event_date, category, category_num, price FROM w_events"""),
+        "hourly_bars_stream": _with([ACCEPTED_TRADES_CTE], f"""
+SELECT symbol, {_HOUR} AS ts,
+    arg_min(price, (ts, seq)) AS open, max(price) AS high, min(price) AS low,
+    arg_max(price, (ts, seq)) AS close, CAST(sum(CAST(size AS DECIMAL(38, 12))) AS DOUBLE) AS volume,
+    count(*) AS trades
+FROM accepted GROUP BY ALL"""),
+        "publish_tables": _with([*ivl, SUMMARY_CTE, HISTOGRAM_CTE], PUBLISH_STATUS_SELECT),
+        "daily_signal_refresh": _with([*ivl, SUMMARY_CTE, HISTOGRAM_CTE], PUBLISH_STATUS_SELECT),
+        "publish_empty_window": """
+SELECT * FROM (VALUES ('raw_ohlcv_emas', 'skipped_empty', 0::BIGINT), ('crossover_summary', 'skipped_empty', 0),
+    ('crossover_intervals', 'skipped_empty', 0), ('crossover_interval_summary', 'skipped_empty', 0),
+    ('crossover_interval_distribution', 'skipped_empty', 0)) t(table_name, status, rows)""",
+        "as_of_signal_history": _with(
+            [LATEST_BAR_VERSIONS_CTE, BARS_CTE, AS_OF_RUNS_CTE, *signal_ctes("runs", "r", ("as_of", "symbol"))], """
+SELECT CAST(as_of AS DATE) AS as_of, symbol, category, category_num, event_date,
+    CAST(date_diff('day', event_date, CAST(as_of AS DATE)) AS BIGINT) AS days_since
+FROM r_events
+QUALIFY row_number() OVER (PARTITION BY as_of, symbol ORDER BY event_date DESC, category_num) = 1"""),
         "write_table_roundtrip": _with(sig[:5], """
 SELECT symbol, CAST(ts AS DATE) AS date, open, high, low, close, volume, ema_20, ema_50, ema_200 FROM kept"""),
     }

@@ -82,7 +82,9 @@ def adjusted_bars(bars: DataFrame, actions: DataFrame) -> DataFrame:
 
     # Backward scan: running product of the factors of later actions.  Bars sort
     # before actions of the same time, so an action leaves its ex-date bar alone.
-    bwd = Window.partitionBy("symbol").orderBy(F.desc("t"), F.desc("is_bar")).rowsBetween(
+    # Factors multiply from the latest action back, same-day actions in kind order,
+    # so the product does not depend on how rows arrive.
+    bwd = Window.partitionBy("symbol").orderBy(F.desc("t"), F.desc("is_bar"), "kind").rowsBetween(
         Window.unboundedPreceding, 0
     )
     frame = frame.withColumn("price_factor", F.product("pf").over(bwd)).withColumn(
