@@ -47,3 +47,15 @@ def test_late_report_uses_first_arrival(spark):
     ]
     rep = tt.late_tick_report(ticks_df(spark, rows)).collect()
     assert [(r.day, r.late_trades, r.max_delay_seconds) for r in rep] == [(dt.date(2025, 3, 4), 1, 3600)]
+
+
+def test_any_timeframe_matches_the_named_ones(spark):
+    rows = [t(m, m, 10.0 + m, 1.0) for m in range(0, 300, 7)]
+    df = ticks_df(spark, rows)
+    for named, generic in (("1h", "60m"), ("1d", "24h")):
+        a = tt.build_bars(df, named)
+        b = tt.build_bars(df, generic)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    quarter = {r.ts: r.trades for r in tt.build_bars(df, "15m").collect()}
+    assert sum(quarter.values()) == len(rows)
+    assert all(ts.minute % 15 == 0 and ts.second == 0 for ts in quarter)

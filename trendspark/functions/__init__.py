@@ -1,6 +1,7 @@
 """Column expressions shared by the operators."""
 
 from trendspark.functions.columns import (
+    bucket_start,
     day_start,
     days_between,
     epoch_millis_to_ts,
@@ -13,6 +14,7 @@ from trendspark.functions.columns import (
 )
 
 __all__ = [
+    "bucket_start",
     "day_start",
     "days_between",
     "epoch_millis_to_ts",

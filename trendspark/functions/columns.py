@@ -46,6 +46,23 @@ def hour_start(ts) -> Column:
     return F.timestamp_add("HOUR", F.hour(ts), day_start(ts))
 
 
+_UNITS = {"m": 60, "h": 3600, "d": 86400}
+
+
+def bucket_start(ts, timeframe: str) -> Column:
+    """Start of the ``timeframe`` bucket holding ``ts``, e.g. '15m', '4h', '1d'.
+
+    Buckets are aligned to the UTC epoch and stay zone-less.
+    """
+    count, unit = int(timeframe[:-1]), timeframe[-1]
+    if unit not in _UNITS or count <= 0:
+        raise ValueError(f"timeframe must look like '15m', '4h' or '1d', not {timeframe!r}")
+    seconds = count * _UNITS[unit]
+    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
+    elapsed = F.timestamp_diff("SECOND", epoch, _c(ts))
+    return F.timestamp_add("SECOND", F.floor(elapsed / seconds).cast("long") * seconds, epoch)
+
+
 def days_between(start, end) -> Column:
     """Calendar days from ``start`` to ``end`` (dates or timestamps), as a long."""
     return F.datediff(F.to_date(_c(end)), F.to_date(_c(start))).cast("long")

@@ -44,6 +44,11 @@ def published_intervals(intervals: DataFrame, keys=("symbol",)) -> DataFrame:
     )
 
 
+def for_category(df: DataFrame, category: str) -> DataFrame:
+    """The rows of one cross category, as the dashboard's per-category tables show them."""
+    return df.where(F.col("category") == category)
+
+
 def interval_summary(intervals: DataFrame, keys=("symbol",)) -> DataFrame:
     """Mean, exact median, extremes, sample deviation and count per series and category.
 

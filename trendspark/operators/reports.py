@@ -143,3 +143,47 @@ def signal_board(flagged: DataFrame, rules=STANDARD_RULES, keys=("symbol",), ts:
         .where(F.col("e").isNotNull())
         .select(*keys, "e.*", "last_close")
     )
+
+
+def signal_state_changes(events: DataFrame, keys=("symbol",)) -> DataFrame:
+    """The dates on which a series' current signal changed category.
+
+    The state after a day is that day's lowest-coded event, as the current-signal
+    card shows it; a row is written for the first state and for every day whose
+    state differs from the one before, with the days the previous state lasted.
+    """
+    daily = events.groupBy(*keys, "event_date").agg(
+        F.min_by(F.struct("category", "category_num"), "category_num").alias("s")
+    )
+    w = Window.partitionBy(*keys).orderBy("event_date")
+    prev = F.lag("s").over(w)
+    changed = (
+        daily.withColumn("prev", prev)
+        .where(F.col("prev").isNull() | (F.col("prev.category_num") != F.col("s.category_num")))
+    )
+    last_change = F.lag("event_date").over(w)
+    return changed.select(
+        *keys, "event_date", F.col("s.category").alias("category"), F.col("s.category_num").alias("category_num"),
+        F.col("prev.category").alias("previous_category"),
+        F.datediff("event_date", last_change).cast("long").alias("days_in_previous"),
+    )
+
+
+def crossover_forward_returns(flagged: DataFrame, horizon: int = 20, rules=STANDARD_RULES, keys=("symbol",),
+                              ts: str = "ts") -> DataFrame:
+    """Each cross with the close ``horizon`` kept bars later and the return to it.
+
+    ``close_after`` is null when the series has fewer later kept bars; the
+    return is null unless both closes are finite and the event's close is not 0.
+    """
+    from trendspark.functions import finite
+    from trendspark.operators.signals import crossover_events
+
+    w = Window.partitionBy(*keys).orderBy(ts)
+    ahead = flagged.withColumn("close_after", F.lead("close", horizon).over(w))
+    ev = crossover_events(ahead, rules, keys, ts, carry=["close_after"])
+    ok = finite("price") & finite("close_after") & (F.col("price") != 0)
+    return ev.select(
+        *keys, ts, "category", "category_num", "price", "close_after",
+        F.when(ok, F.col("close_after") / F.col("price") - 1.0).alias("forward_return"),
+    )

@@ -643,6 +643,33 @@ SELECT CAST(as_of AS DATE) AS as_of, symbol, category, category_num, event_date,
     CAST(date_diff('day', event_date, CAST(as_of AS DATE)) AS BIGINT) AS days_since
 FROM r_events
 QUALIFY row_number() OVER (PARTITION BY as_of, symbol ORDER BY event_date DESC, category_num) = 1"""),
+        "tick_feed_close_mismatch": _with([LATEST_BAR_VERSIONS_CTE, BARS_CTE, TRADES_CTE], """
+SELECT b.symbol, b.ts, b.close AS landed_close, t.close AS tick_close,
+    CASE WHEN b.close IS NULL OR t.close IS NULL OR b.close = 0 THEN NULL ELSE (t.close - b.close) / b.close END
+        AS rel_diff
+FROM bars b JOIN (
+    SELECT symbol, CAST(CAST(ts AS DATE) AS TIMESTAMP) AS ts, arg_max(price, (ts, seq)) AS close
+    FROM trades GROUP BY ALL) t ON b.symbol = t.symbol AND b.ts = t.ts
+WHERE (b.close IS NOT NULL AND t.close IS NOT NULL AND NOT isinf(b.close) AND NOT isinf(t.close)
+       AND abs(t.close - b.close) > 0.01 * abs(b.close))
+   OR ((b.close IS NULL) != (t.close IS NULL))"""),
+        "signal_state_changes": _with(sig, """
+SELECT symbol, event_date, category, category_num, previous_category,
+    CAST(date_diff('day', lag(event_date) OVER (PARTITION BY symbol ORDER BY event_date), event_date) AS BIGINT)
+        AS days_in_previous
+FROM (
+    SELECT *, lag(category) OVER (PARTITION BY symbol ORDER BY event_date) AS previous_category,
+        lag(category_num) OVER (PARTITION BY symbol ORDER BY event_date) AS previous_num
+    FROM (SELECT symbol, event_date, arg_min(category, category_num) AS category, min(category_num) AS category_num
+          FROM events GROUP BY symbol, event_date))
+WHERE previous_num IS NULL OR previous_num != category_num"""),
+        "crossover_forward_returns": _with(sig, """
+SELECT e.symbol, e.ts, e.category, e.category_num, e.price, f.close_after,
+    CASE WHEN isfinite(e.price) AND isfinite(f.close_after) AND e.price != 0
+         THEN f.close_after / e.price - 1.0 END AS forward_return
+FROM events e JOIN (
+    SELECT symbol, ts, lead(close, 20) OVER (PARTITION BY symbol ORDER BY ts) AS close_after FROM kept
+) f ON e.symbol = f.symbol AND e.ts = f.ts"""),
         "write_table_roundtrip": _with(sig[:5], """
 SELECT symbol, CAST(ts AS DATE) AS date, open, high, low, close, volume, ema_20, ema_50, ema_200 FROM kept"""),
     }

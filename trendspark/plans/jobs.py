@@ -234,7 +234,7 @@ def crossover_intervals(spark: SparkSession, root: str) -> DataFrame:
 
 def intervals_for_category(spark: SparkSession, root: str) -> DataFrame:
     """The intervals of golden crosses, as one of the dashboard's interval tables."""
-    return crossover_intervals(spark, root).where(F.col("category") == "GOLDEN CROSS (50/200)")
+    return iv.for_category(crossover_intervals(spark, root), "GOLDEN CROSS (50/200)")
 
 
 def crossover_interval_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -618,3 +618,32 @@ def bar_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merges landed bars into a keyed bars table by ingest day; returns the table."""
     table = f"{run_dir(spark, 'bar_upsert')}/bars"
     return st_upsert.upsert_by_ingest_day(spark, _landed(spark, root), table)
+
+
+# ---------------------------------------------------------------- further views of the signal data
+
+def tick_feed_close_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Days where daily bars built from trades and the landed bar feed disagree on the close.
+
+    Same rule as the candle comparison: both finite and more than 1% apart, or
+    exactly one of them missing.
+    """
+    landed = sb.normalize_bars(_landed(spark, root)).select("symbol", "ts", F.col("close").alias("landed_close"))
+    built = tt.build_bars(_ticks(spark, root), "1d").select("symbol", "ts", F.col("close").alias("tick_close"))
+    lc, tc = F.col("landed_close"), F.col("tick_close")
+    differ = finite(lc) & finite(tc) & (F.abs(tc - lc) > 0.01 * F.abs(lc))
+    one_null = lc.isNull() != tc.isNull()
+    rel = F.when(lc.isNotNull() & tc.isNotNull() & (lc != 0), (tc - lc) / lc)
+    return landed.join(built, ["symbol", "ts"]).where(differ | one_null).select(
+        "symbol", "ts", "landed_close", "tick_close", rel.alias("rel_diff")
+    )
+
+
+def signal_state_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The dates on which each series' current signal changed category."""
+    return rp.signal_state_changes(_events(spark, root))
+
+
+def crossover_forward_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Each cross with the close 20 kept bars later and the return to it."""
+    return rp.crossover_forward_returns(_signals(spark, root, narrow=True).flagged, 20)

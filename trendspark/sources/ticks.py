@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.functions import day_start, hour_start
+from trendspark.functions import bucket_start, day_start, hour_start
 
 TRADE_ID = ("symbol", "ts", "seq")
 
@@ -58,14 +58,14 @@ BUCKETS = {"1d": day_start, "1h": hour_start}
 
 
 def build_bars(ticks: DataFrame, timeframe: str = "1d") -> DataFrame:
-    """OHLCV bars per symbol and UTC day ('1d') or hour ('1h') from valid trades.
+    """OHLCV bars per symbol and UTC bucket ('1d', '1h', or any '<n>m', '<n>h', '<n>d').
 
     Open and close are the prices of the first and last trade by (ts, seq); high
     and low the extreme prices; volume the sum of sizes, added as decimals so the
     result does not depend on the order of the rows; ``trades`` counts distinct
     trades.  Copies of a trade count once.
     """
-    bucket = BUCKETS[timeframe]
+    bucket = BUCKETS.get(timeframe) or (lambda ts: bucket_start(ts, timeframe))
     trades = (
         ticks.where(valid_trade())
         .groupBy(*TRADE_ID)
