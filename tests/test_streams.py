@@ -111,10 +111,18 @@ def test_hourly_stream_closes_hours_once(spark):
     every = spark.createDataFrame(first + second, schemas.TRADE_TICKS)
     accepted = every.where(F.col("received_at") <= tt.hour_close("ts", 10))
     expected = {r.ts: r for r in tt.build_bars(accepted, "1h").collect()}
-    # The landing clock (12:25 less one hour of disorder) has closed 09:00 and 10:00 only.
-    assert set(got) == {dt.datetime(2025, 5, 1, 9), dt.datetime(2025, 5, 1, 10)}
+    # The latest closing time seen is 13:10 (the 12:00 hour); less 70 minutes of
+    # acceptance lateness and 60 of disorder, the watermark is 11:00, which has
+    # closed the 09:00 hour (closing 10:10) only.
+    assert set(got) == {dt.datetime(2025, 5, 1, 9)}
     for ts, r in got.items():
         assert r == expected[ts]
+    # Treating the landing as complete drains the open hours; nothing is doubled.
+    drained = st_hourly.hourly_bars_stream(spark, src, bars_out, late_out, ck, 10, max_files_per_trigger=1,
+                                           drain_to=f"{work}/drained")
+    final = {r.ts: r for r in drained.collect()}
+    assert drained.count() == len(final) == len(expected)
+    assert final == expected
 
 
 def test_upsert_by_ingest_day_restarts_and_is_idempotent(spark):

@@ -1,31 +1,34 @@
 """Hourly bars from the trade stream, each hour closed after a lateness allowance.
 
 A trade is accepted when it lands (``received_at``) no later than the end of its
-UTC hour plus the allowance; later trades go to a late-trades table.  Accepted
-valid trades are grouped by symbol in a stateful operator whose state is the
-distinct trades of the symbol's still-open hours.  The landing clock (a
-watermark on ``received_at``) closes an hour at its end plus the allowance: the
-hour's bar is appended exactly once and its trades leave the state, and an
-event-time timeout closes hours when no new trade of the symbol lands.
+UTC hour plus the allowance; later trades go to a late-trades table.  The job
+is native Structured Streaming with no Python:
+
+* each accepted trade carries its hour's closing time (hour end plus the
+  allowance) as an instant, with a watermark delayed by the longest an accepted
+  trade can precede it (an hour plus the allowance) plus a tolerance for landing
+  disorder, so the watermark follows the landing clock;
+* redelivered copies are dropped with ``dropDuplicatesWithinWatermark`` on the
+  trade id, whose state is spread by trade id and expires with the hour;
+* bars are a streaming aggregation by (symbol, closing time) in append mode:
+  partial aggregates combine map-side, the state is one partial bar per
+  symbol-hour, and each bar is appended once when the watermark passes its
+  closing time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from decimal import ROUND_HALF_UP, Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from trendspark import schemas
+from trendspark.functions import hour_start
 from trendspark.sources.ticks import build_bars, hour_close, valid_trade
 from trendspark.streaming import instant, landed_stream, run_to_completion
 
-_EPOCH = dt.datetime(1970, 1, 1)
-
 HOURLY_BARS = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampNTZType()),
     T.StructField("open", T.DoubleType()), T.StructField("high", T.DoubleType()),
@@ -33,90 +36,35 @@ HOURLY_BARS = T.StructType([
     T.StructField("volume", T.DoubleType()), T.StructField("trades", T.LongType()),
 ])
 
-_STATE = T.StructType([
-    T.StructField("ts_us", T.ArrayType(T.LongType())), T.StructField("seq", T.ArrayType(T.LongType())),
-    T.StructField("price", T.ArrayType(T.DoubleType())), T.StructField("size", T.ArrayType(T.DoubleType())),
-])
-
-def _fold_function(allowance_minutes: int):
-    # Self-contained so that executors only need pandas and the standard library.
-    epoch = _EPOCH
-    scale = Decimal(1).scaleb(-12)
-    hour_us = 3_600_000_000
-    close_after_us = (60 + allowance_minutes) * 60_000_000
-
-    def micros(values):
-        """Zone-less timestamps as microseconds since the epoch."""
-        return pd.Series(pd.to_datetime(values).to_numpy(dtype="datetime64[us]").astype("int64"))
-
-    def exact_sum(values) -> float:
-        """Sum as 12-decimal fixed point, so the total does not depend on order."""
-        return float(sum((Decimal(repr(float(v))).quantize(scale, rounding=ROUND_HALF_UP) for v in values),
-                         Decimal(0)))
-
-    def fold(key, batches, state):
-        parts = []
-        if state.exists:
-            s = state.get
-            parts.append(pd.DataFrame({"ts_us": s[0], "seq": s[1], "price": s[2], "size": s[3]}))
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            parts.append(pd.DataFrame({
-                "ts_us": micros(pdf["ts"]),
-                "seq": pdf["seq"], "price": pdf["price"], "size": pdf["size"],
-            }))
-        if not parts:
-            state.remove()
-            return
-        trades = pd.concat(parts, ignore_index=True).drop_duplicates(["ts_us", "seq"])
-        trades = trades.astype({"ts_us": "int64", "seq": "int64", "price": "float64", "size": "float64"})
-        hour = trades["ts_us"] // hour_us * hour_us
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        closed = (hour + close_after_us) <= watermark_us
-        done, open_trades = trades[closed], trades[~closed]
-        if open_trades.empty:
-            state.remove()
-        else:
-            state.update((open_trades["ts_us"].tolist(), open_trades["seq"].tolist(),
-                          open_trades["price"].tolist(), open_trades["size"].tolist()))
-            first_close_us = int((open_trades["ts_us"] // hour_us * hour_us).min()) + close_after_us
-            state.setTimeoutTimestamp(first_close_us // 1000)
-        if done.empty:
-            return
-        done = done.assign(hour=hour[closed]).sort_values(["ts_us", "seq"], kind="mergesort")
-        groups = done.groupby("hour", sort=True)
-        bars = groups["price"].agg(["first", "max", "min", "last"])
-        yield pd.DataFrame({
-            "symbol": key[0],
-            "ts": [epoch + dt.timedelta(microseconds=int(h)) for h in bars.index],
-            "open": bars["first"].to_numpy(), "high": bars["max"].to_numpy(),
-            "low": bars["min"].to_numpy(), "close": bars["last"].to_numpy(),
-            "volume": [exact_sum(g) for _, g in groups["size"]],
-            "trades": groups.size().to_numpy().astype("int64"),
-        })
-
-    return fold
-
 
 def start_hourly_bars(spark: SparkSession, source: str, bars_out: str, late_out: str, checkpoint: str,
-                      allowance_minutes: int = 10, disorder: str = "1 hour", base_path: str | None = None,
+                      allowance_minutes: int = 10, disorder_minutes: int = 60, base_path: str | None = None,
                       max_files_per_trigger=None, available_now: bool = True):
     """Start the two queries (bars and late trades); returns them."""
     trades = landed_stream(spark, source, schemas.TRADE_TICKS, base_path, max_files_per_trigger)
-    on_time = F.col("received_at") <= hour_close("ts", allowance_minutes)
+    closes = hour_close("ts", allowance_minutes)
+    on_time = F.col("received_at") <= closes
 
     late = trades.where(~on_time)
     late_writer = late.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/late")
 
+    delay = 60 + allowance_minutes + disorder_minutes
     accepted = (
         trades.where(on_time & valid_trade())
-        .select("symbol", "ts", "seq", "price", "size", instant("received_at").alias("landed_at"))
-        .withWatermark("landed_at", disorder)
-    )
-    bars = accepted.groupBy("symbol").applyInPandasWithState(
-        _fold_function(allowance_minutes), HOURLY_BARS, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+        .select("symbol", "ts", "seq", "price", "size", hour_start("ts").alias("hour"),
+                instant(closes).alias("closes_at"))
+        .withWatermark("closes_at", f"{delay} minutes")
+        .dropDuplicatesWithinWatermark(["symbol", "ts", "seq"])
     )
+    order = F.struct("ts", "seq")
+    bars = accepted.groupBy("symbol", "closes_at", "hour").agg(
+        F.min_by("price", order).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.sum(F.col("size").cast("decimal(38,12)")).cast("double").alias("volume"),
+        F.count(F.lit(1)).alias("trades"),
+    ).select("symbol", F.col("hour").alias("ts"), "open", "high", "low", "close", "volume", "trades")
     bar_writer = bars.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/bars")
     if available_now:
         late_writer = late_writer.trigger(availableNow=True)
@@ -124,31 +72,22 @@ def start_hourly_bars(spark: SparkSession, source: str, bars_out: str, late_out:
     return bar_writer.outputMode("append").start(bars_out), late_writer.outputMode("append").start(late_out)
 
 
-def final_watermark(query) -> dt.datetime | None:
-    """The landing clock (watermark) after the query's last batch, as a zone-less UTC time."""
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark:
-        return None
-    return dt.datetime.strptime(mark[:19], "%Y-%m-%dT%H:%M:%S")
-
-
-def drain_open_hours(spark: SparkSession, source: str, watermark: dt.datetime | None, allowance_minutes: int = 10,
+def drain_open_hours(spark: SparkSession, source: str, after: dt.datetime | None, allowance_minutes: int = 10,
                      base_path: str | None = None) -> DataFrame:
-    """Bars of the hours the landing clock had not closed when a finite landing ended.
+    """Bars of the hours after ``after`` (the newest closed hour), for a finite landing.
 
-    For a bounded catch-up run only: once the input is known to be complete, no
-    more trades can arrive for those hours.  Reads the landing once more,
-    pruned to trades of hours closing after the final watermark.
+    Once the input is known to be complete no more trades can arrive, so the
+    hours the watermark has not closed yet can be computed in batch.  Every
+    hour up to the newest closed one is closed (the watermark passed them
+    all), so only later hours are read, pruned at the scan.
     """
-    reader = spark.read.schema(schemas.TRADE_TICKS)
+    reader = spark.read.schema(schemas.TRADE_TICKS).option("recursiveFileLookup", "true")
     if base_path:
         reader = reader.option("basePath", base_path)
     trades = reader.parquet(source)
-    on_time = F.col("received_at") <= hour_close("ts", allowance_minutes)
-    trades = trades.where(on_time)
-    if watermark is not None:
-        trades = trades.where(hour_close("ts", allowance_minutes) > F.lit(watermark).cast("timestamp_ntz"))
+    trades = trades.where(F.col("received_at") <= hour_close("ts", allowance_minutes))
+    if after is not None:
+        trades = trades.where(F.col("ts") >= F.lit(after + dt.timedelta(hours=1)).cast("timestamp_ntz"))
     return build_bars(trades, "1h")
 
 
@@ -167,6 +106,6 @@ def hourly_bars_stream(spark: SparkSession, source: str, bars_out: str, late_out
     closed = spark.read.schema(HOURLY_BARS).parquet(bars_out)
     if drain_to is None:
         return closed
-    drained = drain_open_hours(spark, source, final_watermark(bars_query), allowance_minutes, base_path)
-    drained.write.mode("overwrite").parquet(drain_to)
+    newest = closed.agg(F.max("ts")).collect()[0][0]
+    drain_open_hours(spark, source, newest, allowance_minutes, base_path).write.mode("overwrite").parquet(drain_to)
     return closed.unionByName(spark.read.schema(HOURLY_BARS).parquet(drain_to))
