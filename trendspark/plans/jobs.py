@@ -58,8 +58,13 @@ def _landed(spark, root):
 
 
 def _series_bars(spark, root):
-    """Standard bars, hash-partitioned by series once for the per-series stages."""
-    return sb.normalize_bars(_landed(spark, root).repartition("symbol"))
+    """Standard bars, hash-partitioned by series for the per-series stages.
+
+    Copies are collapsed on (symbol, ts) first; the bars that remain are bounded
+    per series by its bar periods, so partitioning them by series is safe and
+    lets later per-series stages (and run copies made from them) reuse it.
+    """
+    return sb.normalize_bars(_landed(spark, root)).repartition("symbol")
 
 
 def _window(spark, root, as_of=AS_OF, days=DAYS):
@@ -211,7 +216,7 @@ def custom_rule_crossovers(spark: SparkSession, root: str) -> DataFrame:
 
 def adjusted_bars(spark: SparkSession, root: str) -> DataFrame:
     """Standard bars back-adjusted for splits and cash dividends."""
-    return ca.adjusted_bars(_series_bars(spark, root), read_table(spark, root, "price_adjustments"))
+    return ca.adjusted_bars(sb.normalize_bars(_landed(spark, root)), read_table(spark, root, "price_adjustments"))
 
 
 def adjusted_crossover_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -73,15 +73,13 @@ def signals_from_emas(emas: DataFrame, spans=STANDARD_SPANS, rules=STANDARD_RULE
 
 
 def window_bars(landed: DataFrame, as_of: dt.datetime, days: int = LOOKBACK_DAYS, keys=("symbol",)) -> DataFrame:
-    """Latest versions of landed bars within ``[as_of - days, as_of)``, clustered by series.
+    """Latest versions of landed bars within ``[as_of - days, as_of)``.
 
-    The landed rows are hash-partitioned by series once: the version reduction
-    (grouped by series and ts) and the per-series averages that follow both use
-    that partitioning, so the bars are shuffled once.  A series' landed rows
-    are bounded by its bar periods, so this adds no skew the per-series stage
-    does not already have.
+    Versions are reduced on (series, ts) first, with map-side partial
+    aggregation, so even a bar landed a huge number of times is collapsed
+    before any shuffle by series.  The window predicate reaches the scan.
     """
-    return lookback(normalize_bars(landed.repartition(*keys), keys), as_of, days)
+    return lookback(normalize_bars(landed, keys), as_of, days)
 
 
 def published_ohlcv(kept: DataFrame, spans=STANDARD_SPANS, keys=("symbol",), ts: str = "ts",
