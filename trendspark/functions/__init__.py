@@ -8,6 +8,7 @@ from trendspark.functions.columns import (
     finite,
     hour_start,
     nan_to_null,
+    ntz_literal,
     price_text,
     round_half_even,
     whole_dollars,
@@ -21,6 +22,7 @@ __all__ = [
     "finite",
     "hour_start",
     "nan_to_null",
+    "ntz_literal",
     "price_text",
     "round_half_even",
     "whole_dollars",

@@ -18,6 +18,11 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(moment: dt.datetime) -> Column:
+    """A zone-less timestamp literal, independent of the session and process time zones."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def nan_to_null(c) -> Column:
     """NaN becomes null; every other value, infinities included, is kept."""
     c = _c(c)
@@ -32,7 +37,7 @@ def finite(c) -> Column:
 
 def epoch_millis_to_ts(ms) -> Column:
     """Milliseconds since the UTC epoch as a zone-less timestamp."""
-    return F.timestamp_add("MILLISECOND", _c(ms), F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MILLISECOND", _c(ms), ntz_literal(_EPOCH))
 
 
 def day_start(ts) -> Column:
@@ -58,7 +63,7 @@ def bucket_start(ts, timeframe: str) -> Column:
     if unit not in _UNITS or count <= 0:
         raise ValueError(f"timeframe must look like '15m', '4h' or '1d', not {timeframe!r}")
     seconds = count * _UNITS[unit]
-    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
+    epoch = ntz_literal(_EPOCH)
     elapsed = F.timestamp_diff("SECOND", epoch, _c(ts))
     return F.timestamp_add("SECOND", F.floor(elapsed / seconds).cast("long") * seconds, epoch)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark import schemas
-from trendspark.functions import finite
+from trendspark.functions import finite, ntz_literal
 from trendspark.operators import intervals as iv
 from trendspark.operators import reports as rp
 from trendspark.operators import ema as em
@@ -398,7 +398,7 @@ def refresh_event_diff(spark: SparkSession, root: str) -> DataFrame:
     before, after = dt.datetime(2026, 12, 31), AS_OF
     runs = runs_by_as_of(_series_bars(spark, root), [before, after], DAYS, run_col="run")
     ev = signals(runs, keys=("run", "symbol"), narrow=True).events
-    is_after = F.col("run") == F.lit(after).cast("timestamp_ntz")
+    is_after = F.col("run") == ntz_literal(after)
     both = ev.groupBy("symbol", "ts", "category", "category_num").agg(
         F.count_if(~is_after).alias("a"), F.count_if(is_after).alias("b"), F.any_value("price").alias("price")
     )

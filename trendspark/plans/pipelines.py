@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendspark.functions import ntz_literal
 from trendspark.operators.ema import drop_incomplete, ema_columns, with_ema
 from trendspark.operators.intervals import (
     event_intervals,
@@ -119,10 +120,10 @@ def runs_by_as_of(bars: DataFrame, as_ofs, days: int = LOOKBACK_DAYS, ts: str =
     Rerunning the windowed job for several as-of times then becomes one job
     keyed by (run, series): each bar is copied at most ``len(as_ofs)`` times.
     """
-    stamps = F.array(*[F.lit(a).cast("timestamp_ntz") for a in as_ofs])
+    stamps = F.array(*[ntz_literal(a) for a in as_ofs])
     t = F.col(ts)
     holding = F.filter(stamps, lambda a: (t >= F.timestamp_add("DAY", F.lit(-days), a)) & (t < a))
     lo = min(as_ofs) - dt.timedelta(days=days)
     hi = max(as_ofs)
-    pruned = bars.where((t >= F.lit(lo).cast("timestamp_ntz")) & (t < F.lit(hi).cast("timestamp_ntz")))
+    pruned = bars.where((t >= ntz_literal(lo)) & (t < ntz_literal(hi)))
     return pruned.select(F.explode(holding).alias(run_col), *bars.columns)

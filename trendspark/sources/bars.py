@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.functions import finite, nan_to_null
+from trendspark.functions import finite, nan_to_null, ntz_literal
 
 VALUES = ("open", "high", "low", "close", "volume")
 
@@ -51,8 +51,8 @@ def lookback(bars: DataFrame, as_of: dt.datetime, days: int, ts: str = "ts") ->
     reduction down to the Parquet scan.
     """
     start = as_of - dt.timedelta(days=days)
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(as_of).cast("timestamp_ntz")
+    lo = ntz_literal(start)
+    hi = ntz_literal(as_of)
     return bars.where((F.col(ts) >= lo) & (F.col(ts) < hi))
 
 
@@ -125,7 +125,7 @@ def stale_series(landed: DataFrame, instruments: DataFrame, as_of: dt.datetime,
     ``delisted`` comes from the instrument record: true when it has a delisting
     date, false when it has none, null when there is no record.
     """
-    cutoff = F.lit(as_of - dt.timedelta(days=max_age_days)).cast("timestamp_ntz")
+    cutoff = ntz_literal(as_of - dt.timedelta(days=max_age_days))
     newest = landed.groupBy("symbol").agg(F.max("ts").alias("last_ts")).where(F.col("last_ts") < cutoff)
     listed = instruments.select("symbol", F.col("delisted_on").isNotNull().alias("delisted"))
     return newest.join(listed, "symbol", "left").select(

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendspark.functions import ntz_literal
+
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
@@ -37,7 +39,7 @@ def instant(ts_ntz) -> F.Column:
     Watermarks need instants; the landed tables store zone-less times.
     """
     col = F.col(ts_ntz) if isinstance(ts_ntz, str) else ts_ntz
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), col))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", ntz_literal(_EPOCH), col))
 
 
 def run_to_completion(query) -> None:

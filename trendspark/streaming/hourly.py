@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendspark import schemas
-from trendspark.functions import hour_start
+from trendspark.functions import hour_start, ntz_literal
 from trendspark.sources.ticks import build_bars, hour_close, valid_trade
 from trendspark.streaming import instant, landed_stream, run_to_completion
 
@@ -87,7 +87,7 @@ def drain_open_hours(spark: SparkSession, source: str, after: dt.datetime | None
     trades = reader.parquet(source)
     trades = trades.where(F.col("received_at") <= hour_close("ts", allowance_minutes))
     if after is not None:
-        trades = trades.where(F.col("ts") >= F.lit(after + dt.timedelta(hours=1)).cast("timestamp_ntz"))
+        trades = trades.where(F.col("ts") >= ntz_literal(after + dt.timedelta(hours=1)))
     return build_bars(trades, "1h")
 
 
