@@ -111,7 +111,7 @@ def rule_events(flagged: DataFrame, rules, keys=("symbol",), ts: str = "ts", pri
 
 def with_ema_cross_flags(bars: DataFrame, spans, rules=STANDARD_RULES, required=("open", "high", "low", "close",
                          "volume"), value: str = "close", keys=("symbol",), ts: str = "ts",
-                         prefix: str = "ema_") -> DataFrame:
+                         prefix: str = "ema_", fired_only: bool = False) -> DataFrame:
     """EMAs, kept bars, spreads and cross flags of each series in one pandas pass.
 
     Returns only the kept bars: rows where every ``required`` column holds a
@@ -122,7 +122,9 @@ def with_ema_cross_flags(bars: DataFrame, spans, rules=STANDARD_RULES, required=
     kept bar with the kept bar before it, as :func:`with_cross_flags` does.
 
     Doing the three steps in the stage that already holds each series in time
-    order saves the shuffle a ``lag`` window would need after it.
+    order saves the shuffle a ``lag`` window would need after it.  With
+    ``fired_only`` only bars where some rule fired come back, which is all an
+    event job needs and keeps the return trip from Python small.
     """
     spans = tuple(int(s) for s in spans)
     emas = [f"{prefix}{s}" for s in spans]
@@ -160,6 +162,8 @@ def with_ema_cross_flags(bars: DataFrame, spans, rules=STANDARD_RULES, required=
             now, prev = kept[spread], kept[spread].shift(1)
             fired = (prev < 0) & (now > 0) if direction == "up" else (prev > 0) & (now < 0)
             kept[flag] = fired.fillna(False).astype(bool)
+        if fired_only:
+            kept = kept[kept[[f for f, _, _ in flags]].any(axis=1)]
         return kept
 
     return bars.groupBy(*keys).applyInPandas(run, schema)

@@ -26,6 +26,8 @@ from trendspark.operators import ema as em
 from trendspark.operators.ema import drop_incomplete, ema_columns, with_ema
 from trendspark.operators.signals import crossover_events, rule_events, rules_from_table, with_cross_flags
 from trendspark.plans.pipelines import (
+    cluster_by_series,
+    cross_events,
     crossover_tables,
     published_events,
     published_ohlcv,
@@ -64,7 +66,7 @@ def _series_bars(spark, root):
     per series by its bar periods, so partitioning them by series is safe and
     lets later per-series stages (and run copies made from them) reuse it.
     """
-    return sb.normalize_bars(_landed(spark, root)).repartition("symbol")
+    return cluster_by_series(sb.normalize_bars(_landed(spark, root)))
 
 
 def _window(spark, root, as_of=AS_OF, days=DAYS):
@@ -76,7 +78,7 @@ def _signals(spark, root, as_of=AS_OF, days=DAYS, narrow=False):
 
 
 def _events(spark, root):
-    return _signals(spark, root, narrow=True).events
+    return cross_events(_window(spark, root))
 
 
 def _intervals(spark, root):
@@ -222,7 +224,7 @@ def adjusted_bars(spark: SparkSession, root: str) -> DataFrame:
 def adjusted_crossover_summary(spark: SparkSession, root: str) -> DataFrame:
     """Cross events on split- and dividend-adjusted bars of the window."""
     bars = adjusted_bars(spark, root).drop("price_factor")
-    return signals(sb.lookback(bars, AS_OF, DAYS), narrow=True).events
+    return cross_events(sb.lookback(bars, AS_OF, DAYS))
 
 
 def corporate_actions_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -385,7 +387,7 @@ def as_of_signal_history(spark: SparkSession, root: str) -> DataFrame:
     as_ofs = [dt.datetime(2024 + m // 12, m % 12 + 1, 1) for m in range(37)]
     runs = runs_by_as_of(_series_bars(spark, root), as_ofs, DAYS)
     keys = ("as_of", "symbol")
-    ev = signals(runs, keys=keys, narrow=True).events
+    ev = cross_events(runs, keys=keys)
     current = rp.current_cross(ev, keys=keys)
     return current.select(
         F.to_date("as_of").alias("as_of"), "symbol", "category", "category_num", "event_date",
@@ -397,7 +399,7 @@ def refresh_event_diff(spark: SparkSession, root: str) -> DataFrame:
     """Events added or removed between the 2026-12-31 and 2027-01-01 runs."""
     before, after = dt.datetime(2026, 12, 31), AS_OF
     runs = runs_by_as_of(_series_bars(spark, root), [before, after], DAYS, run_col="run")
-    ev = signals(runs, keys=("run", "symbol"), narrow=True).events
+    ev = cross_events(runs, keys=("run", "symbol"))
     is_after = F.col("run") == ntz_literal(after)
     both = ev.groupBy("symbol", "ts", "category", "category_num").agg(
         F.count_if(~is_after).alias("a"), F.count_if(is_after).alias("b"), F.any_value("price").alias("price")
@@ -443,8 +445,8 @@ def late_tick_report(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_crossovers(spark: SparkSession, root: str) -> DataFrame:
     """The four standard crosses on hourly bars built from trades, all hours."""
-    bars = tt.build_bars(_ticks(spark, root), "1h").drop("trades")
-    return signals(bars, narrow=True).events.select("symbol", "ts", "category", "category_num", "price")
+    bars = cluster_by_series(tt.build_bars(_ticks(spark, root), "1h").drop("trades"))
+    return cross_events(bars).select("symbol", "ts", "category", "category_num", "price")
 
 
 def hourly_ohlcv_emas(spark: SparkSession, root: str) -> DataFrame:
@@ -462,7 +464,7 @@ def tick_crossover_refresh(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "tick_crossover_refresh")
     write_table(tt.tick_quarantine(ticks), f"{out}/trade_quarantine")
     bars = sb.lookback(tt.build_bars(ticks, "1d").drop("trades"), AS_OF, DAYS)
-    events = published_events(signals(bars, narrow=True).events)
+    events = published_events(cross_events(bars))
     publish(spark, {"tick_crossover_summary": events}, out)
     path = f"{out}/tick_crossover_summary"
     return read_table_back(spark, path, events.schema) if _exists(spark, path) else events
@@ -495,7 +497,7 @@ def _candle_bars(spark, root):
 
 def candle_crossover_summary(spark: SparkSession, root: str) -> DataFrame:
     """Cross events from the exchange candle feed."""
-    return signals(_candle_bars(spark, root), narrow=True).events
+    return cross_events(_candle_bars(spark, root))
 
 
 def candle_pages_ohlcv_refresh(spark: SparkSession, root: str) -> DataFrame:

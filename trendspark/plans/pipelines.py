@@ -64,6 +64,21 @@ def signals(bars: DataFrame, spans=STANDARD_SPANS, rules=STANDARD_RULES, keys=("
     return Signals(with_ema(bars, spans, keys=keys, ts=ts), kept, flagged, events)
 
 
+def cross_events(bars: DataFrame, spans=STANDARD_SPANS, rules=STANDARD_RULES, keys=("symbol",),
+                 ts: str = "ts") -> DataFrame:
+    """Only the events of ``bars``: the same as ``signals(bars, narrow=True).events``.
+
+    The pandas stage returns just the bars where a rule fired, so the return
+    trip carries events, not every kept bar.
+    """
+    complete = F.lit(True)
+    for c in VALUES:
+        complete = complete & F.col(c).isNotNull() & ~F.isnan(c)
+    slim = bars.select(*keys, ts, "close", complete.alias("_complete"))
+    fired = with_ema_cross_flags(slim, spans, rules, ("_complete",), keys=keys, ts=ts, fired_only=True)
+    return crossover_events(fired, rules, keys, ts)
+
+
 def signals_from_emas(emas: DataFrame, spans=STANDARD_SPANS, rules=STANDARD_RULES, keys=("symbol",),
                       ts: str = "ts") -> Signals:
     """Kept bars, flags and events from already computed averages, with native windows."""
@@ -73,14 +88,28 @@ def signals_from_emas(emas: DataFrame, spans=STANDARD_SPANS, rules=STANDARD_RULE
     return Signals(emas, kept, flagged, events)
 
 
+def cluster_by_series(bars: DataFrame, keys=("symbol",)) -> DataFrame:
+    """Hash-partition bars by series into ``spark.sql.shuffle.partitions`` partitions.
+
+    The per-series pandas stage that follows reuses this partitioning.  The
+    count is explicit because the bars are small in bytes but costly to
+    process: adaptive execution would otherwise merge them into a few tasks.
+    """
+    setting = bars.sparkSession.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return bars.repartition(int(setting), *keys)
+    except (TypeError, ValueError):
+        return bars.repartition(*keys)
+
+
 def window_bars(landed: DataFrame, as_of: dt.datetime, days: int = LOOKBACK_DAYS, keys=("symbol",)) -> DataFrame:
-    """Latest versions of landed bars within ``[as_of - days, as_of)``.
+    """Latest versions of landed bars within ``[as_of - days, as_of)``, clustered by series.
 
     Versions are reduced on (series, ts) first, with map-side partial
     aggregation, so even a bar landed a huge number of times is collapsed
-    before any shuffle by series.  The window predicate reaches the scan.
+    before the shuffle by series.  The window predicate reaches the scan.
     """
-    return lookback(normalize_bars(landed, keys), as_of, days)
+    return cluster_by_series(lookback(normalize_bars(landed, keys), as_of, days), keys)
 
 
 def published_ohlcv(kept: DataFrame, spans=STANDARD_SPANS, keys=("symbol",), ts: str = "ts",
