@@ -11,6 +11,7 @@ from trendspark.functions.columns import (
     ntz_literal,
     price_text,
     round_half_even,
+    trade_order,
     whole_dollars,
 )
 
@@ -25,5 +26,6 @@ __all__ = [
     "ntz_literal",
     "price_text",
     "round_half_even",
+    "trade_order",
     "whole_dollars",
 ]

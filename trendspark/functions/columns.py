@@ -68,6 +68,19 @@ def bucket_start(ts, timeframe: str) -> Column:
     return F.timestamp_add("SECOND", F.floor(elapsed / seconds).cast("long") * seconds, epoch)
 
 
+def trade_order(ts, seq) -> Column:
+    """One ``decimal(38,0)`` that orders like (ts, seq).
+
+    Microseconds since the epoch, shifted past every long sequence number, plus
+    the sequence number moved to be non-negative.  A single fixed-width ordering
+    lets ``min_by`` / ``max_by`` run in hash aggregation, where a struct ordering
+    would force a sort-based aggregation.
+    """
+    micros = F.timestamp_diff("MICROSECOND", ntz_literal(_EPOCH), _c(ts)).cast("decimal(38,0)")
+    shifted_seq = _c(seq).cast("decimal(38,0)") + F.lit(str(2**63)).cast("decimal(38,0)")
+    return (micros * F.lit(str(10**20)).cast("decimal(38,0)") + shifted_seq).cast("decimal(38,0)")
+
+
 def days_between(start, end) -> Column:
     """Calendar days from ``start`` to ``end`` (dates or timestamps), as a long."""
     return F.datediff(F.to_date(_c(end)), F.to_date(_c(start))).cast("long")

@@ -128,21 +128,32 @@ def signal_board(flagged: DataFrame, rules=STANDARD_RULES, keys=("symbol",), ts:
 
     Works on the flagged kept bars directly: each bar's lowest-coded fired rule
     is its candidate event, and one aggregation takes both the newest candidate
-    and the newest close, so the bars are not split into two branches.
+    and the newest close, so the bars are not split into two branches.  The
+    candidate is ranked by one fixed-width key (bar time, then lower code
+    first), which keeps the aggregation hash-based.
     """
-    event = F.lit(None).cast("struct<category:string,category_num:int>")
+    code = F.lit(None).cast("int")
     for r in sorted(rules, key=lambda r: -r.code):
-        event = F.when(F.col(r.flag), F.struct(F.lit(r.label).alias("category"),
-                                               F.lit(r.code).cast("int").alias("category_num"))).otherwise(event)
-    row = F.struct(F.to_date(ts).alias("event_date"), event["category"].alias("category"),
-                   event["category_num"].alias("category_num"), F.col("close").alias("price"))
-    order = F.when(event.isNotNull(), F.struct(F.col(ts), -event["category_num"]))
-    return (
-        flagged.groupBy(*keys)
-        .agg(F.max_by(row, order).alias("e"), F.max_by("close", ts).alias("last_close"))
-        .where(F.col("e").isNotNull())
-        .select(*keys, "e.*", "last_close")
+        code = F.when(F.col(r.flag), F.lit(r.code)).otherwise(code)
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts))
+    rank = micros.cast("decimal(38,0)") * F.lit(str(10**12)).cast("decimal(38,0)") - code.cast("decimal(38,0)")
+    board = (
+        flagged.withColumn("_code", code)
+        .withColumn("_rank", F.when(F.col("_code").isNotNull(), rank))
+        .groupBy(*keys)
+        .agg(
+            F.max_by(ts, "_rank").alias("_event_ts"),
+            F.max_by("_code", "_rank").alias("category_num"),
+            F.max_by("close", "_rank").alias("price"),
+            F.max_by("close", ts).alias("last_close"),
+        )
+        .where(F.col("_event_ts").isNotNull())
     )
+    label = F.lit(None).cast("string")
+    for r in rules:
+        label = F.when(F.col("category_num") == r.code, F.lit(r.label)).otherwise(label)
+    return board.select(*keys, F.to_date("_event_ts").alias("event_date"), label.alias("category"),
+                        F.col("category_num").cast("int").alias("category_num"), "price", "last_close")
 
 
 def signal_state_changes(events: DataFrame, keys=("symbol",)) -> DataFrame:

@@ -25,12 +25,13 @@ def latest_bar_versions(landed: DataFrame, keys=("symbol",), ts: str = "ts") ->
     ``versions`` counts distinct ``ingested_at`` values, so exact copies count once.
     Values are copied as landed, including null, NaN and infinity.
     """
-    latest = F.max_by(F.struct(*VALUES, "ingested_at"), "ingested_at").alias("v")
+    # One max_by per column: rows tied on ingested_at are identical copies, so the
+    # picks agree, and scalar buffers keep this a hash aggregation.
+    latest = [F.max_by(c, "ingested_at").alias(c) for c in VALUES]
     return (
         landed.groupBy(*keys, ts)
-        .agg(latest, F.count_distinct("ingested_at").alias("versions"))
-        .select(*keys, ts, *[F.col(f"v.{c}").alias(c) for c in VALUES],
-                F.col("v.ingested_at").alias("ingested_at"), "versions")
+        .agg(*latest, F.max("ingested_at").alias("ingested_at"), F.count_distinct("ingested_at").alias("versions"))
+        .select(*keys, ts, *VALUES, "ingested_at", "versions")
     )
 
 
@@ -105,16 +106,17 @@ def bar_coverage(landed: DataFrame, late_after_days: int = 7, keys=("symbol",),
     per_bar = landed.groupBy(*keys, ts).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("ingested_at").alias("versions"),
-        F.max_by(F.struct("close", "ingested_at"), "ingested_at").alias("v"),
+        F.max_by("close", "ingested_at").alias("close"),
+        F.max("ingested_at").alias("ingested_at"),
     )
-    late = F.col("v.ingested_at") > F.timestamp_add("DAY", F.lit(late_after_days), F.col(ts))
+    late = F.col("ingested_at") > F.timestamp_add("DAY", F.lit(late_after_days), F.col(ts))
     return per_bar.groupBy(*keys).agg(
         F.min(ts).alias("first_ts"),
         F.max(ts).alias("last_ts"),
         F.count(F.lit(1)).alias("bars"),
         F.sum("rows").alias("landed_rows"),
         F.count_if(F.col("versions") > 1).alias("revised_bars"),
-        F.count_if(~finite(F.col("v.close"))).alias("missing_close"),
+        F.count_if(~finite(F.col("close"))).alias("missing_close"),
         F.count_if(late).alias("late_bars"),
     )
 

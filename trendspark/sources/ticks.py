@@ -12,17 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.functions import bucket_start, day_start, hour_start
+from trendspark.functions import bucket_start, day_start, hour_start, trade_order
 
 TRADE_ID = ("symbol", "ts", "seq")
 
 
 def distinct_trades(ticks: DataFrame) -> DataFrame:
     """One row per trade id: its values, the earliest ``received_at`` and ``copies``."""
+    # Copies are identical, so the venue set of a trade has one element however
+    # many copies landed; a set (not any_value) keeps this a hash aggregation.
     return ticks.groupBy(*TRADE_ID).agg(
         F.any_value("price").alias("price"),
         F.any_value("size").alias("size"),
-        F.any_value("venue").alias("venue"),
+        F.get(F.collect_set("venue"), 0).alias("venue"),
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("copies"),
     )
@@ -71,7 +73,7 @@ def build_bars(ticks: DataFrame, timeframe: str = "1d") -> DataFrame:
         .groupBy(*TRADE_ID)
         .agg(F.any_value("price").alias("price"), F.any_value("size").alias("size"))
     )
-    order = F.struct("ts", "seq")
+    order = trade_order("ts", "seq")
     return (
         trades.withColumn("bucket", bucket("ts"))
         .groupBy("symbol", "bucket")
