@@ -19,12 +19,10 @@ TRADE_ID = ("symbol", "ts", "seq")
 
 def distinct_trades(ticks: DataFrame) -> DataFrame:
     """One row per trade id: its values, the earliest ``received_at`` and ``copies``."""
-    # Copies are identical, so the venue set of a trade has one element however
-    # many copies landed; a set (not any_value) keeps this a hash aggregation.
     return ticks.groupBy(*TRADE_ID).agg(
         F.any_value("price").alias("price"),
         F.any_value("size").alias("size"),
-        F.get(F.collect_set("venue"), 0).alias("venue"),
+        F.any_value("venue").alias("venue"),
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("copies"),
     )
@@ -49,8 +47,14 @@ def valid_trade():
 
 
 def tick_quarantine(ticks: DataFrame) -> DataFrame:
-    """Distinct trades that cannot enter a bar, with the reason and copy count."""
-    trades = distinct_trades(ticks)
+    """Distinct trades that cannot enter a bar, with the reason and copy count.
+
+    Only numeric columns are carried, so the deduplication stays a hash
+    aggregation (a text column such as the venue would force a sort).
+    """
+    trades = ticks.groupBy(*TRADE_ID).agg(
+        F.any_value("price").alias("price"), F.any_value("size").alias("size"), F.count(F.lit(1)).alias("copies")
+    )
     return trades.withColumn("reason", trade_reason()).where(F.col("reason").isNotNull()).select(
         *TRADE_ID, "reason", "copies"
     )
