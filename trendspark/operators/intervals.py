@@ -99,19 +99,29 @@ def interval_distribution(intervals: DataFrame, rules=STANDARD_RULES, edges=STAN
 
     Column names come from the rule labels (see :func:`trendspark.rules.column_name`).
     Every rule has a column, zero when the series has none of its intervals.
+    Counts are taken per (series, rule, bin) cell in a narrow aggregation; the
+    at most rules x bins cells of a series are then gathered into a map, from
+    which every bin row is read with zeros for empty cells.
     """
     labels = bin_labels(edges)
-    b = bin_index(F.col("days_between"), edges)
+    nbins = len(labels)
+    position = F.lit(None).cast("int")
+    for i, r in enumerate(rules):
+        position = F.when(F.col("category_num") == r.code, F.lit(i)).otherwise(position)
+    cell = (position * nbins + bin_index(F.col("days_between"), edges)).alias("cell")
+    cells = intervals.groupBy(*keys, cell).agg(F.count(F.lit(1)).alias("n")).where(F.col("cell").isNotNull())
+    per_series = cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("cell", "n"))).alias("m"))
     names = [column_name(r.label) for r in rules]
     rows = F.array(*[
         F.struct(
-            F.lit(i).alias("bin_index"),
+            F.lit(b).alias("bin_index"),
             F.lit(label).alias("days_range"),
-            *[F.count_if((b == i) & (F.col("category_num") == r.code)).alias(n) for r, n in zip(rules, names)],
+            *[F.coalesce(F.element_at("m", F.lit(i * nbins + b)), F.lit(0).cast("long")).alias(n)
+              for i, n in enumerate(names)],
         )
-        for i, label in enumerate(labels)
+        for b, label in enumerate(labels)
     ])
-    return intervals.groupBy(*keys).agg(rows.alias("rows")).select(*keys, F.inline("rows"))
+    return per_series.select(*keys, F.inline(rows))
 
 
 def longest_interval(intervals: DataFrame, keys=("symbol",)) -> DataFrame:
