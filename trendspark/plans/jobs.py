@@ -31,7 +31,7 @@ from trendspark.plans.pipelines import (
     crossover_tables,
     published_events,
     published_ohlcv,
-    runs_by_as_of,
+    rerun_events,
     signals,
     window_bars,
 )
@@ -382,13 +382,12 @@ def signal_counts_by_asset_class(spark: SparkSession, root: str) -> DataFrame:
 def as_of_signal_history(spark: SparkSession, root: str) -> DataFrame:
     """The current-signal card at each month start 2024-01 to 2027-01, one windowed run each.
 
-    All 37 runs execute as one job keyed by (as_of, symbol).
+    All 37 runs execute as one job; runs whose window covers a series' whole
+    past share one computation (see ``rerun_events``).
     """
     as_ofs = [dt.datetime(2024 + m // 12, m % 12 + 1, 1) for m in range(37)]
-    runs = runs_by_as_of(_series_bars(spark, root), as_ofs, DAYS)
-    keys = ("as_of", "symbol")
-    ev = cross_events(runs, keys=keys)
-    current = rp.current_cross(ev, keys=keys)
+    ev = rerun_events(_series_bars(spark, root), as_ofs, DAYS)
+    current = rp.current_cross(ev, keys=("as_of", "symbol"))
     return current.select(
         F.to_date("as_of").alias("as_of"), "symbol", "category", "category_num", "event_date",
         F.datediff(F.to_date("as_of"), F.col("event_date")).cast("long").alias("days_since"),
@@ -398,8 +397,7 @@ def as_of_signal_history(spark: SparkSession, root: str) -> DataFrame:
 def refresh_event_diff(spark: SparkSession, root: str) -> DataFrame:
     """Events added or removed between the 2026-12-31 and 2027-01-01 runs."""
     before, after = dt.datetime(2026, 12, 31), AS_OF
-    runs = runs_by_as_of(_series_bars(spark, root), [before, after], DAYS, run_col="run")
-    ev = cross_events(runs, keys=("run", "symbol"))
+    ev = rerun_events(_series_bars(spark, root), [before, after], DAYS, run_col="run")
     is_after = F.col("run") == ntz_literal(after)
     both = ev.groupBy("symbol", "ts", "category", "category_num").agg(
         F.count_if(~is_after).alias("a"), F.count_if(is_after).alias("b"), F.any_value("price").alias("price")

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendspark.functions import ntz_literal
@@ -65,18 +65,19 @@ def signals(bars: DataFrame, spans=STANDARD_SPANS, rules=STANDARD_RULES, keys=("
 
 
 def cross_events(bars: DataFrame, spans=STANDARD_SPANS, rules=STANDARD_RULES, keys=("symbol",),
-                 ts: str = "ts") -> DataFrame:
+                 ts: str = "ts", carry=()) -> DataFrame:
     """Only the events of ``bars``: the same as ``signals(bars, narrow=True).events``.
 
     The pandas stage returns just the bars where a rule fired, so the return
-    trip carries events, not every kept bar.
+    trip carries events, not every kept bar.  ``carry`` names bar columns to
+    keep beside each event.
     """
     complete = F.lit(True)
     for c in VALUES:
         complete = complete & F.col(c).isNotNull() & ~F.isnan(c)
-    slim = bars.select(*keys, ts, "close", complete.alias("_complete"))
+    slim = bars.select(*keys, ts, "close", *carry, complete.alias("_complete"))
     fired = with_ema_cross_flags(slim, spans, rules, ("_complete",), keys=keys, ts=ts, fired_only=True)
-    return crossover_events(fired, rules, keys, ts)
+    return crossover_events(fired, rules, keys, ts, carry=carry)
 
 
 def signals_from_emas(emas: DataFrame, spans=STANDARD_SPANS, rules=STANDARD_RULES, keys=("symbol",),
@@ -156,3 +157,44 @@ def runs_by_as_of(bars: DataFrame, as_ofs, days: int = LOOKBACK_DAYS, ts: str =
     hi = max(as_ofs)
     pruned = bars.where((t >= ntz_literal(lo)) & (t < ntz_literal(hi)))
     return pruned.select(F.explode(holding).alias(run_col), *bars.columns)
+
+
+# Run key of the computation shared by all runs whose window covers a series' whole past.
+_SHARED_RUN = dt.datetime(1900, 1, 1)
+
+
+def rerun_events(bars: DataFrame, as_ofs, days: int = LOOKBACK_DAYS, keys=("symbol",), ts: str = "ts",
+                 run_col: str = "as_of") -> DataFrame:
+    """Events of the windowed job rerun at each as-of time, keyed by (``run_col``, keys).
+
+    Equal to computing ``cross_events`` separately on each run's window
+    ``[as_of - days, as_of)``, with less work: a run whose window starts at or
+    before a series' first bar sees a prefix of that series' full history, and
+    events at a bar depend only on bars up to it, so all such runs share one
+    computation from the first bar; its events are handed to each sharing run
+    up to that run's as-of time.  Only runs whose window cuts into a series'
+    history are computed on their own.  ``bars`` should be clustered by series
+    (see :func:`cluster_by_series`); the per-series first bar is then a window
+    without a shuffle and the run copies are never shuffled.
+    """
+    stamps = sorted(as_ofs)
+    arr = F.array(*[ntz_literal(a) for a in stamps])
+    t, first = F.col(ts), F.col("_first")
+
+    def start(a):
+        return F.timestamp_add("DAY", F.lit(-days), a)
+
+    framed = bars.where((t >= ntz_literal(stamps[0] - dt.timedelta(days=days))) & (t < ntz_literal(stamps[-1])))
+    framed = framed.withColumn("_first", F.min(ts).over(Window.partitionBy(*keys)))
+    own = F.filter(arr, lambda a: (start(a) > first) & (t >= start(a)) & (t < a))
+    shares = F.exists(arr, lambda a: (start(a) <= first) & (t < a))
+    run_keys = F.when(shares, F.concat(F.array(ntz_literal(_SHARED_RUN)), own)).otherwise(own)
+    copies = framed.select(F.explode(run_keys).alias("_run"), *bars.columns, "_first")
+    ev = cross_events(copies, keys=("_run", *keys), ts=ts, carry=("_first",))
+
+    shared = ev.where(F.col("_run") == ntz_literal(_SHARED_RUN))
+    handed = shared.select(
+        F.explode(F.filter(arr, lambda a: (start(a) <= first) & (t < a))).alias(run_col), *ev.columns
+    )
+    alone = ev.where(F.col("_run") != ntz_literal(_SHARED_RUN)).withColumn(run_col, F.col("_run"))
+    return handed.unionByName(alone).drop("_run", "_first")
