@@ -100,3 +100,19 @@ def test_percentiles_within_one_percent_of_ranks(spark):
         allowed = set(ordered[max(target - slack, 1) - 1:min(target + slack, n)])
         assert got in allowed
     assert r.interval_count == n
+
+
+def test_one_interval_fewer_than_events_per_category(spark, data_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from trendspark.plans import jobs
+
+    root = os.path.join(data_dir, "sf0.01")
+    events = jobs.crossover_summary(spark, root).groupBy("symbol", "category").agg(F.count("*").alias("e"))
+    intervals = jobs.crossover_intervals(spark, root).groupBy("symbol", "category").agg(F.count("*").alias("i"))
+    joined = events.join(intervals, ["symbol", "category"], "left").fillna(0, ["i"])
+    assert joined.where(F.col("i") != F.col("e") - 1).count() == 0
+    hist = jobs.interval_histogram(spark, root).groupBy("symbol", "category").agg(F.sum("n").alias("n"))
+    assert hist.join(intervals, ["symbol", "category"]).where(F.col("n") != F.col("i")).count() == 0

@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Folders made for local sessions without the setting, by application id.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "trendspark") -> SparkSession:
     """A local session configured the way the jobs expect (UTC, AQE, no UI)."""
@@ -60,9 +63,16 @@ def shared_dir(spark: SparkSession) -> str:
             f"set {CHECKPOINT_CONF} to a folder every executor can reach; "
             "jobs keep tables and stream state there"
         )
-    folder = tempfile.mkdtemp(prefix="trendspark-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd-checkpoints"))
+    sc = spark.sparkContext
+    folder = _LOCAL_FOLDERS.get(sc.applicationId)
+    if folder is None:
+        folder = tempfile.mkdtemp(prefix="trendspark-")
+        _LOCAL_FOLDERS[sc.applicationId] = folder
+        sc.setCheckpointDir(os.path.join(folder, "rdd-checkpoints"))
+        try:
+            spark.conf.set(CHECKPOINT_CONF, folder)
+        except Exception:  # some sessions refuse runtime changes to core settings
+            pass
     return folder
 
 
