@@ -218,7 +218,8 @@ def custom_rule_crossovers(spark: SparkSession, root: str) -> DataFrame:
 
 def adjusted_bars(spark: SparkSession, root: str) -> DataFrame:
     """Standard bars back-adjusted for splits and cash dividends."""
-    return ca.adjusted_bars(sb.normalize_bars(_landed(spark, root)), read_table(spark, root, "price_adjustments"))
+    return ca.adjusted_bars(sb.normalize_bars(_landed(spark, root)), read_table(spark, root, "price_adjustments"),
+                            cluster=cluster_by_series)
 
 
 def adjusted_crossover_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -42,7 +42,7 @@ def corporate_actions_clean(actions: DataFrame) -> DataFrame:
     return clean.withColumn("usable", usable)
 
 
-def adjusted_bars(bars: DataFrame, actions: DataFrame) -> DataFrame:
+def adjusted_bars(bars: DataFrame, actions: DataFrame, cluster=None) -> DataFrame:
     """Back-adjust prices and volume of ``bars`` for the usable ``actions``.
 
     A split with ratio r scales earlier prices by 1/r and volume by r.  A dividend
@@ -61,6 +61,10 @@ def adjusted_bars(bars: DataFrame, actions: DataFrame) -> DataFrame:
         "symbol", F.col("ts").alias("t"), F.lit(1).alias("is_bar"),
         "open", "high", "low", "close", "volume",
     )
+    if cluster is not None:
+        # Partition both sides alike so the union keeps the partitioning and the
+        # per-symbol windows (and a per-symbol stage after them) need no shuffle.
+        rows, acts = cluster(rows), cluster(acts)
     frame = rows.unionByName(acts, allowMissingColumns=True)
 
     # Forward scan: for each action, the last bar strictly before its ex-date.
