@@ -23,8 +23,8 @@ from trendspark.functions import finite, ntz_literal
 from trendspark.operators import intervals as iv
 from trendspark.operators import reports as rp
 from trendspark.operators import ema as em
-from trendspark.operators.ema import drop_incomplete, ema_columns, with_ema
-from trendspark.operators.signals import crossover_events, rule_events, rules_from_table, with_cross_flags
+from trendspark.operators.ema import ema_columns, with_ema
+from trendspark.operators.signals import crossover_events, rule_events, rules_from_table, with_ema_cross_flags
 from trendspark.plans.pipelines import (
     cluster_by_series,
     cross_events,
@@ -209,10 +209,7 @@ def ema_chunked(spark: SparkSession, root: str) -> DataFrame:
 def custom_rule_crossovers(spark: SparkSession, root: str) -> DataFrame:
     """Cross events for every enabled rule of the rules table, with its code and label."""
     rules = rules_from_table(read_table(spark, root, "signal_rules"))
-    spans = rule_spans(rules)
-    emas = with_ema(_window(spark, root), spans)
-    kept = drop_incomplete(emas, [*sb.VALUES, *ema_columns(spans)])
-    flagged = with_cross_flags(kept, rules)
+    flagged = with_ema_cross_flags(_window(spark, root), rule_spans(rules), rules, sb.VALUES)
     return rule_events(flagged, rules)
 
 
