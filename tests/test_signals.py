@@ -48,3 +48,18 @@ def test_two_events_on_one_bar_keep_the_close(spark):
     ev = crossover_events(with_cross_flags(both, rules), rules).collect()
     assert sorted(r.category_num for r in ev) == [1, 3]
     assert {r.price for r in ev} == {1.0}
+
+
+def test_row_order_and_partitioning_of_the_landing_change_nothing(spark, data_dir):
+    import os
+
+    from trendspark.plans.pipelines import cross_events, window_bars
+    from trendspark.rules import DEFAULT_AS_OF
+    from trendspark.sources.tables import read_table
+
+    landed = read_table(spark, os.path.join(data_dir, "sf0.001"), "price_bars")
+    shuffled = landed.orderBy(F.rand(11)).repartition(7)
+    a = cross_events(window_bars(landed, DEFAULT_AS_OF))
+    b = cross_events(window_bars(shuffled, DEFAULT_AS_OF))
+    assert a.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -447,7 +447,7 @@ def hourly_crossovers(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_ohlcv_emas(spark: SparkSession, root: str) -> DataFrame:
     """The indicator table on hourly bars from trades; replaces table hourly_ohlcv_emas."""
-    bars = sb.lookback(tt.build_bars(_ticks(spark, root), "1h").drop("trades"), AS_OF, DAYS)
+    bars = cluster_by_series(sb.lookback(tt.build_bars(_ticks(spark, root), "1h").drop("trades"), AS_OF, DAYS))
     table = published_ohlcv(signals(bars).kept, keep_ts=True)
     path = f"{run_dir(spark, 'hourly_ohlcv_emas')}/hourly_ohlcv_emas"
     publish(spark, {"hourly_ohlcv_emas": table}, path.rsplit("/", 1)[0])
@@ -459,7 +459,7 @@ def tick_crossover_refresh(spark: SparkSession, root: str) -> DataFrame:
     ticks = _ticks(spark, root)
     out = run_dir(spark, "tick_crossover_refresh")
     write_table(tt.tick_quarantine(ticks), f"{out}/trade_quarantine")
-    bars = sb.lookback(tt.build_bars(ticks, "1d").drop("trades"), AS_OF, DAYS)
+    bars = cluster_by_series(sb.lookback(tt.build_bars(ticks, "1d").drop("trades"), AS_OF, DAYS))
     events = published_events(cross_events(bars))
     publish(spark, {"tick_crossover_summary": events}, out)
     path = f"{out}/tick_crossover_summary"
@@ -488,7 +488,7 @@ def page_overlap_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _candle_bars(spark, root):
-    return sb.lookback(cp.flatten_candle_pages(_pages(spark, root)).drop("page_no"), AS_OF, DAYS)
+    return cluster_by_series(sb.lookback(cp.flatten_candle_pages(_pages(spark, root)).drop("page_no"), AS_OF, DAYS))
 
 
 def candle_crossover_summary(spark: SparkSession, root: str) -> DataFrame:
