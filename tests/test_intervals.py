@@ -116,3 +116,27 @@ def test_one_interval_fewer_than_events_per_category(spark, data_dir):
     assert joined.where(F.col("i") != F.col("e") - 1).count() == 0
     hist = jobs.interval_histogram(spark, root).groupBy("symbol", "category").agg(F.sum("n").alias("n"))
     assert hist.join(intervals, ["symbol", "category"]).where(F.col("n") != F.col("i")).count() == 0
+
+
+def test_return_summary_against_a_direct_computation(spark, data_dir):
+    import math
+    import os
+
+    from trendspark.plans import jobs
+
+    root = os.path.join(data_dir, "sf0.01")
+    per_event = jobs.crossover_forward_returns(spark, root).collect()
+    got = {(r.category_num, r.horizon): r for r in jobs.crossover_return_summary(spark, root).collect()}
+    returns = {}
+    for r in per_event:
+        if r.forward_return is not None:
+            returns.setdefault(r.category_num, []).append(r.forward_return)
+    for code, values in returns.items():
+        row = got[(code, 20)]
+        assert row.events == len(values)
+        assert math.isclose(row.mean_return, sum(values) / len(values), rel_tol=1e-12, abs_tol=1e-15)
+        assert math.isclose(row.share_positive, sum(v > 0 for v in values) / len(values))
+        ordered = sorted(values)
+        n, target = len(ordered), math.ceil(0.5 * len(ordered))
+        slack = math.ceil(0.01 * n)
+        assert row.median_return in ordered[max(target - slack, 1) - 1:min(target + slack, n)]

@@ -198,3 +198,31 @@ def crossover_forward_returns(flagged: DataFrame, horizon: int = 20, rules=STAND
         *keys, ts, "category", "category_num", "price", "close_after",
         F.when(ok, F.col("close_after") / F.col("price") - 1.0).alias("forward_return"),
     )
+
+
+def crossover_return_summary(flagged: DataFrame, horizons=(5, 20, 60), rules=STANDARD_RULES, keys=("symbol",),
+                             ts: str = "ts", accuracy: int = 10000) -> DataFrame:
+    """Forward returns of crosses pooled over all series, per category and horizon.
+
+    For each horizon h, each event's return to the close h kept bars later (see
+    :func:`crossover_forward_returns`); per (category, h): how many events have
+    one, their mean, an approximate median (a mergeable quantile sketch, rank
+    error at most 1/accuracy of the count) and the share that are positive.
+    """
+    from trendspark.functions import finite
+    from trendspark.operators.signals import crossover_events
+
+    w = Window.partitionBy(*keys).orderBy(ts)
+    ahead = flagged.withColumns({f"_after_{h}": F.lead("close", h).over(w) for h in horizons})
+    ev = crossover_events(ahead, rules, keys, ts, carry=[f"_after_{h}" for h in horizons])
+    per_horizon = F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"_after_{h}").alias("after"))
+                            for h in horizons])
+    long = ev.select("category", "category_num", "price", F.inline(per_horizon))
+    ok = finite("price") & finite("after") & (F.col("price") != 0)
+    returns = long.where(ok).withColumn("r", F.col("after") / F.col("price") - 1.0)
+    return returns.groupBy("category", "category_num", "horizon").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.avg("r").alias("mean_return"),
+        F.percentile_approx("r", 0.5, accuracy).alias("median_return"),
+        (F.count_if(F.col("r") > 0) / F.count(F.lit(1))).alias("share_positive"),
+    )

@@ -650,3 +650,8 @@ def signal_state_changes(spark: SparkSession, root: str) -> DataFrame:
 def crossover_forward_returns(spark: SparkSession, root: str) -> DataFrame:
     """Each cross with the close 20 kept bars later and the return to it."""
     return rp.crossover_forward_returns(_signals(spark, root, narrow=True).flagged, 20)
+
+
+def crossover_return_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Forward returns of crosses 5, 20 and 60 kept bars later, pooled per category."""
+    return rp.crossover_return_summary(_signals(spark, root, narrow=True).flagged, (5, 20, 60))
