@@ -18,7 +18,7 @@ def ema_values(spark, closes, spans, **kw):
     return [[r[f"ema_{s}"] for s in spans] for r in df.collect()]
 
 
-def reference_ema(xs, span):
+def recurrence_ema(xs, span):
     """Row-by-row recurrence with gaps, written out directly."""
     a = 2.0 / (span + 1)
     out, y, w = [], None, 1.0
@@ -81,7 +81,7 @@ def test_series_are_independent(spark):
                 min_size=1, max_size=40),
        st.sampled_from([2, 3, 9, 20]))
 def test_matches_row_by_row_recurrence_in_any_input_order(spark, closes, span):
-    expected = reference_ema(closes, span)
+    expected = recurrence_ema(closes, span)
     df = bars_df(spark, closes)
     shuffled = df.orderBy(F.rand(7)).repartition(3)
     got = [r[f"ema_{span}"] for r in with_ema(shuffled, [span]).orderBy("ts").collect()]

@@ -1,4 +1,4 @@
-"""The two reference jobs as compositions of operators, plus their building blocks.
+"""The indicator and crossover jobs as compositions of operators, plus their building blocks.
 
 * Indicator job: landed bars -> latest version -> window -> EMAs -> drop
   incomplete -> the published ``raw_ohlcv_emas`` table.
