@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendspark import schemas
-from trendspark.plans.pipelines import signals
+from trendspark.plans.pipelines import cluster_by_series, cross_events
 from trendspark.sources.bars import normalize_bars
 from trendspark.streaming import landed_stream, run_to_completion
 
@@ -82,7 +82,7 @@ def _apply_batch(history: str, alerts: str):
             .where(F.col("batch") <= batch_id).drop("batch")
             .join(touched, "symbol", "left_semi")
         )
-        fresh = signals(normalize_bars(landed)).events.select(
+        fresh = cross_events(cluster_by_series(normalize_bars(landed))).select(
             "symbol", "ts", "event_date", "category", "category_num", "price"
         )
         standing = current_alerts(spark, alerts, before_batch=batch_id).join(touched, "symbol", "left_semi")

@@ -42,8 +42,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def merge_bars(current: DataFrame, landed: DataFrame) -> DataFrame:
     """Keyed merge: per (symbol, ts) the row with the greatest ``ingested_at``."""
     rows = current.select(*TABLE.fieldNames()).unionByName(landed.select(*TABLE.fieldNames()))
-    newest = F.max_by(F.struct(*VALUE_COLS), "ingested_at").alias("v")
-    return rows.groupBy(*KEY).agg(newest).select(*KEY, *[F.col(f"v.{c}").alias(c) for c in VALUE_COLS])
+    # One max_by per column: rows tied on ingested_at are identical copies, and
+    # scalar buffers keep the merge a hash aggregation.
+    newest = [F.max_by(c, "ingested_at").alias(c) for c in VALUE_COLS if c != "ingested_at"]
+    return rows.groupBy(*KEY).agg(*newest, F.max("ingested_at").alias("ingested_at"))
 
 
 def progress(spark: SparkSession, table: str):
