@@ -36,3 +36,19 @@ def test_scan_reads_only_needed_columns(spark, root):
     text = plan(jobs.stale_series(spark, root))
     scan = [line for line in text.splitlines() if "price_bars" in line and "ReadSchema" in line]
     assert scan and "close" not in scan[0]
+
+
+def _exchanges(df):
+    return plan(df).count("Exchange ")
+
+
+def test_events_shuffle_bars_twice_at_most(spark, root):
+    assert _exchanges(jobs.crossover_summary(spark, root)) <= 2
+    assert _exchanges(jobs.custom_rule_crossovers(spark, root)) <= 2
+
+
+def test_large_aggregations_are_hash_based(spark, root):
+    for name in ("latest_bar_versions", "normalize_bars", "daily_bars_from_ticks", "hourly_bars_from_ticks",
+                 "flatten_candle_pages", "bar_coverage_by_symbol"):
+        text = plan(getattr(jobs, name)(spark, root))
+        assert "SortAggregate" not in text, name

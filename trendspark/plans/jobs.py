@@ -577,8 +577,18 @@ def daily_signal_refresh(spark: SparkSession, root: str, as_of: dt.datetime = AS
 
 
 def publish_empty_window(spark: SparkSession, root: str) -> DataFrame:
-    """The daily rerun for an as-of date before any bar: every table is skipped."""
-    return daily_signal_refresh(spark, root, as_of=dt.datetime(2000, 1, 1))
+    """The daily rerun for an as-of date before any bar: every table is skipped.
+
+    Publishes a standard run first, then the empty run into the same folder, and
+    checks that every table published earlier still holds its rows.
+    """
+    target = run_dir(spark, "publish_empty_window")
+    before = {r.table_name: r.rows for r in daily_signal_refresh(spark, root, AS_OF, target).collect()}
+    status = daily_signal_refresh(spark, root, dt.datetime(2000, 1, 1), target)
+    for name, rows in before.items():
+        if rows and spark.read.parquet(f"{target}/{name}").count() != rows:
+            raise RuntimeError(f"publishing an empty {name} changed the published table")
+    return status
 
 
 def write_table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
