@@ -140,3 +140,19 @@ def test_upsert_by_ingest_day_restarts_and_is_idempotent(spark):
     again = st_upsert.upsert_by_ingest_day(spark, landed, table)
     assert st_upsert.progress(spark, table)[0] == 3
     assert again.exceptAll(final).count() == 0
+
+
+def test_alert_snapshots_give_the_same_alerts(spark):
+    work = tempfile.mkdtemp(prefix="alerts-snap-")
+    src = f"{work}/landing"
+    closes = [100.0 if (i // 50) % 2 == 0 else 200.0 for i in range(300)]
+    land(spark, src, "f1", [bar("A", i, c, i) for i, c in enumerate(closes[:150])], schemas.PRICE_BARS)
+    land(spark, src, "f2", [bar("A", i, c, i) for i, c in enumerate(closes) if i >= 150], schemas.PRICE_BARS)
+    land(spark, src, "f3", [bar("A", i, 200.0, 400) for i in range(100, 150)], schemas.PRICE_BARS)
+    plain = st_alerts.crossover_alert_stream(spark, src, f"{work}/a1", f"{work}/h1", f"{work}/c1",
+                                             max_files_per_trigger=1)
+    snap = st_alerts.crossover_alert_stream(spark, src, f"{work}/a2", f"{work}/h2", f"{work}/c2",
+                                            max_files_per_trigger=1, snapshots=f"{work}/s2", snapshot_every=1)
+    assert os.path.isdir(f"{work}/s2/batch=1")
+    assert plain.count() > 0
+    assert plain.exceptAll(snap).count() == 0 and snap.exceptAll(plain).count() == 0

@@ -613,7 +613,8 @@ def crossover_alert_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streams landed bars into cross alerts with retractions; returns the standing alerts."""
     out = run_dir(spark, "crossover_alert_stream")
     return st_alerts.crossover_alert_stream(spark, table_path(root, "price_bars"), f"{out}/alerts",
-                                            f"{out}/history", f"{out}/checkpoint", base_path=root)
+                                            f"{out}/history", f"{out}/checkpoint", base_path=root,
+                                            snapshots=f"{out}/snapshots", snapshot_every=10)
 
 
 def hourly_bars_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,8 @@ Every write goes to a folder named by the batch id and replaces it, and a batch
 only reads changelog entries of earlier batches, so a batch replayed after a
 restart produces the same output: no alert appears twice.
 :func:`current_alerts` folds the changelog into the standing alert table.
+Optional snapshots of the standing alerts, written every few batches, let a
+batch start from the newest snapshot and read only newer changelog folders.
 """
 
 from __future__ import annotations
@@ -41,6 +43,9 @@ CHANGELOG = T.StructType([
 ])
 
 
+# The standing alerts as of a batch, written every few batches.
+_SNAPSHOT = T.StructType(CHANGELOG.fields[:6])
+
 # Landed rows kept by the stream, one folder per batch.
 _HISTORY = T.StructType(schemas.PRICE_BARS.fields + [T.StructField("batch", T.LongType())])
 
@@ -57,11 +62,40 @@ def read_changelog(spark: SparkSession, alerts: str) -> DataFrame:
     return spark.read.schema(CHANGELOG).option("basePath", alerts).parquet(f"{alerts}/batch=*")
 
 
-def current_alerts(spark: SparkSession, alerts: str, before_batch: int | None = None) -> DataFrame:
-    """The standing alerts: the newest changelog entry per key, when it is an ``add``."""
+def _snapshot_ids(spark: SparkSession, snapshots: str | None) -> list[int]:
+    """Batch ids of the written snapshots, from their folder names."""
+    if not snapshots or not _exists(spark, snapshots):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(snapshots)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch=") and fs.exists(
+            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        ):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def current_alerts(spark: SparkSession, alerts: str, before_batch: int | None = None,
+                   snapshots: str | None = None) -> DataFrame:
+    """The standing alerts: the newest changelog entry per key, when it is an ``add``.
+
+    With ``snapshots``, reading starts from the newest snapshot older than
+    ``before_batch`` and only later changelog folders are read.
+    """
     log = read_changelog(spark, alerts)
     if before_batch is not None:
         log = log.where(F.col("batch") < before_batch)
+    base = [i for i in _snapshot_ids(spark, snapshots) if before_batch is None or i < before_batch]
+    if base:
+        start = base[-1]
+        snap = spark.read.schema(_SNAPSHOT).parquet(f"{snapshots}/batch={start}")
+        log = log.where(F.col("batch") > start).unionByName(
+            snap.withColumn("op", F.lit("add")).withColumn("batch", F.lit(start).cast("long"))
+        )
     newest = F.max_by(F.struct("event_date", "category_num", "price", "op"), "batch").alias("n")
     return (
         log.groupBy(*ALERT_KEY).agg(newest)
@@ -71,7 +105,7 @@ def current_alerts(spark: SparkSession, alerts: str, before_batch: int | None =
     )
 
 
-def _apply_batch(history: str, alerts: str):
+def _apply_batch(history: str, alerts: str, snapshots: str | None = None, snapshot_every: int | None = None):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{history}/batch={batch_id}")
@@ -85,26 +119,37 @@ def _apply_batch(history: str, alerts: str):
         fresh = cross_events(cluster_by_series(normalize_bars(landed))).select(
             "symbol", "ts", "event_date", "category", "category_num", "price"
         )
-        standing = current_alerts(spark, alerts, before_batch=batch_id).join(touched, "symbol", "left_semi")
+        standing = current_alerts(spark, alerts, batch_id, snapshots).join(touched, "symbol", "left_semi")
         adds = fresh.join(standing, [*ALERT_KEY, "price"], "left_anti").withColumn("op", F.lit("add"))
         retracts = standing.join(fresh, list(ALERT_KEY), "left_anti").withColumn("op", F.lit("retract"))
         adds.unionByName(retracts).write.mode("overwrite").parquet(f"{alerts}/batch={batch_id}")
+        if snapshots and snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            current_alerts(spark, alerts, batch_id + 1, snapshots).write.mode("overwrite").parquet(
+                f"{snapshots}/batch={batch_id}"
+            )
 
     return apply
 
 
 def start_alert_stream(spark: SparkSession, source: str, alerts: str, history: str, checkpoint: str,
-                       base_path: str | None = None, max_files_per_trigger=None, available_now: bool = True):
-    """Start the alert stream over landed bar files at ``source``; returns the query."""
+                       base_path: str | None = None, max_files_per_trigger=None, available_now: bool = True,
+                       snapshots: str | None = None, snapshot_every: int | None = None):
+    """Start the alert stream over landed bar files at ``source``; returns the query.
+
+    With ``snapshots`` and ``snapshot_every``, the standing alerts are written
+    every ``snapshot_every`` batches so later batches read only newer changes.
+    """
     bars = landed_stream(spark, source, schemas.PRICE_BARS, base_path, max_files_per_trigger)
-    writer = bars.writeStream.foreachBatch(_apply_batch(history, alerts)).option("checkpointLocation", checkpoint)
+    apply = _apply_batch(history, alerts, snapshots, snapshot_every)
+    writer = bars.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def crossover_alert_stream(spark: SparkSession, source: str, alerts: str, history: str, checkpoint: str,
-                           base_path: str | None = None, max_files_per_trigger=None) -> DataFrame:
+                           base_path: str | None = None, max_files_per_trigger=None,
+                           snapshots: str | None = None, snapshot_every: int | None = None) -> DataFrame:
     """Process everything landed so far, then return the standing alerts."""
     run_to_completion(start_alert_stream(spark, source, alerts, history, checkpoint, base_path,
-                                         max_files_per_trigger))
-    return current_alerts(spark, alerts)
+                                         max_files_per_trigger, snapshots=snapshots, snapshot_every=snapshot_every))
+    return current_alerts(spark, alerts, snapshots=snapshots)
