@@ -670,6 +670,13 @@ SELECT e.symbol, e.ts, e.category, e.category_num, e.price, f.close_after,
 FROM events e JOIN (
     SELECT symbol, ts, lead(close, 20) OVER (PARTITION BY symbol ORDER BY ts) AS close_after FROM kept
 ) f ON e.symbol = f.symbol AND e.ts = f.ts"""),
+        "multi_timeframe_confirmation": _with(
+            [*sig, TRADES_CTE, HOURLY_BARS_CTE, *signal_ctes("hourly_bars", "h")], """
+SELECT e.symbol, e.event_date, e.category, e.category_num, e.price, h.hourly_ts
+FROM events e JOIN (
+    SELECT symbol, CAST(ts AS DATE) AS event_date, category_num, min(ts) AS hourly_ts
+    FROM h_events GROUP BY ALL
+) h ON e.symbol = h.symbol AND e.event_date = h.event_date AND e.category_num = h.category_num"""),
         "write_table_roundtrip": _with(sig[:5], """
 SELECT symbol, CAST(ts AS DATE) AS date, open, high, low, close, volume, ema_20, ema_50, ema_200 FROM kept"""),
     }

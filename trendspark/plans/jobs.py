@@ -666,3 +666,21 @@ def crossover_forward_returns(spark: SparkSession, root: str) -> DataFrame:
 def crossover_return_summary(spark: SparkSession, root: str) -> DataFrame:
     """Forward returns of crosses 5, 20 and 60 kept bars later, pooled per category."""
     return rp.crossover_return_summary(_signals(spark, root, narrow=True).flagged, (5, 20, 60))
+
+
+def multi_timeframe_confirmation(spark: SparkSession, root: str) -> DataFrame:
+    """Daily crosses confirmed by an hourly cross of the same kind on the same day.
+
+    Daily events come from the landed bars (standard window); hourly events from
+    hourly bars built from trades (all hours).  Both are small event tables, so
+    this is an equi-join on (symbol, date, category); ``hourly_ts`` is the first
+    confirming hour.
+    """
+    daily = _events(spark, root)
+    bars = cluster_by_series(tt.build_bars(_ticks(spark, root), "1h").drop("trades"))
+    first_hour = cross_events(bars).groupBy("symbol", F.to_date("ts").alias("event_date"), "category_num").agg(
+        F.min("ts").alias("hourly_ts")
+    )
+    return daily.join(first_hour, ["symbol", "event_date", "category_num"]).select(
+        "symbol", "event_date", "category", "category_num", "price", "hourly_ts"
+    )
