@@ -1,5 +1,8 @@
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from trendspark.operators import intervals as iv
 from trendspark.operators import reports as rp
 from trendspark.rules import STANDARD_RULES
@@ -140,3 +143,29 @@ def test_return_summary_against_a_direct_computation(spark, data_dir):
         n, target = len(ordered), math.ceil(0.5 * len(ordered))
         slack = math.ceil(0.01 * n)
         assert row.median_return in ordered[max(target - slack, 1) - 1:min(target + slack, n)]
+
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 4), st.integers(0, 4000)), min_size=1, max_size=40, unique=True))
+def test_histogram_and_intervals_add_up_for_any_events(spark, picks):
+    labels = {r.code: r.label for r in STANDARD_RULES}
+    start = dt.date(2010, 1, 1)
+    rows = [("S", dt.datetime.combine(start + dt.timedelta(days=d), dt.time()), start + dt.timedelta(days=d),
+             labels[c], 1.0, c) for c, d in picks]
+    ev = spark.createDataFrame(
+        rows, "symbol string, ts timestamp_ntz, event_date date, category string, price double, category_num int"
+    )
+    ivs = iv.event_intervals(ev)
+    per_code = {}
+    for c, _ in picks:
+        per_code[c] = per_code.get(c, 0) + 1
+    counts = {r.category_num: r.interval_count for r in iv.interval_summary(ivs).collect()}
+    assert counts == {c: n - 1 for c, n in per_code.items() if n > 1}
+    hist = iv.interval_histogram(ivs).collect()
+    assert len(hist) == 21 * len(counts)
+    for c, n in counts.items():
+        assert sum(r.n for r in hist if r.category_num == c) == n
+    dist = iv.interval_distribution(ivs).collect()
+    assert sum(r.BULLISH_CROSS_20_50 + r.BEARISH_CROSS_20_50 + r.GOLDEN_CROSS_50_200 + r.DEATH_CROSS_50_200
+               for r in dist) == sum(counts.values())
