@@ -103,3 +103,26 @@ def test_chunked_agrees_with_exact_within_tolerance(spark):
         e = exact[(r.symbol, r.ts)]
         for s in (20, 50, 200):
             assert abs(r[f"ema_{s}"] - e[f"ema_{s}"]) <= 1e-9 * abs(e[f"ema_{s}"])
+
+
+def test_chunked_job_within_tolerance_on_landed_bars(spark, data_dir):
+    import os
+
+    from trendspark.functions import finite
+    from trendspark.plans import jobs
+    from trendspark.sources import bars as sb
+    from trendspark.sources.tables import read_table
+
+    root = os.path.join(data_dir, "sf0.01")
+    bars = sb.normalize_bars(read_table(spark, root, "price_bars")).where(finite("close"))
+    exact = with_ema(bars.select("symbol", "ts", "close"), (20, 50, 200)).select(
+        "symbol", "ts", *[F.col(f"ema_{s}").alias(f"x_{s}") for s in (20, 50, 200)]
+    )
+    joined = jobs.ema_chunked(spark, root).join(exact, ["symbol", "ts"], "full")
+    worst = joined.agg(
+        F.count_if(F.col("ema_20").isNull() | F.col("x_20").isNull()).alias("unmatched"),
+        *[F.max(F.abs(F.col(f"ema_{s}") - F.col(f"x_{s}")) / F.abs(F.col(f"x_{s}"))).alias(f"r{s}")
+          for s in (20, 50, 200)],
+    ).collect()[0]
+    assert worst.unmatched == 0
+    assert max(worst.r20, worst.r50, worst.r200) <= 1e-9
