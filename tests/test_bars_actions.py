@@ -66,3 +66,24 @@ def test_split_and_dividend_adjustment(spark):
     assert out[3].price_factor == 1.0 and out[4].price_factor == 1.0
     clean = {(r.ex_date.day, r.kind): r for r in ca.corporate_actions_clean(acts).collect()}
     assert clean[(2, "dividend")].action_id == 3 and clean[(4, "split")].usable is False
+
+
+def test_stale_series_with_and_without_instrument_records(spark):
+    as_of = dt.datetime(2027, 1, 1)
+    rows = [("FRESH", dt.datetime(2026, 12, 30), 1.0, 1.0, 1.0, 1.0, 1.0, I1),
+            ("OLD", dt.datetime(2026, 12, 20), 1.0, 1.0, 1.0, 1.0, 1.0, I1),
+            ("OLD", dt.datetime(2026, 11, 20), 1.0, 1.0, 1.0, 1.0, 1.0, I1),
+            ("GONE", dt.datetime(2025, 6, 1), 1.0, 1.0, 1.0, 1.0, 1.0, I1),
+            ("ORPHAN", dt.datetime(2026, 1, 1), None, None, None, None, None, I1)]
+    instruments = spark.createDataFrame([
+        ("FRESH", "f", "crypto", None, "USD", dt.date(2020, 1, 1), None, 0.01, I1),
+        ("OLD", "o", "equity", None, "USD", dt.date(2020, 1, 1), None, 0.01, I1),
+        ("GONE", "g", "equity", None, "USD", dt.date(2020, 1, 1), dt.date(2025, 6, 2), 0.01, I1),
+    ], schemas.INSTRUMENTS)
+    got = {r.symbol: (r.last_ts, r.age_days, r.delisted)
+           for r in sb.stale_series(landed(spark, rows), instruments, as_of, 5).collect()}
+    assert got == {
+        "OLD": (dt.datetime(2026, 12, 20), 12, False),
+        "GONE": (dt.datetime(2025, 6, 1), 579, True),
+        "ORPHAN": (dt.datetime(2026, 1, 1), 365, None),
+    }
