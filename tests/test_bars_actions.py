@@ -87,3 +87,24 @@ def test_stale_series_with_and_without_instrument_records(spark):
         "GONE": (dt.datetime(2025, 6, 1), 579, True),
         "ORPHAN": (dt.datetime(2026, 1, 1), 365, None),
     }
+
+
+def test_orphan_symbols_match_exactly(spark, tmp_path):
+    from trendspark.plans import jobs
+
+    root = str(tmp_path)
+    ts = dt.datetime(2026, 1, 1)
+    tables = {
+        "price_bars": ([("KNOWN", ts, 1.0, 1.0, 1.0, 1.0, 1.0, I1), ("known", ts, 1.0, 1.0, 1.0, 1.0, 1.0, I1),
+                        ("known", ts, 1.0, 1.0, 1.0, 1.0, 1.0, I1)], schemas.PRICE_BARS),
+        "trade_ticks": ([("KNOWN ", ts, 1, 1.0, 1.0, "V", ts)], schemas.TRADE_TICKS),
+        "candle_pages": ([("KNOWN", 0, "ex", "[]", ts)], schemas.CANDLE_PAGES),
+        "price_adjustments": ([(1, "NEW", dt.date(2026, 1, 1), "split", 2.0, None, None, ts)],
+                              schemas.PRICE_ADJUSTMENTS),
+        "instruments": ([("KNOWN", "k", "equity", None, "USD", dt.date(2020, 1, 1), None, 0.01, ts)],
+                        schemas.INSTRUMENTS),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{root}/{name}.parquet")
+    got = sorted(tuple(r) for r in jobs.orphan_symbols(spark, root).collect())
+    assert got == [("price_adjustments", "NEW", 1), ("price_bars", "known", 2), ("trade_ticks", "KNOWN ", 1)]
