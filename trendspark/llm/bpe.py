@@ -69,7 +69,9 @@ def piece_ids(rank_file: bytes) -> PieceCache:
     return PieceCache(encode_pieces)
 
 
-_tokens = lru_cache(maxsize=2)(read_ranks)
+@lru_cache(maxsize=2)
+def token_bytes(rank_file: bytes) -> list[bytes]:
+    return read_ranks(rank_file)
 
 
 def encode(text: Column, rank_file: bytes) -> Column:
@@ -92,7 +94,7 @@ def decode(ids: Column, rank_file: bytes) -> Column:
     """The bytes that an array of ids stands for (null for a null array)."""
 
     def bytes_of(arrays: pa.Array) -> pa.Array:
-        token = _tokens(rank_file).__getitem__
+        token = token_bytes(rank_file).__getitem__
         return pa.array(
             [None if row is None else b"".join(map(token, row)) for row in arrays.to_pylist()], pa.binary()
         )

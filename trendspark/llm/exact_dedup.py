@@ -12,15 +12,25 @@ from pyspark.sql import Column, DataFrame, functions as F
 from trendspark.llm.text import SPACES, documents
 
 #: One number that orders the rows of a group: more code points first, then the smaller id.
-#: It holds length * 2^65 + (2^63 - 1 - id); a null id counts as the largest.
+#: It holds length * 2^65 + (2^63 - id); a null id counts as larger than any.
 _ORDER = "decimal(38,0)"
-_STEP = F.lit(str(2**65)).cast("decimal(20,0)")
-_TOP = F.lit(str(2**63 - 1)).cast("decimal(20,0)")
+_STEP = 2**65
+_TOP = 2**63 - 1
+
+
+def _number(value: int) -> Column:
+    return F.lit(str(value)).cast("decimal(20,0)")
 
 
 def _preference(length: Column, doc_id: Column) -> Column:
-    rank = F.coalesce(_TOP - doc_id.cast("decimal(20,0)"), F.lit(-1).cast("decimal(20,0)"))
-    return (length.cast("decimal(10,0)") * _STEP + rank).cast(_ORDER)
+    # The rank starts at 1 for the largest id; 0 stands for no id.
+    rank = F.coalesce(_number(_TOP + 1) - doc_id.cast("decimal(20,0)"), _number(0))
+    return (length.cast("decimal(10,0)") * _number(_STEP) + rank).cast(_ORDER)
+
+
+def normalised_digest(text: Column) -> Column:
+    """The SHA-256 digest of a text without white space; null counts as empty."""
+    return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), SPACES, ""), 256)
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -46,14 +56,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id", "length", "hash", "text_sha256")
         .agg(F.count("*").alias("copies"))
     )
-    first_id = (_TOP - F.pmod("best", _STEP)).cast("long")
-    no_id = F.pmod(F.col("best"), _STEP) == _STEP - 1
+    rank = F.pmod(F.col("best"), _number(_STEP))
     return (
         rows.join(classes, ["hash", "text_sha256"])
         .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
         .select(
             "doc_id",
-            F.when(~no_id, first_id).alias("keep_id"),
+            F.when(rank != 0, (_number(_TOP + 1) - rank).cast("long")).alias("keep_id"),
             "group_size",
             ((F.col("copy") == 1) & (_preference(F.col("length"), F.col("doc_id")) == F.col("best"))).alias("kept"),
             "text_sha256",
