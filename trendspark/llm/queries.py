@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from trendspark.llm.bpe import encode_documents
 from trendspark.llm.exact_dedup import exact_duplicates
 from trendspark.llm.language import Dictionaries, identify_documents, learn_dictionaries
+from trendspark.llm.language_model import score_texts
 from trendspark.llm.licenses import license_labels, scan_licenses
 from trendspark.llm.mixing import mix_documents
 from trendspark.llm.near_copies import near_copies
 from trendspark.llm.quality import apply_policy, quality_ledger
+from trendspark.llm.repeats import remove_repeats
 from trendspark.llm.token_counts import count_tokens
 
 
@@ -91,3 +93,21 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies of every document: 4-word shingles, similarity of 0.85 or more."""
     return near_copies(read_documents(spark, root), n=4, percent=85)
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probabilities of every document; one fold of ten is held out from training."""
+    docs = read_documents(spark, root)
+    scored = score_texts(docs, docs.where(fold(10) != 0))
+    return scored.select("doc_id", (fold(10) == 0).alias("held_out"), *scored.columns[1:])
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that stand elsewhere."""
+    return remove_repeats(read_documents(spark, root)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
