@@ -54,6 +54,8 @@ def train(trigrams: np.ndarray, counts: np.ndarray, size: int = 32, steps: int =
     }
     first = {k: np.zeros_like(w) for k, w in weights.items()}
     second = {k: np.zeros_like(w) for k, w in weights.items()}
+    offset = log_share + np.float32(np.log(noise))
+    one = np.eye(CLASSES, dtype=np.float32)
     cumulative = np.cumsum(counts, dtype=np.float64)
     for step in range(1, steps + 1 if len(trigrams) else 1):
         drawn = trigrams[np.searchsorted(cumulative, rng.random(batch) * cumulative[-1], side="right")]
@@ -61,18 +63,17 @@ def train(trigrams: np.ndarray, counts: np.ndarray, size: int = 32, steps: int =
         false = rng.choice(CLASSES, noise, p=share / share.sum())
         context, target, bias = weights["context"], weights["target"], weights["bias"]
         predicted = context[0, a] + context[1, b]
-        offset = np.log(noise) + log_share
         # The error of telling the seen class, and each noise class, from noise.
         true_error = 1 / (1 + np.exp(-((predicted * target[seen]).sum(1) + bias[seen] - offset[seen]))) - 1
         false_error = 1 / (1 + np.exp(-(predicted @ target[false].T + bias[false] - offset[false])))
         back = true_error[:, None] * target[seen] + false_error @ target[false]
-        gradient = {k: np.zeros_like(w) for k, w in weights.items()}
-        np.add.at(gradient["context"][0], a, back)
-        np.add.at(gradient["context"][1], b, back)
-        np.add.at(gradient["target"], seen, true_error[:, None] * predicted)
-        np.add.at(gradient["target"], false, false_error.T @ predicted)
-        np.add.at(gradient["bias"], seen, true_error)
-        np.add.at(gradient["bias"], false, false_error.sum(0))
+        into = one[seen].T
+        target_gradient, bias_gradient = into @ (true_error[:, None] * predicted), into @ true_error
+        target_gradient += one[false].T @ (false_error.T @ predicted)
+        bias_gradient += one[false].T @ false_error.sum(0)
+        gradient = {
+            "context": np.stack([one[a].T @ back, one[b].T @ back]), "target": target_gradient, "bias": bias_gradient
+        }
         rate = 0.02 * (1 - step / (steps + 1))
         for k, w in weights.items():
             g = gradient[k] / batch
@@ -88,16 +89,17 @@ def train(trigrams: np.ndarray, counts: np.ndarray, size: int = 32, steps: int =
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The frequent words by rank, and their counts."""
+    """The frequent words by rank, their counts and classes (one more, for any other word)."""
 
     rank: dict[bytes, int]
     counts: np.ndarray
+    own: np.ndarray
 
     def classes(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The class of each token and of the end, and each token's rank (-1: not frequent)."""
         ranks = np.array([self.rank.get(w, -1) for w in tokens], np.int64)
-        classes = np.append(ranks, END)
-        for k in np.flatnonzero((ranks < 0) | (ranks >= OWN)):
+        classes = np.append(self.own[ranks], END)
+        for k in np.flatnonzero(ranks < 0).tolist():
             classes[k] = shared_class(tokens[k])
         return classes, ranks
 
@@ -126,7 +128,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         learned.select("text").mapInArrow(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     ).checkpoint()
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    vocabulary = Vocabulary({bytes(r.word): k for k, r in enumerate(frequent)}, np.array([r.n for r in frequent], float))
+    vocabulary = Vocabulary(
+        {bytes(r.word): k for k, r in enumerate(frequent)},
+        np.array([r.n for r in frequent], float),
+        np.array([k if k < OWN else shared_class(bytes(r.word)) for k, r in enumerate(frequent)] + [-1], np.int64),
+    )
     own_words = [bytes(r.word) for r in frequent[:OWN]]
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
