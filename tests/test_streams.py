@@ -17,6 +17,8 @@ from trendspark.streaming import ema_state as st_ema
 from trendspark.streaming import hourly as st_hourly
 from trendspark.streaming import upsert as st_upsert
 
+from .conftest import day
+
 D0 = dt.datetime(2024, 1, 1)
 
 
@@ -156,3 +158,15 @@ def test_alert_snapshots_give_the_same_alerts(spark):
     assert os.path.isdir(f"{work}/s2/batch=1")
     assert plain.count() > 0
     assert plain.exceptAll(snap).count() == 0 and snap.exceptAll(plain).count() == 0
+
+
+def test_upsert_merges_bars_that_land_later_on_a_merged_day(spark, tmp_path):
+    landed = [("A", day(0), 1.0, 1.0, 1.0, 1.0, 1.0, day(5)), ("B", day(0), 2.0, 2.0, 2.0, 2.0, 1.0, day(5).replace(hour=3))]
+    columns = "symbol string, ts timestamp_ntz, open double, high double, low double, close double, volume double, ingested_at timestamp_ntz"
+    table = str(tmp_path / "bars")
+    st_upsert.upsert_by_ingest_day(spark, spark.createDataFrame(landed[:1], columns), table)
+    both = spark.createDataFrame(landed, columns)
+    assert st_upsert.upsert_by_ingest_day(spark, both, table).count() == 2
+    version = st_upsert.progress(spark, table)
+    st_upsert.upsert_by_ingest_day(spark, both, table)
+    assert st_upsert.progress(spark, table) == version

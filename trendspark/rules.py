@@ -45,13 +45,12 @@ STANDARD_RULES = (
 
 
 def column_name(label: str) -> str:
-    """A label as a column name: 'BULLISH CROSS (20/50)' gives 'BULLISH_CROSS_20_50'.
+    """The words of a label in upper case, joined by '_'; brackets are not part of a word.
 
-    Spaces, '/' and '-' become '_', brackets are removed, runs of '_' collapse,
-    leading and trailing '_' go, and the result is upper-cased.
+    'BULLISH CROSS (20/50)' gives 'BULLISH_CROSS_20_50'.
     """
-    name = re.sub(r"[ /\-]", "_", label).replace("(", "").replace(")", "")
-    return "_".join(part for part in name.split("_") if part).upper()
+    words = re.findall(r"[^\s/_-]+", label.translate({ord(bracket): None for bracket in "()"}))
+    return "_".join(words).upper()
 
 
 def rule_spans(rules) -> tuple[int, ...]:

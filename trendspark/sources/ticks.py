@@ -86,7 +86,7 @@ def build_bars(ticks: DataFrame, timeframe: str = "1d") -> DataFrame:
             F.max("price").alias("high"),
             F.min("price").alias("low"),
             F.max_by("price", order).alias("close"),
-            F.sum(F.col("size").cast("decimal(38,12)")).cast("double").alias("volume"),
+            F.sum("size").alias("volume"),
             F.count(F.lit(1)).alias("trades"),
         )
         .withColumnRenamed("bucket", "ts")

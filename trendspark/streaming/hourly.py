@@ -62,7 +62,7 @@ def start_hourly_bars(spark: SparkSession, source: str, bars_out: str, late_out:
         F.max("price").alias("high"),
         F.min("price").alias("low"),
         F.max_by("price", order).alias("close"),
-        F.sum(F.col("size").cast("decimal(38,12)")).cast("double").alias("volume"),
+        F.sum("size").alias("volume"),
         F.count(F.lit(1)).alias("trades"),
     ).select("symbol", F.col("hour").alias("ts"), "open", "high", "low", "close", "volume", "trades")
     bar_writer = bars.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/bars")

@@ -66,7 +66,10 @@ def current_table(spark: SparkSession, table: str) -> DataFrame:
 
 def upsert_by_ingest_day(spark: SparkSession, landed: DataFrame, table: str, days_per_commit: int | None = None,
                          max_commits: int | None = None) -> DataFrame:
-    """Merge the landed bars whose ingest day is after the last merged day into ``table``.
+    """Merge the landed bars from the last merged ingest day on into ``table``.
+
+    The last merged day is read again, for bars that landed later on it; merging a bar twice
+    changes nothing, and a day that brings nothing new gives no commit.
 
     ``days_per_commit=None`` merges every pending day in one commit.
     ``max_commits`` stops early (the next run continues from the last merged day).
@@ -74,7 +77,7 @@ def upsert_by_ingest_day(spark: SparkSession, landed: DataFrame, table: str, day
     """
     version, last_day = progress(spark, table)
     day = F.to_date("ingested_at")
-    pending = landed.where(day > F.lit(last_day)) if last_day is not None else landed
+    pending = landed.where(day >= F.lit(last_day)) if last_day is not None else landed
     # The pending ingest days: at most one per calendar day.
     days = [r[0] for r in pending.select(day.alias("d")).distinct().orderBy("d").collect()]
     step = days_per_commit or max(len(days), 1)
@@ -84,7 +87,10 @@ def upsert_by_ingest_day(spark: SparkSession, landed: DataFrame, table: str, day
             break
         chunk = days[start:start + step]
         batch = pending.where(day.between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        merged = merge_bars(current_table(spark, table), batch)
+        current = current_table(spark, table)
+        merged = merge_bars(current, batch)
+        if chunk[-1] == last_day and merged.exceptAll(current).isEmpty():
+            continue
         version += 1
         merged.write.mode("overwrite").parquet(f"{table}/v={version}")
         marker = spark.createDataFrame([(version, chunk[-1])], PROGRESS)
