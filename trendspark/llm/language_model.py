@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from trendspark.llm.text import documents
+from trendspark.llm.text import documents, stored
 
 CLASSES, OWN = 128, 96
 END = OWN
@@ -124,9 +124,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 [pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"]
             )
 
-    counts = (
-        learned.select("text").mapInArrow(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    ).checkpoint()
+    counts = stored(
+        learned.select("text").mapInArrow(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")),
+        "language_model",
+    )
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     vocabulary = Vocabulary(
         {bytes(r.word): k for k, r in enumerate(frequent)},
@@ -191,9 +192,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         ]))
 
     scorer = F.arrow_udf(score, "struct<n_tokens:bigint,n_known:bigint,base:double,model:double,rare:array<binary>>")
-    scored = (
+    scored = stored(
         documents(docs).select("doc_id", scorer("text").alias("s"))
-        .select("doc_id", "s.*", F.monotonically_increasing_id().alias("row")).checkpoint()
+        .select("doc_id", "s.*", F.monotonically_increasing_id().alias("row")),
+        "language_model",
     )
     rare = scored.select("row", F.explode("rare").alias("word")).select("row", F.xxhash64("word").alias("word"))
     # A rare word counts as unknown, log10 of SMOOTHING, unless the join finds its count.

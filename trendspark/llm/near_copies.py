@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from trendspark.llm.components import connected_components
 from trendspark.llm.hashes import SpanHashes, mix
-from trendspark.llm.text import documents
+from trendspark.llm.text import documents, stored
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -112,23 +112,32 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                 ["doc_id", "n_shingles", "set", "prefix"],
             )
 
-    keyed = texts.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        rarest, "doc_id long, n_shingles long, set long, prefix array<long>"
-    ).checkpoint()
+    keyed = stored(
+        texts.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+            rarest, "doc_id long, n_shingles long, set long, prefix array<long>"
+        ),
+        "near_copies",
+    )
     members = keyed.select("doc_id", "n_shingles", "set")
-    postings = (
-        keyed.where("set is not null")
-        .select(F.explode("prefix").alias("gram"), "set", F.col("n_shingles").alias("size"))
-        .distinct()
+    close = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
+    postings = keyed.where("set is not null").select(
+        F.explode("prefix").alias("gram"), "set", F.col("n_shingles").alias("size")
     )
-    # Lists of one document propose nothing.
-    by_gram = Window.partitionBy("gram")
-    lists = (
-        postings.withColumn("first", F.min(F.struct("size", "set")).over(by_gram))
-        .withColumn("last", F.max("set").over(by_gram))
-        .where((F.col("first.set") != F.col("last")) | (F.col("set") != F.col("last")))
-        .select("gram", "set", "size", F.col("first.set").alias("lead"), F.col("first.size").alias("lead_size"))
-        .checkpoint()
+    # In order of size, whoever has a partner of a close size has one right beside it.
+    by_size = Window.partitionBy("gram").orderBy("size", "set")
+    beside = [(f(F.col("set")).over(by_size), f(F.col("size")).over(by_size)) for f in (F.lag, F.lead)]
+    partner = [F.coalesce((other != F.col("set")) & close(F.col("size"), size), F.lit(False)) for other, size in beside]
+    lists = stored(
+        postings.select(
+            "*",
+            (partner[0] | partner[1]).alias("open"),
+            F.first("set").over(by_size).alias("lead"),
+            F.first("size").over(by_size).alias("lead_size"),
+        )
+        .where("open")
+        .drop("open")
+        .distinct(),
+        "near_copies",
     )
     chosen = lists.select("set").distinct().join(
         members.groupBy("set").agg(F.min("doc_id").alias("doc_id")), "set"
@@ -140,21 +149,20 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
             keys = pa.array([_set_key(g) if len(g) else None for g in grams], pa.int64())
             yield pa.RecordBatch.from_arrays([keys, pa.array(grams, pa.list_(pa.int64()))], ["set", "grams"])
 
-    sets = (
+    sets = stored(
         texts.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
         .select("text")
         .mapInArrow(whole_sets, "set long, grams array<long>")
         .where("set is not null")
-        .dropDuplicates(["set"])
-        .checkpoint()
+        .dropDuplicates(["set"]),
+        "near_copies",
     )
-    close = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
     stars = (
         lists.where((F.col("set") != F.col("lead")) & close(F.col("size"), F.col("lead_size")))
         .select(F.least("set", "lead").alias("a"), F.greatest("set", "lead").alias("b"))
         .distinct()
     )
-    links = _linked(stars, sets, percent).checkpoint()
+    links = stored(_linked(stars, sets, percent), "near_copies")
     groups = connected_components(links)
 
     grouped = (

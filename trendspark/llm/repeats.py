@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from trendspark.llm.hashes import SpanHashes
-from trendspark.llm.text import documents
+from trendspark.llm.text import documents, stored
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -86,7 +86,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         parse, "key long, trigger long, phrase long, first int, last int, inner boolean"
     )
     same_trigger, same_phrase = Window.partitionBy("trigger"), Window.partitionBy("trigger", "phrase")
-    shared = (
+    shared = stored(
         parsed.withColumn("n", F.count("*").over(same_trigger))
         .withColumn("differ", F.min("phrase").over(same_trigger) != F.max("phrase").over(same_trigger))
         .where("n > 1 or inner")
@@ -96,8 +96,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             "key", "first", "last", (F.col("equal") > 1).alias("repeated"),
             # Of equal phrases, one shows its windows to the phrases that differ.
             ((F.col("differ") | F.col("inner")) & (F.col("one") == F.struct("key", "first"))).alias("open"),
-        )
-        .checkpoint()
+        ),
+        "repeats",
     )
     opened = shared.where("open").groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 

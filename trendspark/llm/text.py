@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from trendspark.session import run_dir
+
 #: The white space that separates words: space, tab, line feed, vertical tab, form feed, return.
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -30,3 +32,10 @@ def documents(docs: DataFrame, *columns: str) -> DataFrame:
     """``doc_id``, ``text`` (null read as empty) and ``columns``; other columns are left behind,
     so that their names cannot clash with those an operator adds."""
     return docs.select("doc_id", text_of().alias("text"), *columns)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read again, so that it is never recomputed."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
