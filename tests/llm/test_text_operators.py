@@ -86,6 +86,27 @@ def test_near_copies_equal_brute_force(docs):
     assert pairs(near_copies(docs, 4, 85), "doc_id", "n_shingles", "component_id") == expected
 
 
+def test_near_copies_of_one_text_near_the_threshold(spark):
+    draw = random.Random(5)
+    base = [f"w{k}" for k in range(150)]
+    texts = []
+    for k in range(240):  # made up for the test: copies with up to nine words replaced, some cut short
+        words = list(base[: draw.choice([150, 150, 140, 128])])
+        for place in draw.sample(range(len(words)), draw.randrange(10)):
+            words[place] = f"x{draw.randrange(400)}"
+        texts.append(words)
+    sets = [{tuple(t[k : k + 4]) for k in range(len(t) - 3)} for t in texts]
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if group[i] != group[j] and 100 * len(a & b) >= 85 * len(a | b):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < len(group)
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_copies(docs, 4, 85).collect()} == dict(enumerate(group))
+
+
 def test_exact_duplicates_keep_the_longest_then_the_smallest_id(docs):
     groups = {}
     for row in odd_rows():

@@ -2,8 +2,9 @@
 
 The similarities are entries of the product of the document by n-gram incidence matrix with its
 transpose.  Equal rows of the matrix are taken once.  An entry can only reach the
-threshold if the two rows share one of their first few n-grams in a common order, and if
-their sizes are close; only such entries are computed, in blocks of documents.  The order puts n-grams from
+threshold if the two rows share one of their first few n-grams in a common order, if their
+sizes are close, and if enough n-grams follow the first shared one in both rows; only such
+entries are computed, in blocks of documents.  The order puts n-grams from
 well-filled frequency buckets last, so passages that many documents share propose few pairs.
 
 Inside a group of near copies not every pair is needed to know the group.  Each list of
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from trendspark.llm.components import connected_components
 from trendspark.llm.hashes import SpanHashes, mix
@@ -76,6 +77,26 @@ def _bucket_counts(texts: DataFrame, n: int) -> np.ndarray:
     return counts
 
 
+def _close(size: Column, other: Column, percent: int) -> Column:
+    """Whether sets of these sizes can reach the threshold at all."""
+    return 100 * F.least(size, other) >= percent * F.greatest(size, other)
+
+
+def _enough(size: Column, pos: Column, other: Column, percent: int) -> Column:
+    """Whether the n-grams of a set from place ``pos`` on suffice to reach the threshold with a set of size ``other``."""
+    return (100 + percent) * (size - pos) >= percent * (size + other)
+
+
+def _possible(size: str, pos: str, other_size: str, other_pos: str, percent: int) -> Column:
+    """Whether two sets can reach the threshold if the n-gram at these places is the first they share."""
+    a, b = F.col(size), F.col(other_size)
+    return (
+        _close(a, b, percent)
+        & _enough(a, F.col(pos), b, percent)
+        & _enough(b, F.col(other_pos), a, percent)
+    )
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets reach the threshold."""
     left = sets.select(F.col("set").alias("a"), F.col("grams").alias("left"))
@@ -119,24 +140,21 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         "near_copies",
     )
     members = keyed.select("doc_id", "n_shingles", "set")
-    close = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
-    postings = keyed.where("set is not null").select(
-        F.explode("prefix").alias("gram"), "set", F.col("n_shingles").alias("size")
+    one_each = keyed.where("set is not null").groupBy("set").agg(
+        F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix")
     )
+    postings = one_each.select("set", "size", F.posexplode("prefix").alias("pos", "gram"))
+    same_gram = Window.partitionBy("gram")
     # In order of size, whoever has a partner of a close size has one right beside it.
-    by_size = Window.partitionBy("gram").orderBy("size", "set")
-    beside = [(f(F.col("set")).over(by_size), f(F.col("size")).over(by_size)) for f in (F.lag, F.lead)]
-    partner = [F.coalesce((other != F.col("set")) & close(F.col("size"), size), F.lit(False)) for other, size in beside]
+    by_size = same_gram.orderBy("size", "set")
+    beside = [F.coalesce(_close(F.col("size"), f("size").over(by_size), percent), F.lit(False)) for f in (F.lag, F.lead)]
+    least_partner = F.greatest(F.first("size").over(by_size), F.ceil(F.col("size") * percent / 100))
     lists = stored(
-        postings.select(
-            "*",
-            (partner[0] | partner[1]).alias("open"),
-            F.first("set").over(by_size).alias("lead"),
-            F.first("size").over(by_size).alias("lead_size"),
-        )
-        .where("open")
-        .drop("open")
-        .distinct(),
+        postings.select("*", (beside[0] | beside[1]).alias("beside"), least_partner.alias("partner"))
+        .where(F.col("beside") & _enough(F.col("size"), F.col("pos"), F.col("partner"), percent))
+        # The member with the fewest rarer n-grams is the likeliest centre of its group.
+        .withColumn("lead", F.min(F.struct("pos", "set", "size")).over(same_gram))
+        .drop("beside", "partner"),
         "near_copies",
     )
     chosen = lists.select("set").distinct().join(
@@ -158,8 +176,9 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         "near_copies",
     )
     stars = (
-        lists.where((F.col("set") != F.col("lead")) & close(F.col("size"), F.col("lead_size")))
-        .select(F.least("set", "lead").alias("a"), F.greatest("set", "lead").alias("b"))
+        lists.where(F.col("set") != F.col("lead.set"))
+        .where(_possible("size", "pos", "lead.size", "lead.pos", percent))
+        .select(F.least("set", "lead.set").alias("a"), F.greatest("set", "lead.set").alias("b"))
         .distinct()
     )
     links = stored(_linked(stars, sets, percent), "near_copies")
@@ -167,13 +186,16 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     grouped = (
         lists.join(groups.withColumnRenamed("node", "set"), "set", "left")
-        .select("gram", "set", "size", F.coalesce("component", "set").alias("group"))
+        .select("gram", "set", "size", "pos", F.coalesce("component", "set").alias("group"))
+        .withColumn("several", F.min("group").over(same_gram) != F.max("group").over(same_gram))
+        .where("several")
+        .drop("several")
     )
-    other = grouped.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("set", "size", "group")))
+    other = grouped.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("set", "size", "pos", "group")))
     rest = (
         grouped.join(other, "gram")
         .where((F.col("set") < F.col("other_set")) & (F.col("group") != F.col("other_group")))
-        .where(close(F.col("size"), F.col("other_size")))
+        .where(_possible("size", "pos", "other_size", "other_pos", percent))
         .select(F.col("set").alias("a"), F.col("other_set").alias("b"))
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
