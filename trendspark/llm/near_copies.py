@@ -78,8 +78,8 @@ def _bucket_counts(texts: DataFrame, n: int) -> np.ndarray:
 
 
 def _close(size: Column, other: Column, percent: int) -> Column:
-    """Whether sets of these sizes can reach the threshold at all."""
-    return 100 * F.least(size, other) >= percent * F.greatest(size, other)
+    """Whether sets of these sizes can reach the threshold at all; null if either size is."""
+    return (100 * size >= percent * other) & (100 * other >= percent * size)
 
 
 def _enough(size: Column, pos: Column, other: Column, percent: int) -> Column:
