@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trendspark.llm.bpe import decode, encode
 from trendspark.llm.exact_dedup import exact_duplicates, normalised_digest
-from trendspark.llm.language import UNKNOWN, identify
+from trendspark.llm.language import identify
 from trendspark.llm.mixing import mix_documents
 from trendspark.llm.near_copies import near_copies
 from trendspark.llm.queries import language_dictionaries, read_documents, tokenizer_file, with_sources
@@ -19,9 +19,9 @@ from trendspark.session import run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is recognised; empty texts and texts without letters go."""
+    """Documents in one of the languages that ``docs`` teaches; empty texts and texts without letters go too."""
     found = identify(F.col("text"), language_dictionaries(docs))
-    return docs.withColumn("_found", found).where(F.col("_found.lang") != UNKNOWN).select(*docs.columns)
+    return docs.withColumn("_found", found).where("_found.accepted").select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

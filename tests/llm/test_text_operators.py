@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from corpus_pipeline import known_language
 from trendspark.llm.bpe import encode_documents, read_ranks
 from trendspark.llm.exact_dedup import exact_duplicates
 from trendspark.llm.language import identify_documents, learn_dictionaries
@@ -186,6 +187,19 @@ def test_languages_on_held_out_texts(spark):
     assert pairs(found, "doc_id", "lang_pred") == sorted(((k, lang) for k, _, lang in tests), key=repr)
 
 
+def test_texts_in_no_learned_language_are_rejected(spark):
+    rng = random.Random(2)
+    stems = {"xx": ["the", "and", "tion", "ing", "her"], "yy": ["der", "und", "ung", "sch", "lich"]}
+    make = lambda stems, n: " ".join("".join(rng.choices(stems, k=2)) for _ in range(n))
+    rows = [(k * 2 + j, make(stems[lang], 80), lang) for k in range(40) for j, lang in enumerate(stems)]
+    # Made up for the test: random letters, a third language, and short clean texts.
+    noise = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz  ", k=2000))
+    rows += [(100, noise, None), (101, make(["ovi", "kaz", "pmo", "ajq"], 200), None), (102, "Theand.", None), (103, make(stems["yy"], 8), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in known_language(spark, docs, "").collect()}
+    assert kept == {r[0] for r in rows} - {100, 101}
+
+
 def test_language_model_learns_order_and_normalises(docs):
     table = train(np.array([1 * CLASSES**2 + 2 * CLASSES + 3, 2 * CLASSES**2 + 3 * CLASSES + 1]), np.array([50, 50]))
     assert np.allclose((10.0 ** table.reshape(-1, CLASSES)).sum(1), 1, atol=1e-3)

@@ -21,6 +21,11 @@ UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 _LEVEL = 3
 _PIECE = 2048
+#: In a learned language, the second-best one takes at least this share more.  Text that is in none of them
+#: compresses about equally badly with each.
+LEAST_MARGIN = 0.04
+#: Texts of fewer bytes often compress alike with every dictionary, so their margin tells nothing.
+SHORT = 40
 Dictionaries = tuple[tuple[str, bytes], ...]
 
 
@@ -83,40 +88,37 @@ def compressed_sizes(text: str, dictionaries: Dictionaries) -> list[int]:
     return [sum(len(c.compress(piece)) for piece in pieces) for c in _compressors(dictionaries)]
 
 
-def identify(text: Column, dictionaries: Dictionaries) -> Column:
-    """``lang, margin, score`` of a text.
+def identify(text: Column, dictionaries: Dictionaries, least_margin: float = LEAST_MARGIN) -> Column:
+    """``lang, margin, score, accepted`` of a text.
 
     ``margin`` is how many bytes the second-best language takes more, and ``score`` the same
-    as a confidence from 0 to 1.  Ties go to the first, more frequent language.  A text that is null
-    or has no letter is ``und`` with margin and score 0, and so is any text if no language was
-    learned.
+    as a confidence from 0 to 1.  Ties go to the first, more frequent language.  A text is accepted if
+    the margin is at least the share ``least_margin`` of its compressed size, or if it has under SHORT
+    bytes, too few to tell.  A text that is null or has no letter is ``und`` with margin and score 0
+    and not accepted, and so is any text if no language was learned.
     """
 
     def classify(texts: pa.Array) -> pa.Array:
         rows = []
         for value in texts.to_pylist():
-            row = {"lang": UNKNOWN, "margin": 0, "score": 0.0}
+            row = {"lang": UNKNOWN, "margin": 0, "score": 0.0, "accepted": False}
             if value and dictionaries and _LETTER.search(value):
                 sizes = compressed_sizes(value, dictionaries)
                 best = min(range(len(sizes)), key=sizes.__getitem__)
                 margin = min((s - sizes[best] for k, s in enumerate(sizes) if k != best), default=sizes[best])
-                row = {"lang": dictionaries[best][0], "margin": margin, "score": (margin + 1) / (margin + 2)}
+                accepted = margin >= least_margin * sizes[best] or len(_plain(value).encode()) < SHORT
+                row = {
+                    "lang": dictionaries[best][0], "margin": margin, "score": (margin + 1) / (margin + 2), "accepted": accepted
+                }
             rows.append(row)
-        return pa.array(rows, pa.struct([("lang", pa.string()), ("margin", pa.int64()), ("score", pa.float64())]))
+        return pa.array(rows, pa.struct([
+            ("lang", pa.string()), ("margin", pa.int64()), ("score", pa.float64()), ("accepted", pa.bool_())
+        ]))
 
-    return F.arrow_udf(classify, "struct<lang:string,margin:bigint,score:double>")(text)
+    return F.arrow_udf(classify, "struct<lang:string,margin:bigint,score:double,accepted:boolean>")(text)
 
 
-def identify_documents(docs: DataFrame, dictionaries: Dictionaries, least_margin: int = 1) -> DataFrame:
-    """``doc_id, lang_pred, score, margin, accepted`` for every row of ``docs``.
-
-    A prediction whose margin is under ``least_margin`` bytes is not accepted.
-    """
-    found = documents(docs).select("doc_id", identify(F.col("text"), dictionaries).alias("found"))
-    return found.select(
-        "doc_id",
-        F.col("found.lang").alias("lang_pred"),
-        "found.score",
-        "found.margin",
-        ((F.col("found.lang") != UNKNOWN) & (F.col("found.margin") >= least_margin)).alias("accepted"),
-    )
+def identify_documents(docs: DataFrame, dictionaries: Dictionaries, least_margin: float = LEAST_MARGIN) -> DataFrame:
+    """``doc_id, lang_pred, score, margin, accepted`` for every row of ``docs``, as ``identify`` has them."""
+    found = documents(docs).select("doc_id", identify(F.col("text"), dictionaries, least_margin).alias("found"))
+    return found.select("doc_id", F.col("found.lang").alias("lang_pred"), "found.score", "found.margin", "found.accepted")
