@@ -108,6 +108,15 @@ def test_near_copies_of_one_text_near_the_threshold(spark):
     assert {r.doc_id: r.component_id for r in near_copies(docs, 4, 85).collect()} == dict(enumerate(group))
 
 
+def test_near_copies_link_through_a_text_without_id(spark):
+    words = [f"w{k}" for k in range(100)]
+    changed = lambda *places: " ".join("x" if k in places else w for k, w in enumerate(words))
+    # Each end is close to the middle only.
+    rows = [(1, changed(30)), (None, changed()), (2, changed(60)), (3, "some other text of six words")]
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)
+    assert pairs(found, "doc_id", "component_id") == sorted([(1, 1), (None, 1), (2, 1), (3, 3)], key=repr)
+
+
 def test_exact_duplicates_keep_the_longest_then_the_smallest_id(docs):
     groups = {}
     for row in odd_rows():

@@ -56,6 +56,11 @@ def _bucket(grams: np.ndarray) -> np.ndarray:
     return (grams.view(np.uint64) >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)
 
 
+def _row_key() -> list[Column]:
+    """What finds a text again: its id, which may be null or repeated, and a hash of the text."""
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(0).cast("long")).alias("id"), F.xxhash64("text").alias("digest")]
+
+
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, str]]:
     for batch in batches:
         yield from zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
@@ -129,13 +134,13 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
             ids, sizes, keys, prefixes = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                 pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set", "prefix"],
+                 pa.array(prefixes, pa.list_(pa.int64())), batch.column(2), batch.column(3)],
+                ["doc_id", "n_shingles", "set", "prefix", "id", "digest"],
             )
 
     keyed = stored(
-        texts.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            rarest, "doc_id long, n_shingles long, set long, prefix array<long>"
+        texts.select(F.col("doc_id").cast("long"), "text", *_row_key()).mapInArrow(
+            rarest, "doc_id long, n_shingles long, set long, prefix array<long>, id long, digest long"
         ),
         "near_copies",
     )
@@ -158,7 +163,7 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         "near_copies",
     )
     chosen = lists.select("set").distinct().join(
-        members.groupBy("set").agg(F.min("doc_id").alias("doc_id")), "set"
+        keyed.groupBy("set").agg(F.min("id").alias("id"), F.min_by("digest", "id").alias("digest")), "set"
     )
 
     def whole_sets(batches):
@@ -168,7 +173,7 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
             yield pa.RecordBatch.from_arrays([keys, pa.array(grams, pa.list_(pa.int64()))], ["set", "grams"])
 
     sets = stored(
-        texts.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
+        texts.select("text", *_row_key()).join(chosen.select("id", "digest"), ["id", "digest"], "left_semi")
         .select("text")
         .mapInArrow(whole_sets, "set long, grams array<long>")
         .where("set is not null")
