@@ -46,12 +46,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix by source weights takes them."""
-    copies = mix_documents(with_sources(docs)).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return (
-        docs.join(copies, "doc_id")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
-        .select(*docs.columns)
-    )
+    whole = with_sources(docs).withColumn("_row", F.struct(*docs.columns))
+    taken = mix_documents(whole, carried=["_row"]).where("copies > 0")
+    return taken.select("_row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("_row.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

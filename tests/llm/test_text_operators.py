@@ -8,9 +8,10 @@ import re
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import known_language
+from corpus_pipeline import known_language, mixed_sources
 from trendspark.llm.bpe import encode_documents, read_ranks
 from trendspark.llm.exact_dedup import exact_duplicates
 from trendspark.llm.language import identify_documents, learn_dictionaries
@@ -185,6 +186,16 @@ def test_mix_is_repeatable_and_bounded(docs):
     assert all(0 <= taken <= 2 * size for _, size, taken in first)
 
 
+def test_mix_keeps_documents_without_id(docs):
+    rows = [(None, f"word{k} and more", "a") for k in range(5)] + [(7, "a text", None)]
+    few = docs.sparkSession.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = mixed_sources(docs.sparkSession, few, "")
+    assert taken.columns == few.columns
+    expected = sum(r.copies for r in mix_documents(few.withColumn("sources", F.array("source"))).collect())
+    assert taken.count() == expected
+    assert taken.where("doc_id is null").count() > 0
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(1)
     stems = {"xx": ["the", "and", "tion", "ing", "her"], "yy": ["der", "und", "ung", "sch", "lich"]}

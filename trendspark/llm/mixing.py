@@ -98,9 +98,11 @@ def route(
     return taken
 
 
-def mix_documents(docs: DataFrame, seed: int = 0, passes: int = 2) -> DataFrame:
+def mix_documents(docs: DataFrame, seed: int = 0, passes: int = 2, carried: Sequence[str] = ()) -> DataFrame:
     """``doc_id, sources, size, source_size, target, copies, taken`` for every row of ``docs``.
 
+    The columns of ``docs`` named in ``carried`` follow unchanged.
+
     ``docs`` has ``doc_id``, ``text`` and ``sources``, an array of the sources a row belongs to.
     ``size`` counts words (0 for null or empty texts), ``source_size`` and ``target`` belong to
     the first source.  ``copies`` says how often the mix repeats the whole document, so a quota
@@ -115,6 +117,7 @@ def mix_documents(docs: DataFrame, seed: int = 0, passes: int = 2) -> DataFrame:
         F.array_sort(F.array_distinct("sources")).alias("sources"),
         F.when(text.rlike(r"[^\x20\x09-\x0D]"), words).otherwise(0).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
+        *carried,
     ).withColumn("slot", F.pmod("draw", F.lit(SLOTS)).cast("int"))
     spark = docs.sparkSession
     slots = sized.groupBy("sources", "slot").agg(F.sum("size").alias("words")).checkpoint()
@@ -161,6 +164,7 @@ def mix_documents(docs: DataFrame, seed: int = 0, passes: int = 2) -> DataFrame:
         others.unionByName(sorted_edge)
         .withColumn("copies", F.least(copies, F.lit(passes)).cast("long"))
         .select(
-            "doc_id", "sources", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
+            "doc_id", "sources", "size", "source_size", "target", "copies",
+            (F.col("copies") * F.col("size")).alias("taken"), *carried,
         )
     )
