@@ -15,7 +15,7 @@ from corpus_pipeline import known_language, mixed_sources
 from trendspark.llm.bpe import encode_documents, read_ranks
 from trendspark.llm.exact_dedup import exact_duplicates
 from trendspark.llm.language import identify_documents, learn_dictionaries
-from trendspark.llm.language_model import CLASSES, score_texts, train
+from trendspark.llm.language_model import Model, score_texts
 from trendspark.llm.licenses import license_labels, scan_licenses
 from trendspark.llm.mixing import mix_documents, route, source_targets
 from trendspark.llm.near_copies import near_copies
@@ -221,9 +221,14 @@ def test_texts_in_no_learned_language_are_rejected(spark):
 
 
 def test_language_model_learns_order_and_normalises(docs):
-    table = train(np.array([1 * CLASSES**2 + 2 * CLASSES + 3, 2 * CLASSES**2 + 3 * CLASSES + 1]), np.array([50, 50]))
-    assert np.allclose((10.0 ** table.reshape(-1, CLASSES)).sum(1), 1, atol=1e-3)
-    assert table[1 * CLASSES**2 + 2 * CLASSES + 3] > -0.1
+    counts = np.array([10.0] * 150)
+    model = Model(counts)
+    cycle = np.array([[1, 2], [2, 3], [3, 1]])
+    for k in range(300):
+        model.learn(np.repeat(cycle, 50, axis=1), np.random.default_rng(k))
+    after = model.log_probabilities(np.array([[1] * 150, [2] * 150, range(150)]))
+    assert np.isclose((10.0**after).sum(), 1, atol=1e-3)
+    assert after[3] > -0.1
     rows = {r.doc_id: r for r in score_texts(docs, docs).collect()}
     tokens = [(r[1] or "").encode().lower().split() for r in odd_rows()]
     total = sum(map(len, tokens)) + len(tokens)
@@ -231,6 +236,16 @@ def test_language_model_learns_order_and_normalises(docs):
     assert all(r.train_tokens == total and r.n_known == r.n_tokens for r in rows.values())
 
 
+def test_language_model_knows_the_order_of_less_frequent_words(spark):
+    rng = random.Random(3)
+    pairs_of = [(f"a{k}q", f"b{k}q") for k in range(150)]
+    texts = [" ".join(w for p in rng.choices(pairs_of, k=40) for w in p) for _ in range(300)]
+    tests = [(0, " ".join(w for p in pairs_of for w in p)), (1, " ".join(w for a, b in pairs_of for w in (b, a)))]
+    learned = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(tests, learned.schema), learned).collect()}
+    assert scores[0] > scores[1] + 100
+
+
 @pytest.mark.parametrize("operator", [near_copies, remove_repeats, exact_duplicates, quality_ledger, scan_licenses])
 def test_empty_tables(docs, operator):
     assert operator(docs.limit(0)).count() == 0
