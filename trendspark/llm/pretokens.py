@@ -39,13 +39,17 @@ class PieceCache(dict):
         super().__init__(kept or {})
         self.encode, self.kept, self.limit = encode, kept or {}, limit
 
+    def missing(self, pieces: list[str]) -> list[str]:
+        """The pieces without an entry, each once, in time that grows with the pieces alone."""
+        return [piece for piece in set(pieces) if piece not in self]
+
     def values_of(self, pieces: list[str]) -> Iterable:
         """The value of each piece, in order; pieces met for the first time are encoded together."""
-        missing = list(set(pieces).difference(self))
+        missing = self.missing(pieces)
         if missing:
             if len(self) > len(self.kept) + self.limit:
                 self.clear()
                 self.update(self.kept)
-                missing = list(set(pieces).difference(self))
+                missing = self.missing(pieces)
             self.update(zip(missing, self.encode(missing), strict=True))
         return map(self.__getitem__, pieces)
