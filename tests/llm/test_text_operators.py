@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import known_language, mixed_sources
+from tests.llm.rows import SCHEMA, odd_rows
 from trendspark.llm.bpe import encode_documents, read_ranks
 from trendspark.llm.exact_dedup import exact_duplicates
 from trendspark.llm.language import identify_documents, learn_dictionaries
@@ -19,35 +20,11 @@ from trendspark.llm.language_model import Model, score_texts
 from trendspark.llm.licenses import license_labels, scan_licenses
 from trendspark.llm.mixing import mix_documents, route, source_targets
 from trendspark.llm.near_copies import near_copies
-from trendspark.llm.pretokens import PATTERN
+from trendspark.llm.pretokens import PATTERN, PieceCache
 from trendspark.llm.quality import apply_policy, quality_ledger
 from trendspark.llm.repeats import remove_repeats
 from trendspark.llm.token_counts import count_tokens
 
-SCHEMA = "doc_id long, text string, lang string, source string, size long, key string"
-
-
-def odd_rows():
-    """Copies, near copies, shared passages, periodic text, repeated rows, nulls and empty texts."""
-    rng = random.Random(5)
-    vocabulary = ["".join(rng.choices("abcdeéñ", k=rng.randint(2, 9))) for _ in range(400)]
-    texts = [" ".join(rng.choices(vocabulary, k=rng.choice([3, 12, 60, 200]))) for _ in range(60)]
-    passage = " ".join(rng.choices(vocabulary, k=60))
-    for k in range(0, 30, 3):
-        changed = texts[k].split()
-        changed[rng.randrange(len(changed))] = "Changed"
-        texts += [" ".join(changed), texts[k + 1] + "\n " + passage, texts[k + 2].upper()]
-    texts += [None, "", " \n", "aaa " * 200, "x" * 450, "Ab\tc  d", "ab c d", "abcd", "日本語 テキスト <|endoftext|> ok"]
-    rows = [(k, text, "en", f"s{k % 3}" if k % 7 else None, 1, "clash") for k, text in enumerate(texts)]
-    return [*rows, rows[4], rows[4], (None, texts[5], None, None, None, None)]
-
-
-@pytest.fixture(scope="module")
-def docs(spark, tmp_path_factory):
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    return spark.createDataFrame(odd_rows(), SCHEMA)
-
 
 def pairs(df, *columns):
     return sorted((tuple(r) for r in df.select(*columns).collect()), key=repr)
@@ -249,3 +226,13 @@ def test_language_model_knows_the_order_of_less_frequent_words(spark):
 @pytest.mark.parametrize("operator", [near_copies, remove_repeats, exact_duplicates, quality_ledger, scan_licenses])
 def test_empty_tables(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+def test_a_full_cache_is_looked_up_not_walked():
+    class Unwalkable(PieceCache):
+        def __iter__(self):
+            raise AssertionError("walked the cache")
+
+    lengths = Unwalkable(lambda pieces: map(len, pieces), {f"w{k}": 2 for k in range(10)}, limit=3)
+    for text in (["w1", "abc", "abc"], ["abc", "x", "y", "z", "xyz"], ["xyz", "w1", "new"]):
+        assert list(lengths.values_of(text)) == [len(piece) for piece in text]

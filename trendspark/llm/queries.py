@@ -15,6 +15,7 @@ from trendspark.llm.mixing import mix_documents
 from trendspark.llm.near_copies import near_copies
 from trendspark.llm.quality import apply_policy, quality_ledger
 from trendspark.llm.repeats import remove_repeats
+from trendspark.llm.resampling import resample
 from trendspark.llm.token_counts import count_tokens
 
 
@@ -111,3 +112,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def target_resample(spark: SparkSession, root: str) -> DataFrame:
+    """The quarter of all documents that reads most like the ``benchmark`` texts, in order of the draw."""
+    target = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
+    return resample(read_documents(spark, root), target).select("doc_id", "n_features", "weight", "score", "rank")
