@@ -36,7 +36,7 @@ def test_an_edit_changes_only_the_anchors_it_touches(spark):
     edited = words[:1000] + ["new"] + words[1003:]
     frame = spark.createDataFrame([(1, " ".join(words), 2, " ".join(edited))], "a_id int, a string, b_id int, b string")
     pairs = frame.select("a_id", "b_id", anchors(F.col("a")).alias("a"), anchors(F.col("b")).alias("b"))
-    assert pairs.select(likeness(F.col("a"), F.col("b"))).first()[0] > 0.99
+    assert pairs.select(likeness(F.col("a.hash"), F.col("b.hash"))).first()[0] > 0.99
     before, after = sorted(shared_passages(pairs).collect(), key=lambda r: r.a_start)
     assert before.a_start == before.b_start and before.a_start + before.n_words <= 1000
     assert after.a_start == after.b_start + 2 >= 1003 and after.a_start + after.n_words > 3980
@@ -44,7 +44,7 @@ def test_an_edit_changes_only_the_anchors_it_touches(spark):
 
 def test_odd_rows_have_defined_fingerprints(spark, docs):
     clashing = docs.withColumn("anchors", F.lit(1))
-    found = document_anchors(clashing).select("doc_id", "anchors", fingerprint(F.col("anchors")).alias("f")).collect()
+    found = document_anchors(clashing).select("doc_id", "anchors", fingerprint(F.col("anchors.hash")).alias("f")).collect()
     assert len(found) == len(odd_rows())
     texts = {doc_id: text for doc_id, text, *_ in odd_rows()}
     known = {}
@@ -61,5 +61,5 @@ def test_odd_rows_have_defined_fingerprints(spark, docs):
 def test_likeness_of_texts_without_common_words_is_nil(spark):
     rows = [("a b c d e f g h", "i j k l m n o p", 0.0), ("", None, 1.0), ("a", "", 0.0), ("a b", "a\tb ", 1.0)]
     frame = spark.createDataFrame(rows, "a string, b string, expected double")
-    for row in frame.select(likeness(anchors(F.col("a")), anchors(F.col("b"))).alias("got"), "expected").collect():
+    for row in frame.select(likeness(anchors(F.col("a"))["hash"], anchors(F.col("b"))["hash"]).alias("got"), "expected").collect():
         assert row.got == row.expected

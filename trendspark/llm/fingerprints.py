@@ -49,19 +49,18 @@ def anchors(text: Column) -> Column:
     return _let(words_of(F.coalesce(text, F.lit(""))), of_words)
 
 
-def fingerprint(found: Column) -> Column:
-    """Anchors as text: the hash of each one in eight hexadecimal digits, in order."""
-    return F.array_join(F.transform(found["hash"], lambda h: F.lpad(F.hex(h.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
+def fingerprint(hashes: Column) -> Column:
+    """The hashes of a text's anchors as text: eight hexadecimal digits each, in order."""
+    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of the distinct anchors of two texts that stand in both, from 0 to 1.
+    """The share of the distinct anchors of two texts, given by their hashes, that stand in both: 0 to 1.
 
     Of two texts as long, it is the part that they have in common.  Two texts without words are alike.
     """
-    mine, other = F.array_distinct(a["hash"]), F.array_distinct(b["hash"])
-    shared, total = F.size(F.array_intersect(a["hash"], b["hash"])), F.size(mine) + F.size(other)
-    return F.when(total == 0, F.lit(1.0)).otherwise(2.0 * shared / total)
+    total = F.size(F.array_distinct(a)) + F.size(F.array_distinct(b))
+    return F.when(total == 0, F.lit(1.0)).otherwise(2.0 * F.size(F.array_intersect(a, b)) / total)
 
 
 def document_anchors(docs: DataFrame) -> DataFrame:
@@ -80,10 +79,15 @@ def shared_passages(pairs: DataFrame, least: int = 2) -> DataFrame:
     ``pairs`` has ``a_id, a, b_id, b``, with the anchors of both texts.  Anchors with equal hashes whose
     places differ by the same number of words belong to one alignment; ``a_start`` and ``b_start`` are the
     first words of its first anchor, ``n_words`` reaches to the end of its last, and ``n_anchors``, at
-    least ``least``, says how many support it.  Pairs that share nothing have no row.
+    least ``least``, says how many support it.  Anchors that a text repeats have no place of their own and
+    do not count.  Pairs that share nothing have no row.
     """
     sides = [
-        pairs.select("a_id", "b_id", F.inline(side)).select("a_id", "b_id", "hash", F.col("place").alias(f"{side}_start"))
+        pairs.select("a_id", "b_id", F.inline(side))
+        .groupBy("a_id", "b_id", "hash")
+        .agg(F.min("place").alias(f"{side}_start"), F.count("*").alias("n"))
+        .where("n = 1")
+        .drop("n")
         for side in ("a", "b")
     ]
     shift = (F.col("b_start") - F.col("a_start")).alias("shift")
