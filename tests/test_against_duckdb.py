@@ -58,6 +58,8 @@ def test_job_matches_duckdb(spark, data_dir, folder, name):
         if x.dtype.kind == "f" or y.dtype.kind == "f":
             xv = pd.to_numeric(x, errors="coerce").to_numpy(float)
             yv = pd.to_numeric(y, errors="coerce").to_numpy(float)
-            assert ((np.isnan(xv) & np.isnan(yv)) | (xv == yv)).all(), c
+            # Sizes are added in any order, so volumes may differ in their last digits.
+            same = np.isclose(xv, yv, rtol=1e-12, atol=0) if c == "volume" else xv == yv
+            assert ((np.isnan(xv) & np.isnan(yv)) | same).all(), c
         else:
             assert x.astype(str).tolist() == y.astype(str).tolist(), c

@@ -126,3 +126,15 @@ def test_chunked_job_within_tolerance_on_landed_bars(spark, data_dir):
     ).collect()[0]
     assert worst.unmatched == 0
     assert max(worst.r20, worst.r50, worst.r200) <= 1e-9
+
+
+def test_chunked_ema_of_a_dense_series(spark):
+    rng = np.random.default_rng(6)
+    prices = (100 * np.exp(np.cumsum(rng.normal(0, 0.001, 12_000)))).tolist()
+    rows = [("S", dt.datetime(2024, 1, 30) + dt.timedelta(minutes=i), p) for i, p in enumerate(prices)]
+    bars = spark.createDataFrame(rows, "symbol string, ts timestamp_ntz, close double")
+    got = ema_chunked(bars, (1, 2, 20, 200)).orderBy("ts").toPandas()
+    assert len(got) == len(prices)
+    for span in (1, 2, 20, 200):
+        expected = np.array(recurrence_ema(prices, span))
+        assert np.max(np.abs(got[f"ema_{span}"] / expected - 1)) < 1e-9

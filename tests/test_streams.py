@@ -5,6 +5,7 @@ import math
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from trendspark import schemas
@@ -113,10 +114,8 @@ def test_hourly_stream_closes_hours_once(spark):
     every = spark.createDataFrame(first + second, schemas.TRADE_TICKS)
     accepted = every.where(F.col("received_at") <= tt.hour_close("ts", 10))
     expected = {r.ts: r for r in tt.build_bars(accepted, "1h").collect()}
-    # The latest closing time seen is 13:10 (the 12:00 hour); less 70 minutes of
-    # acceptance lateness and 60 of disorder, the watermark is 11:00, which has
-    # closed the 09:00 hour (closing 10:10) only.
-    assert set(got) == {dt.datetime(2025, 5, 1, 9)}
+    # The last trade landed at 12:25, which has closed the hours up to 11:00 (closing 12:10).
+    assert set(got) == {dt.datetime(2025, 5, 1, h) for h in (9, 10, 11)}
     for ts, r in got.items():
         assert r == expected[ts]
     # Treating the landing as complete drains the open hours; nothing is doubled.
@@ -170,3 +169,27 @@ def test_upsert_merges_bars_that_land_later_on_a_merged_day(spark, tmp_path):
     version = st_upsert.progress(spark, table)
     st_upsert.upsert_by_ingest_day(spark, both, table)
     assert st_upsert.progress(spark, table) == version
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 2, 1, 0), (2, 0, 3, 1)])
+def test_hourly_stream_does_not_depend_on_the_order_of_files(spark, order):
+    work = tempfile.mkdtemp(prefix="hourly-order-")
+    t0 = dt.datetime(2025, 5, 1, 9, 0)
+
+    def trade(minute, seq, price, received_minute):
+        return ("S", t0 + dt.timedelta(minutes=minute), seq, price, 1.0, "V", t0 + dt.timedelta(minutes=received_minute))
+
+    files = [
+        [trade(5, 1, 10.0, 6), trade(59, 2, 12.0, 60)],
+        [trade(20, 3, 50.0, 21), trade(59, 2, 12.0, 61)],  # the second is a copy
+        [trade(300, 4, 20.0, 301), trade(10, 5, 99.0, 2000)],  # the second landed too late
+        [trade(1500, 6, 30.0, 1501)],
+    ]
+    for place, k in enumerate(order):
+        land(spark, f"{work}/landing", f"f{place}", files[k], schemas.TRADE_TICKS)
+        bars = st_hourly.hourly_bars_stream(spark, f"{work}/landing", f"{work}/bars", f"{work}/late", f"{work}/ck",
+                                            drain_to=f"{work}/drained{place}")
+    every = spark.createDataFrame([t for f in files for t in f], schemas.TRADE_TICKS)
+    accepted = every.where(F.col("received_at") <= tt.hour_close("ts", 10))
+    assert sorted(map(tuple, bars.collect())) == sorted(map(tuple, tt.build_bars(accepted, "1h").collect()))
+    assert [r.seq for r in spark.read.parquet(f"{work}/late").collect()] == [5]

@@ -15,19 +15,23 @@ import argparse
 import inspect
 import sys
 
-from trendspark.plans import jobs
+from trendspark.plans import jobs, research
+
+
+def all_jobs() -> dict:
+    """Every public function of the job modules that takes ``(spark, root)``, by name."""
+    return {
+        name: function
+        for module in (jobs, research)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "root"]
+    }
 
 
 def job_names() -> list[str]:
-    """Every job of :mod:`trendspark.plans.jobs` taking ``(spark, root)``."""
-    names = []
-    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
-        if name.startswith("_") or fn.__module__ != jobs.__name__:
-            continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "root"]:
-            names.append(name)
-    return sorted(names)
+    return sorted(all_jobs())
 
 
 def main(argv=None) -> int:
@@ -46,7 +50,7 @@ def main(argv=None) -> int:
     from trendspark.sinks import write_table
 
     spark = local_session() if args.local else SparkSession.builder.getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.root)
+    result = all_jobs()[args.job](spark, args.root)
     if args.output:
         write_table(result, args.output, args.format)
     else:

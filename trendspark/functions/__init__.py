@@ -11,6 +11,7 @@ from trendspark.functions.columns import (
     ntz_literal,
     price_text,
     round_half_even,
+    timeframe_seconds,
     trade_order,
     whole_dollars,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "ntz_literal",
     "price_text",
     "round_half_even",
+    "timeframe_seconds",
     "trade_order",
     "whole_dollars",
 ]

@@ -51,21 +51,29 @@ def hour_start(ts) -> Column:
     return F.timestamp_add("HOUR", F.hour(ts), day_start(ts))
 
 
-_UNITS = {"m": 60, "h": 3600, "d": 86400}
+_UNITS = {"m": 60, "h": 3600, "d": 86400, "w": 7 * 86400}
+# Weeks start on Mondays; the epoch was a Thursday.
+_FIRST_MONDAY = 4 * 86400
+
+
+def timeframe_seconds(timeframe: str) -> int:
+    """The length of a timeframe such as '15m', '4h', '1d' or '1w'."""
+    count, unit = timeframe[:-1], timeframe[-1:]
+    if unit not in _UNITS or not count.isdecimal() or int(count) == 0:
+        raise ValueError(f"timeframe must look like '15m', '4h', '1d' or '1w', not {timeframe!r}")
+    return int(count) * _UNITS[unit]
 
 
 def bucket_start(ts, timeframe: str) -> Column:
-    """Start of the ``timeframe`` bucket holding ``ts``, e.g. '15m', '4h', '1d'.
+    """Start of the ``timeframe`` bucket holding ``ts``, e.g. '15m', '4h', '1d', '1w'.
 
-    Buckets are aligned to the UTC epoch and stay zone-less.
+    Buckets are aligned to the UTC epoch, weeks to its first Monday, and stay zone-less.
     """
-    count, unit = int(timeframe[:-1]), timeframe[-1]
-    if unit not in _UNITS or count <= 0:
-        raise ValueError(f"timeframe must look like '15m', '4h' or '1d', not {timeframe!r}")
-    seconds = count * _UNITS[unit]
-    epoch = ntz_literal(_EPOCH)
-    elapsed = F.timestamp_diff("SECOND", epoch, _c(ts))
-    return F.timestamp_add("SECOND", F.floor(elapsed / seconds).cast("long") * seconds, epoch)
+    seconds = timeframe_seconds(timeframe)
+    origin = ntz_literal(_EPOCH + dt.timedelta(seconds=_FIRST_MONDAY if timeframe.endswith("w") else 0))
+    # Whole seconds, rounded down also before the origin.
+    elapsed = F.floor(F.timestamp_diff("MICROSECOND", origin, _c(ts)) / 1_000_000)
+    return F.timestamp_add("SECOND", F.floor(elapsed / seconds).cast("long") * seconds, origin)
 
 
 def trade_order(ts, seq) -> Column:
@@ -92,15 +100,29 @@ def round_half_even(c, digits: int = 1) -> Column:
     return F.rint(_c(c) * scale) / scale
 
 
+# From here on a double has so few digits after the point that cents come from them exactly.
+_LARGE_PRICE = 1e12
+
+
+def _large_price(price: Column) -> Column:
+    """A price from _LARGE_PRICE up to 2^63, with separators and two decimals, ties to even."""
+    whole = price.try_cast("long")
+    cents = F.rint(F.abs(price - whole.cast("double")) * 100).cast("long")
+    whole = whole + F.signum(price).cast("long") * (cents == 100).cast("long")
+    return F.concat(F.format_number(whole, 0), F.lit("."), F.lpad((cents % 100).cast("string"), 2, "0"))
+
+
 def price_text(price) -> Column:
     """'$' and the price with thousands separators and two decimals; null if not finite."""
     price = _c(price)
-    return F.when(finite(price), F.concat(F.lit("$"), F.format_number(price, 2)))
+    large = (F.abs(price) >= _LARGE_PRICE) & (F.abs(price) < 2.0**63)
+    text = F.when(large, _large_price(price)).otherwise(F.format_number(price, 2))
+    return F.when(finite(price), F.concat(F.lit("$"), text))
 
 
 def whole_dollars(price) -> Column:
     """'$' and the price truncated toward zero with separators; null if not finite."""
     price = _c(price)
-    return F.when(
-        finite(price), F.concat(F.lit("$"), F.format_number(price.try_cast("long"), 0))
-    )
+    # Doubles beyond the range of long integers have no digits after the point.
+    text = F.coalesce(F.format_number(price.try_cast("long"), 0), F.format_number(price, 0))
+    return F.when(finite(price), F.concat(F.lit("$"), text))

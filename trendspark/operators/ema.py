@@ -12,7 +12,7 @@ large the landed data grows; series are spread over tasks by hash.
 :func:`ema_chunked` is for series too long for one worker.  Within a time chunk
 the recursion is an affine map ``y -> r^m * y + B``; such maps compose, so the
 chunks are solved in parallel with native window sums and a short per-series
-fold over chunk summaries, then joined back.  It is exact up to floating-point
+fold over one row per block, then joined back.  It is exact up to floating-point
 rounding, not bit for bit.
 """
 
@@ -69,14 +69,31 @@ def drop_incomplete(df: DataFrame, columns) -> DataFrame:
     return df.where(cond)
 
 
-def _carry_step(span: int, r: float):
-    """Fold step: append the average leaving chunk ``c`` given the one entering it."""
+# Rows that are solved together.  Powers of 1 - a stay far from the limits of a double over so many.
+BLOCK_ROWS = 256
 
-    def step(acc, c):
-        leaving = F.pow(F.lit(r), c["m"]) * F.element_at(acc, -1) + c["last"][f"l{span}"]
-        return F.concat(acc, F.array(leaving))
 
-    return step
+def _carries(keys, spans):
+    """For each block of a series, in time order, the averages that enter it.
+
+    Self-contained so that executors only need pandas and numpy.
+    """
+    keys, spans = list(keys), list(spans)
+
+    def run(pdf):
+        import numpy as np
+
+        pdf = pdf.sort_values(["_chunk", "_block"]).reset_index(drop=True)
+        for span in spans:
+            factors = (1.0 - 2.0 / (span + 1)) ** pdf["m"].to_numpy(float)
+            average, entering = float(pdf["first_x"].iloc[0]), np.empty(len(pdf))
+            for k, (factor, last) in enumerate(zip(factors.tolist(), pdf[f"last_{span}"].tolist())):
+                entering[k] = average
+                average = factor * average + last
+            pdf[f"_carry_{span}"] = entering
+        return pdf[[*keys, "_chunk", "_block", *[f"_carry_{s}" for s in spans]]]
+
+    return run
 
 
 def ema_chunked(
@@ -88,63 +105,39 @@ def ema_chunked(
     chunk_days: int = 31,
     prefix: str = "ema_",
 ) -> DataFrame:
-    """EMAs of series of any length without holding a series in one task.
-
-    Input rows must have a usable (finite) ``value``; the first one seeds the
-    average.  Rows are cut into chunks of ``chunk_days`` days per series.  With
-    ``r = 1 - a``, row ``j`` of a chunk (1-based) is
-    ``y_j = r^j * carry + local_j``, where ``local_j = sum_i a*x_i*r^(j-i)`` is a
-    running window sum inside the chunk and ``carry`` is the average entering
-    the chunk.  The carries come from folding the chunks' ``(r^m, local_m)``
-    in time order, starting from the series' first value.  A chunk must hold
-    fewer than about ``700 / -ln(r)`` rows (7,000 for span 20) for ``r^-j`` to
-    stay finite; choose ``chunk_days`` accordingly for intraday bars.
+    """EMAs of series of any length and density without holding a series in one task.
+
+    Input rows must have a usable (finite) ``value``; the first one seeds the average.  Rows are cut
+    into chunks of ``chunk_days`` days per series, which spreads a series over tasks, and chunks into blocks of
+    BLOCK_ROWS rows.  With ``r = 1 - a``, row ``j`` of a block (1-based) is
+    ``y_j = r^j * carry + local_j``, where ``local_j = sum_i a*x_i*r^(j-i)`` is a running window sum inside
+    the block and ``carry`` is the average entering it.  Each block of ``m`` rows is thus reduced to the map
+    ``y -> r^m * y + local_m``.  Folding these maps in time order, one row per block, gives the carries.
     """
     spans = tuple(int(s) for s in spans)
+    long = tuple(s for s in spans if s > 1)  # an average of span 1 is the value itself
     chunk = F.floor(F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")) / chunk_days).cast("long")
-    df = bars.withColumn("_chunk", chunk)
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(ts)
-    df = df.withColumn("_j", F.row_number().over(in_chunk))
-    running = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
-    x = F.col(value)
-    for s in spans:
-        a = 2.0 / (s + 1)
-        r = 1.0 - a
-        # local_j = r^j * sum_i a * x_i * r^-i, in native expressions.
-        df = df.withColumn(
-            f"_local_{s}",
-            F.pow(F.lit(r), F.col("_j")) * F.sum(F.lit(a) * x * F.pow(F.lit(r), -F.col("_j"))).over(running),
-        )
-    # Chunk summaries: row count and final local value per span.
-    last = F.max_by(F.struct(*[F.col(f"_local_{s}").alias(f"l{s}") for s in spans]), "_j")
-    chunks = df.groupBy(*keys, "_chunk").agg(
+    row = F.row_number().over(Window.partitionBy(*keys, "_chunk").orderBy(ts)) - 1
+    df = bars.withColumn("_chunk", chunk).withColumn("_row", row).withColumns(
+        {"_block": F.floor(F.col("_row") / BLOCK_ROWS).cast("int"), "_j": F.col("_row") % BLOCK_ROWS + 1}
+    )
+    running = Window.partitionBy(*keys, "_chunk", "_block").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
+    x = F.col(value).cast("double")
+    rates = {s: 2.0 / (s + 1) for s in long}
+    df = df.withColumns({
+        f"_local_{s}": F.pow(F.lit(1 - a), F.col("_j")) * F.sum(a * x * F.pow(F.lit(1 - a), -F.col("_j"))).over(running)
+        for s, a in rates.items()
+    })
+    blocks = df.groupBy(*keys, "_chunk", "_block").agg(
         F.count(F.lit(1)).alias("m"),
         F.min_by(x, ts).alias("first_x"),
-        last.alias("last"),
+        *[F.max_by(f"_local_{s}", "_j").alias(f"last_{s}") for s in long],
     )
-    # Per series: fold the chunk summaries in order to get each chunk's carry.
-    # The list holds one entry per chunk of the series, bounded by its time span.
-    summary = F.array_sort(F.collect_list(F.struct("_chunk", "m", "first_x", "last")))
-    per_series = chunks.groupBy(*keys).agg(summary.alias("cs"))
-    carries = []
-    for s in spans:
-        r = 1.0 - 2.0 / (s + 1)
-        init = F.array(F.get(F.col("cs"), 0)["first_x"])
-        carries.append(F.aggregate("cs", init, _carry_step(s, r)).alias(f"carry_{s}"))
-    per_series = per_series.select(*keys, "cs", *carries)
-    exploded = per_series.select(
-        *keys,
-        F.posexplode("cs").alias("_k", "_c"),
-        *[f"carry_{s}" for s in spans],
-    ).select(
-        *keys,
-        F.col("_c._chunk").alias("_chunk"),
-        *[F.get(F.col(f"carry_{s}"), F.col("_k")).alias(f"_carry_{s}") for s in spans],
+    schema = T.StructType(
+        [blocks.schema[c] for c in (*keys, "_chunk", "_block")] + [T.StructField(f"_carry_{s}", T.DoubleType()) for s in long]
     )
-    out = df.join(exploded, [*keys, "_chunk"])
-    for s in spans:
-        r = 1.0 - 2.0 / (s + 1)
-        out = out.withColumn(
-            f"{prefix}{s}", F.pow(F.lit(r), F.col("_j")) * F.col(f"_carry_{s}") + F.col(f"_local_{s}")
-        )
-    return out.drop("_chunk", "_j", *[f"_local_{s}" for s in spans], *[f"_carry_{s}" for s in spans])
+    out = df.join(blocks.groupBy(*keys).applyInPandas(_carries(keys, long), schema), [*keys, "_chunk", "_block"])
+    averages = {
+        s: F.pow(F.lit(1 - a), F.col("_j")) * F.col(f"_carry_{s}") + F.col(f"_local_{s}") for s, a in rates.items()
+    }
+    return out.select(*bars.columns, *[averages.get(s, x).alias(f"{prefix}{s}") for s in spans])

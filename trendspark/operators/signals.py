@@ -85,16 +85,13 @@ def crossover_events(flagged: DataFrame, rules=STANDARD_RULES, keys=("symbol",),
     )
 
 
-def rules_from_table(rules_df: DataFrame, max_rules: int = 1000) -> tuple[CrossRule, ...]:
-    """The enabled rules of a rules table.
+def rules_from_table(rules_df: DataFrame) -> tuple[CrossRule, ...]:
+    """The enabled rules of a rules table, however many there are.
 
-    The rules table is configuration: it decides which averages the plan
-    computes, so it is read on the driver, with its size checked first.
+    The rules table is configuration, written by people: it decides which averages the plan
+    computes, so it is read on the driver.
     """
-    enabled = rules_df.where(F.col("enabled")).select("code", "label", "fast_span", "slow_span", "direction")
-    rows = enabled.limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"more than {max_rules} enabled rules")
+    rows = rules_df.where(F.col("enabled")).select("code", "label", "fast_span", "slow_span", "direction").collect()
     return tuple(
         CrossRule(int(r.code), r.label, int(r.fast_span), int(r.slow_span), r.direction.strip().lower(),
                   f"rule_{int(r.code)}")

@@ -239,7 +239,7 @@ def _tick_bars(bucket: str) -> str:
     return _with([TRADES_CTE], f"""
 SELECT symbol, {bucket} AS ts,
     arg_min(price, (ts, seq)) AS open, max(price) AS high, min(price) AS low,
-    arg_max(price, (ts, seq)) AS close, CAST(sum(CAST(size AS DECIMAL(38, 12))) AS DOUBLE) AS volume,
+    arg_max(price, (ts, seq)) AS close, sum(size) AS volume,
     count(*) AS trades
 FROM trades GROUP BY symbol, {bucket}""")
 
@@ -248,7 +248,7 @@ HOURLY_BARS_CTE = f"""
 hourly_bars AS (
     SELECT symbol, {_HOUR} AS ts,
         arg_min(price, (ts, seq)) AS open, max(price) AS high, min(price) AS low,
-        arg_max(price, (ts, seq)) AS close, CAST(sum(CAST(size AS DECIMAL(38, 12))) AS DOUBLE) AS volume
+        arg_max(price, (ts, seq)) AS close, sum(size) AS volume
     FROM trades GROUP BY ALL
 )"""
 
@@ -257,7 +257,7 @@ tick_bars AS (
     SELECT * FROM (
         SELECT symbol, CAST(CAST(ts AS DATE) AS TIMESTAMP) AS ts,
             arg_min(price, (ts, seq)) AS open, max(price) AS high, min(price) AS low,
-            arg_max(price, (ts, seq)) AS close, CAST(sum(CAST(size AS DECIMAL(38, 12))) AS DOUBLE) AS volume
+            arg_max(price, (ts, seq)) AS close, sum(size) AS volume
         FROM trades GROUP BY ALL)
     WHERE ts >= TIMESTAMP '2017-01-03 00:00:00' AND ts < TIMESTAMP '2027-01-01 00:00:00'
 )"""
@@ -628,7 +628,7 @@ SELECT symbol, ts, event_date, category, category_num, price FROM w_events"""),
         "hourly_bars_stream": _with([ACCEPTED_TRADES_CTE], f"""
 SELECT symbol, {_HOUR} AS ts,
     arg_min(price, (ts, seq)) AS open, max(price) AS high, min(price) AS low,
-    arg_max(price, (ts, seq)) AS close, CAST(sum(CAST(size AS DECIMAL(38, 12))) AS DOUBLE) AS volume,
+    arg_max(price, (ts, seq)) AS close, sum(size) AS volume,
     count(*) AS trades
 FROM accepted GROUP BY ALL"""),
         "publish_tables": _with([*ivl, SUMMARY_CTE, HISTOGRAM_CTE], PUBLISH_STATUS_SELECT),

@@ -37,7 +37,7 @@ from trendspark.plans.pipelines import (
 )
 from trendspark.rules import DEFAULT_AS_OF, LOOKBACK_DAYS, STANDARD_RULES, STANDARD_SPANS, rule_spans
 from trendspark.session import run_dir
-from trendspark.sinks import materialize, publish, read_table_back, write_table
+from trendspark.sinks import FAILED, materialize, path_exists, publish, read_table_back, write_table
 from trendspark.sources import actions as ca
 from trendspark.sources import bars as sb
 from trendspark.sources import candles as cp
@@ -94,15 +94,7 @@ def _instruments(spark, root):
 def read_bars(spark: SparkSession, root: str) -> DataFrame:
     """Landed bars of every crypto instrument, unchanged, read with a declared schema."""
     crypto = _instruments(spark, root).where(F.col("asset_class") == "crypto").select("symbol")
-    return read_landed_bars(spark, root, _symbol_list_or_frame(crypto))
-
-
-def _symbol_list_or_frame(symbols: DataFrame, max_listed: int = 10000):
-    """A literal list when the symbol set is small (pushed into the scan), else the frame."""
-    rows = symbols.distinct().limit(max_listed + 1).collect()
-    if len(rows) > max_listed:
-        return symbols
-    return [r[0] for r in rows if r[0] is not None]
+    return read_landed_bars(spark, root, crypto)
 
 
 def latest_bar_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -445,25 +437,22 @@ def hourly_crossovers(spark: SparkSession, root: str) -> DataFrame:
     return cross_events(bars).select("symbol", "ts", "category", "category_num", "price")
 
 
-def hourly_ohlcv_emas(spark: SparkSession, root: str) -> DataFrame:
-    """The indicator table on hourly bars from trades; replaces table hourly_ohlcv_emas."""
+def hourly_ohlcv_emas(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The indicator table on hourly bars from trades; replaces table hourly_ohlcv_emas under ``target``."""
     bars = cluster_by_series(sb.lookback(tt.build_bars(_ticks(spark, root), "1h").drop("trades"), AS_OF, DAYS))
     table = published_ohlcv(signals(bars).kept, keep_ts=True)
-    path = f"{run_dir(spark, 'hourly_ohlcv_emas')}/hourly_ohlcv_emas"
-    publish(spark, {"hourly_ohlcv_emas": table}, path.rsplit("/", 1)[0])
-    return read_table_back(spark, path, table.schema) if _exists(spark, path) else table
+    target = target or run_dir(spark, "hourly_ohlcv_emas")
+    return published(spark, {"hourly_ohlcv_emas": table}, "hourly_ohlcv_emas", target)
 
 
-def tick_crossover_refresh(spark: SparkSession, root: str) -> DataFrame:
+def tick_crossover_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Trades to daily bars to events; quarantines invalid trades, writes tick_crossover_summary."""
     ticks = _ticks(spark, root)
-    out = run_dir(spark, "tick_crossover_refresh")
+    out = target or run_dir(spark, "tick_crossover_refresh")
     write_table(tt.tick_quarantine(ticks), f"{out}/trade_quarantine")
     bars = cluster_by_series(sb.lookback(tt.build_bars(ticks, "1d").drop("trades"), AS_OF, DAYS))
     events = published_events(cross_events(bars))
-    publish(spark, {"tick_crossover_summary": events}, out)
-    path = f"{out}/tick_crossover_summary"
-    return read_table_back(spark, path, events.schema) if _exists(spark, path) else events
+    return published(spark, {"tick_crossover_summary": events}, "tick_crossover_summary", out)
 
 
 # ---------------------------------------------------------------- candle pages
@@ -496,15 +485,13 @@ def candle_crossover_summary(spark: SparkSession, root: str) -> DataFrame:
     return cross_events(_candle_bars(spark, root))
 
 
-def candle_pages_ohlcv_refresh(spark: SparkSession, root: str) -> DataFrame:
+def candle_pages_ohlcv_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The fetch job: candle pages to a published table of daily bars with averages."""
     pages = _pages(spark, root)
-    out = run_dir(spark, "candle_pages_ohlcv_refresh")
+    out = target or run_dir(spark, "candle_pages_ohlcv_refresh")
     write_table(cp.candle_page_quarantine(pages), f"{out}/candle_page_quarantine")
     table = published_ohlcv(signals(_candle_bars(spark, root)).kept)
-    publish(spark, {"exchange_ohlcv_emas": table}, out)
-    path = f"{out}/exchange_ohlcv_emas"
-    return read_table_back(spark, path, table.schema) if _exists(spark, path) else table
+    return published(spark, {"exchange_ohlcv_emas": table}, "exchange_ohlcv_emas", out)
 
 
 def feed_close_mismatch(spark: SparkSession, root: str) -> DataFrame:
@@ -522,13 +509,21 @@ def feed_close_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- publishing
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def published(spark: SparkSession, tables: dict, name: str, target: str) -> DataFrame:
+    """Replaces ``tables`` under ``target`` and returns the rows that table ``name`` then holds.
 
+    The status of each table is kept in table ``publish_status`` beside them; a failed one is an error.
+    """
+    status = publish(spark, tables, target)
+    write_table(status, f"{target}/publish_status")
+    failed = [row.table_name for row in status.collect() if row.status == FAILED]
+    if failed:
+        raise RuntimeError(f"not written, with the previous rows left in place: {', '.join(failed)}")
+    path, table = f"{target}/{name}", tables[name]
+    return read_table_back(spark, path, table.schema) if path_exists(spark, path) else table
 
-def _indicator_tables(landed: DataFrame, as_of: dt.datetime, days: int = DAYS) -> dict:
+
+def indicator_tables(landed: DataFrame, as_of: dt.datetime, days: int = DAYS) -> dict:
     """The five dashboard tables from one read of the landed bars.
 
     The kept bars with their averages and flags, and the events, are computed
@@ -542,28 +537,25 @@ def _indicator_tables(landed: DataFrame, as_of: dt.datetime, days: int = DAYS) -
     return {"raw_ohlcv_emas": published_ohlcv(kept), **crossover_tables(events)}
 
 
-def raw_ohlcv_emas_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """The indicator job: replaces raw_ohlcv_emas and returns the published rows."""
-    out = run_dir(spark, "raw_ohlcv_emas_refresh")
-    table = published_ohlcv(_signals(spark, root).kept)
-    publish(spark, {"raw_ohlcv_emas": table}, out)
-    path = f"{out}/raw_ohlcv_emas"
-    return read_table_back(spark, path, schemas.RAW_OHLCV_EMAS) if _exists(spark, path) else table
+def raw_ohlcv_emas_refresh(spark: SparkSession, root: str, target: str | None = None,
+                           as_of: dt.datetime = AS_OF, days: int = DAYS) -> DataFrame:
+    """The indicator job: replaces raw_ohlcv_emas under ``target`` and returns the published rows."""
+    table = published_ohlcv(_signals(spark, root, as_of, days).kept)
+    target = target or run_dir(spark, "raw_ohlcv_emas_refresh")
+    return published(spark, {"raw_ohlcv_emas": table}, "raw_ohlcv_emas", target)
 
 
-def crossover_tables_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """The crossover job: replaces the four crossover tables, returns the event table."""
-    out = run_dir(spark, "crossover_tables_refresh")
-    tables = crossover_tables(_events(spark, root))
-    publish(spark, tables, out)
-    path = f"{out}/crossover_summary"
-    summary = tables["crossover_summary"]
-    return read_table_back(spark, path, summary.schema) if _exists(spark, path) else summary
+def crossover_tables_refresh(spark: SparkSession, root: str, target: str | None = None,
+                             as_of: dt.datetime = AS_OF, days: int = DAYS) -> DataFrame:
+    """The crossover job: replaces the four crossover tables under ``target``, returns the event table."""
+    events = materialize(cross_events(_window(spark, root, as_of, days)))
+    target = target or run_dir(spark, "crossover_tables_refresh")
+    return published(spark, crossover_tables(events), "crossover_summary", target)
 
 
 def publish_tables(spark: SparkSession, root: str) -> DataFrame:
     """Publishes the five dashboard tables; returns a status per table."""
-    return publish(spark, _indicator_tables(_landed(spark, root), AS_OF), run_dir(spark, "publish_tables"))
+    return publish(spark, indicator_tables(_landed(spark, root), AS_OF), run_dir(spark, "publish_tables"))
 
 
 def daily_signal_refresh(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
@@ -573,7 +565,7 @@ def daily_signal_refresh(spark: SparkSession, root: str, as_of: dt.datetime = AS
     Reruns are idempotent: every table is replaced whole from the same inputs.
     """
     target = target or run_dir(spark, "daily_signal_refresh")
-    return publish(spark, _indicator_tables(_landed(spark, root), as_of), target)
+    return publish(spark, indicator_tables(_landed(spark, root), as_of), target)
 
 
 def publish_empty_window(spark: SparkSession, root: str) -> DataFrame:

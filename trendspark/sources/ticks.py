@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.functions import bucket_start, day_start, hour_start, trade_order
+from trendspark.functions import bucket_start, day_start, hour_start, timeframe_seconds, trade_order
 
 TRADE_ID = ("symbol", "ts", "seq")
 
@@ -67,9 +67,9 @@ def build_bars(ticks: DataFrame, timeframe: str = "1d") -> DataFrame:
     """OHLCV bars per symbol and UTC bucket ('1d', '1h', or any '<n>m', '<n>h', '<n>d').
 
     Open and close are the prices of the first and last trade by (ts, seq); high
-    and low the extreme prices; volume the sum of sizes, added as decimals so the
-    result does not depend on the order of the rows; ``trades`` counts distinct
-    trades.  Copies of a trade count once.
+    and low the extreme prices; volume the sum of sizes, whose last digits can depend
+    on the order of the rows; ``trades`` counts distinct trades.  Copies of a trade
+    count once.
     """
     bucket = BUCKETS.get(timeframe) or (lambda ts: bucket_start(ts, timeframe))
     trades = (
@@ -93,6 +93,32 @@ def build_bars(ticks: DataFrame, timeframe: str = "1d") -> DataFrame:
     )
 
 
+def build_bars_at(ticks: DataFrame, timeframes, base: str = "1h") -> DataFrame:
+    """Bars at several timeframes from one reading of the trades, told apart by column ``timeframe``.
+
+    Trades are reduced to ``base`` bars once.  Every timeframe is made of whole ``base`` bars, which
+    roll up to it exactly: the first open, the last close, the extremes and the sums.
+    """
+    seconds = {t: timeframe_seconds(t) for t in (base, *timeframes)}
+    if any(s % seconds[base] for s in seconds.values()):
+        raise ValueError(f"every timeframe must be a multiple of {base}")
+    buckets = F.array(*[F.struct(F.lit(t).alias("timeframe"), bucket_start("ts", t).alias("bucket")) for t in timeframes])
+    return (
+        build_bars(ticks, base)
+        .select("*", F.inline(buckets))
+        .groupBy("symbol", "timeframe", "bucket")
+        .agg(
+            F.min_by("open", "ts").alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max_by("close", "ts").alias("close"),
+            F.sum("volume").alias("volume"),
+            F.sum("trades").alias("trades"),
+        )
+        .withColumnRenamed("bucket", "ts")
+    )
+
+
 def hour_close(ts, allowance_minutes: int):
     """When the hour holding ``ts`` closes: its end plus the lateness allowance."""
     return F.timestamp_add("MINUTE", F.lit(60 + allowance_minutes), hour_start(ts))

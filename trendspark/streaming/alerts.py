@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from trendspark import schemas
 from trendspark.plans.pipelines import cluster_by_series, cross_events
+from trendspark.sinks import path_exists
 from trendspark.sources.bars import normalize_bars
 from trendspark.streaming import landed_stream, run_to_completion
 
@@ -50,21 +51,15 @@ _SNAPSHOT = T.StructType(CHANGELOG.fields[:6])
 _HISTORY = T.StructType(schemas.PRICE_BARS.fields + [T.StructField("batch", T.LongType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_changelog(spark: SparkSession, alerts: str) -> DataFrame:
-    if not _exists(spark, alerts):
+    if not path_exists(spark, alerts):
         return spark.createDataFrame([], CHANGELOG)
     return spark.read.schema(CHANGELOG).option("basePath", alerts).parquet(f"{alerts}/batch=*")
 
 
 def _snapshot_ids(spark: SparkSession, snapshots: str | None) -> list[int]:
     """Batch ids of the written snapshots, from their folder names."""
-    if not snapshots or not _exists(spark, snapshots):
+    if not snapshots or not path_exists(spark, snapshots):
         return []
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(snapshots)

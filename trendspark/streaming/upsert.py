@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendspark import schemas
+from trendspark.sinks import path_exists
 
 KEY = ("symbol", "ts")
 VALUE_COLS = ("open", "high", "low", "close", "volume", "ingested_at")
@@ -33,12 +34,6 @@ PROGRESS = T.StructType([
 TABLE = T.StructType([f for f in schemas.PRICE_BARS.fields])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def merge_bars(current: DataFrame, landed: DataFrame) -> DataFrame:
     """Keyed merge: per (symbol, ts) the row with the greatest ``ingested_at``."""
     rows = current.select(*TABLE.fieldNames()).unionByName(landed.select(*TABLE.fieldNames()))
@@ -51,7 +46,7 @@ def merge_bars(current: DataFrame, landed: DataFrame) -> DataFrame:
 def progress(spark: SparkSession, table: str):
     """(version, last merged ingest day) of the current version, or (0, None)."""
     path = f"{table}/_progress"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return 0, None
     row = spark.read.schema(PROGRESS).parquet(path).orderBy(F.desc("version")).limit(1).collect()
     return (row[0].version, row[0].last_day) if row else (0, None)
