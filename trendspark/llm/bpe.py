@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import base64
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,10 @@ from trendspark.llm.text import documents
 _BYTE_TO_CHAR = {b: chr(0x100 + b) for b in range(256)}
 
 
+#: Texts are encoded together until they have so many pre-tokens.
+GROUP_PIECES = 100_000
+
+
 def as_piece(data: bytes) -> str:
     """One character for each byte."""
     return data.decode("latin-1").translate(_BYTE_TO_CHAR)
@@ -56,15 +60,17 @@ def sentencepiece_model(tokens: list[bytes]) -> bytes:
 
 @lru_cache(maxsize=2)
 def piece_ids(rank_file: bytes) -> PieceCache:
-    """The ids of each pre-token; one that is itself an entry of the vocabulary stays whole."""
+    """The ids of each pre-token, as the bytes of 32-bit numbers; an entry of the vocabulary stays whole."""
     tokens = read_ranks(rank_file)
     ranks = {token: rank for rank, token in enumerate(tokens)}
     model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(tokens))
 
-    def encode_pieces(pieces: list[str]) -> list[list[int]]:
+    def encode_pieces(pieces: list[str]) -> list[bytes]:
         data = [piece.encode() for piece in pieces]
         merged = model.encode([as_piece(d) for d in data], num_threads=1)
-        return [[ranks[d]] if d in ranks else ids for d, ids in zip(data, merged, strict=True)]
+        return [
+            array("i", (ranks[d],) if d in ranks else ids).tobytes() for d, ids in zip(data, merged, strict=True)
+        ]
 
     return PieceCache(encode_pieces)
 
@@ -74,17 +80,33 @@ def token_bytes(rank_file: bytes) -> list[bytes]:
     return read_ranks(rank_file)
 
 
+def piece_groups(texts: pa.Array) -> Iterator[tuple[list[str], list[int]]]:
+    """The pre-tokens of some texts at a time, and how many of them come up to the end of each text.
+
+    New pieces of many texts are then encoded together, which takes a fraction of the time.
+    """
+    pieces, bounds = [], []
+    for text in texts:
+        pieces += pre_tokens(text.as_py() or "")
+        bounds.append(len(pieces))
+        if len(pieces) >= GROUP_PIECES:
+            yield pieces, bounds
+            pieces, bounds = [], []
+    yield pieces, bounds
+
+
 def encode(text: Column, rank_file: bytes) -> Column:
     """The ids of a text as an array; a null or empty text has none."""
 
     def ids_of(texts: pa.Array) -> pa.Array:
-        ids = piece_ids(rank_file)
-        flat, ends = array("i"), array("i", [0])
-        for value in texts.to_pylist():
-            flat.extend(chain.from_iterable(ids.values_of(pre_tokens(value or ""))))
-            ends.append(len(flat))
+        ids, parts, ends = piece_ids(rank_file), [], [np.zeros(1, np.int64)]
+        for pieces, bounds in piece_groups(texts):
+            found = list(ids.values_of(pieces))
+            lengths = np.cumsum([0, *map(len, found)]) // 4
+            ends.append(ends[-1][-1] + lengths[bounds])
+            parts.append(b"".join(found))
         return pa.ListArray.from_arrays(
-            pa.array(np.frombuffer(ends, np.int32)), pa.array(np.frombuffer(flat, np.int32), pa.int32())
+            pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.frombuffer(b"".join(parts), np.int32))
         )
 
     return F.arrow_udf(ids_of, "array<int>")(text)
@@ -95,9 +117,10 @@ def decode(ids: Column, rank_file: bytes) -> Column:
 
     def bytes_of(arrays: pa.Array) -> pa.Array:
         token = token_bytes(rank_file).__getitem__
-        return pa.array(
-            [None if row is None else b"".join(map(token, row)) for row in arrays.to_pylist()], pa.binary()
-        )
+        values, ends = arrays.values.to_numpy(), arrays.offsets.to_numpy()
+        # One row of ids at a time becomes Python numbers, however many rows a batch has.
+        rows = (b"".join(map(token, values[a:b].tolist())) for a, b in zip(ends, ends[1:]))
+        return pa.array([row if known else None for row, known in zip(rows, arrays.is_valid().to_pylist())], pa.binary())
 
     return F.arrow_udf(bytes_of, "binary")(ids)
 
