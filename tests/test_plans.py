@@ -5,6 +5,7 @@ import os
 import pytest
 
 from trendspark.plans import jobs
+from trendspark.sources.tables import read_bars
 
 
 @pytest.fixture(scope="module")
@@ -22,8 +23,11 @@ def test_window_filter_reaches_the_scan(spark, root):
 
 
 def test_symbol_filter_reaches_the_scan(spark, root):
-    text = plan(jobs.read_bars(spark, root))
+    text = plan(read_bars(spark, root, ["A", "B"]))
     assert "PushedFilters: [In(symbol" in text or "PushedFilters: [IsNotNull(symbol), In(symbol" in text
+    # Symbols from a table are joined, however many there are.
+    text = plan(jobs.read_bars(spark, root))
+    assert "LeftSemi" in text and "IsNotNull(asset_class), EqualTo(asset_class,crypto)" in text
 
 
 def test_events_need_one_python_stage_and_no_global_window(spark, root):
