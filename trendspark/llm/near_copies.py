@@ -28,6 +28,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 #: N-grams fall into this many buckets by hash, and each bucket is counted over all documents.
 _BUCKET_BITS = 18
+#: The table that tells which texts are needed again has a place for so many leading bits of a digest.
+_MARK_BITS = 22
 
 
 def ngram_set(text: str, n: int) -> np.ndarray:
@@ -82,6 +84,29 @@ def _bucket_counts(texts: DataFrame, n: int) -> np.ndarray:
     return counts
 
 
+def _marked(rows: DataFrame) -> np.ndarray:
+    """A table of fixed size that marks the places of all digests in ``rows``."""
+    table = np.zeros(1 << _MARK_BITS, bool)
+    place = F.shiftrightunsigned("digest", 64 - _MARK_BITS).alias("place")
+    table[rows.select(place).distinct().toPandas()["place"].to_numpy(np.int64)] = True
+    return table
+
+
+def _likely(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``text, id, digest`` of the rows in ``chosen`` and of a few others, found without moving any text.
+
+    The more rows are chosen, the more others come along, so an exact join has to follow.
+    """
+    marks = texts.sparkSession.sparkContext.broadcast(_marked(chosen))
+
+    def keep(batches):
+        for batch in batches:
+            places = batch.column("digest").to_numpy().view(np.uint64) >> np.uint64(64 - _MARK_BITS)
+            yield batch.filter(pa.array(marks.value[places]))
+
+    return texts.select("text", *_row_key()).mapInArrow(keep, "text string, id long, digest long")
+
+
 def _close(size: Column, other: Column, percent: int) -> Column:
     """Whether sets of these sizes can reach the threshold at all; null if either size is."""
     return (100 * size >= percent * other) & (100 * other >= percent * size)
@@ -162,8 +187,9 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         .drop("beside", "partner"),
         "near_copies",
     )
-    chosen = lists.select("set").distinct().join(
-        keyed.groupBy("set").agg(F.min("id").alias("id"), F.min_by("digest", "id").alias("digest")), "set"
+    row = F.min(F.struct("id", "digest")).alias("row")
+    chosen = stored(
+        lists.select("set").distinct().join(keyed.groupBy("set").agg(row), "set").select("set", "row.*"), "near_copies"
     )
 
     def whole_sets(batches):
@@ -172,12 +198,13 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
             keys = pa.array([_set_key(g) if len(g) else None for g in grams], pa.int64())
             yield pa.RecordBatch.from_arrays([keys, pa.array(grams, pa.list_(pa.int64()))], ["set", "grams"])
 
+    # One row is chosen for each set; rows that repeat both id and text count once.
     sets = stored(
-        texts.select("text", *_row_key()).join(chosen.select("id", "digest"), ["id", "digest"], "left_semi")
+        _likely(texts, chosen)
+        .join(chosen.select("id", "digest"), ["id", "digest"], "left_semi")
+        .dropDuplicates(["id", "digest"])
         .select("text")
-        .mapInArrow(whole_sets, "set long, grams array<long>")
-        .where("set is not null")
-        .dropDuplicates(["set"]),
+        .mapInArrow(whole_sets, "set long, grams array<long>"),
         "near_copies",
     )
     stars = (
