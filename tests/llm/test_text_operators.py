@@ -15,7 +15,7 @@ from corpus_pipeline import known_language, mixed_sources
 from tests.llm.rows import SCHEMA, odd_rows
 from trendspark.llm.bpe import encode_documents, read_ranks
 from trendspark.llm.exact_dedup import exact_duplicates
-from trendspark.llm.language import identify_documents, learn_dictionaries
+from trendspark.llm.language import equal_share, identify_documents, learn_dictionaries
 from trendspark.llm.language_model import Model, score_texts
 from trendspark.llm.licenses import license_labels, scan_licenses
 from trendspark.llm.mixing import mix_documents, route, source_targets
@@ -149,6 +149,44 @@ def test_license_notices_with_and_without_errors(spark):
     assert (row.labels, row.fuzzy[0].first_word, row.fuzzy[0].last_word, row.fuzzy[0].edits) == ("mit", 1, 4, 1)
 
 
+def test_names_and_numbers_tell_licences_apart(spark):
+    expected = {
+        "under the mpl license": "",
+        "Apache License, Version 1.1": "",
+        "Apache Licence, Version 2.0": "apache-2",
+        "BSD 2-Clause License": "bsd-2-clause",
+        "BSD 3-Clause Licence": "bsd-3-clause",
+        "GNU Lesser General Public License": "lgpl",
+        "the GNU Genral Public License": "",
+        "GNU General Pubic Licence": "gpl",
+        "Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc",
+        "Creative Common Attribution 4.0": "cc-by",
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in license_labels(scan_licenses(docs)).collect()}
+    assert found == dict(enumerate(expected.values()))
+
+
+def test_licence_places_equal_a_plain_search(spark):
+    rng = random.Random(4)
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    texts = []
+    for _ in range(60):  # made up for the test: phrases and parts of them in random order
+        parts = rng.choices([*phrases, "under the", "MIT license", "Version 2", "cc", "by-nc", "word", "é"], k=rng.randrange(12))
+        texts.append(rng.choice([" ", ", ", "\n"]).join(parts))
+    expected = []
+    for k, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        at = [(i, label) for p, label in phrases.items() for i in range(len(words)) if words[i : i + len(p.split())] == p.split()]
+        starts = [i for i, _ in at]
+        labels = ",".join(sorted({label for _, label in at}))
+        expected.append((k, len(words), len(at), min(starts, default=None), max(starts, default=None), labels))
+    found = license_labels(scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    columns = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels"]
+    assert pairs(found, *columns) == sorted(expected, key=repr)
+    assert all(set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(",")) for r in found.collect())
+
+
 def test_targets_and_flow():
     assert source_targets({"a": 10, "b": 90}) == {"a": 20.0, "b": 130.0}
     # Only the shared pattern can serve source b, so source a takes its own words first.
@@ -184,6 +222,26 @@ def test_languages_on_held_out_texts(spark):
     assert pairs(found, "doc_id", "lang_pred") == sorted(((k, lang) for k, _, lang in tests), key=repr)
 
 
+def test_languages_learn_from_short_texts_and_need_letters(spark):
+    rng = random.Random(6)
+    stems = {"xx": ["the", "and", "tion", "ing", "her"], "yy": ["der", "und", "ung", "sch", "lich"]}
+    make = lambda lang, n: " ".join("".join(rng.choices(stems[lang], k=2)) for _ in range(n))
+    # Every text of yy is short; one row stands twice.
+    rows = [(2 * k, make("xx", 80), "xx") for k in range(40)] + [(2 * k + 1, make("yy", 6), "yy") for k in range(60)]
+    dictionaries = learn_dictionaries(spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, lang string"))
+    assert {lang for lang, _ in dictionaries} == {"xx", "yy"}
+    texts = [make("yy", 15), make("xx", 15), "½", "²", "①", "Ⅷ", "", "12 ,", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in identify_documents(docs, dictionaries).collect()}
+    assert [found[k].lang_pred for k in range(len(texts))] == ["yy", "xx"] + ["und"] * 7
+    assert all(0 <= r.score <= 1 for r in found.values())
+    assert identify_documents(docs.limit(0), learn_dictionaries(docs.limit(0).withColumn("lang", F.lit("xx")))).count() == 0
+
+
+def test_equal_shares():
+    assert [equal_share(x, 100) for x in ([], [10, 20], [10, 100, 100], [300, 300])] == [0, 20, 45, 50]
+
+
 def test_texts_in_no_learned_language_are_rejected(spark):
     rng = random.Random(2)
     stems = {"xx": ["the", "and", "tion", "ing", "her"], "yy": ["der", "und", "ung", "sch", "lich"]}

@@ -8,7 +8,7 @@ smallest result names the language.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterable
 from functools import lru_cache
 
 import pyarrow as pa
@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from trendspark.llm.text import documents
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _LEVEL = 3
 _PIECE = 2048
 #: In a learned language, the second-best one takes at least this share more.  Text that is in none of them
@@ -29,34 +28,52 @@ SHORT = 40
 Dictionaries = tuple[tuple[str, bytes], ...]
 
 
+def equal_share(lengths: Iterable[int], total: int) -> int:
+    """The most that each text may give so that all together give no more than ``total``."""
+    rest = sorted(lengths)
+    for k, length in enumerate(rest):
+        share = total // (len(rest) - k)
+        if length > share:
+            return share
+        total -= length
+    return max(rest, default=0)
+
+
 def learn_dictionaries(
-    labelled: DataFrame, texts_per_language: int = 64, dictionary_bytes: int = 100_000
+    labelled: DataFrame, texts_per_language: int = 128, dictionary_bytes: int = 100_000
 ) -> Dictionaries:
     """A dictionary for each language of ``labelled`` (``doc_id, text, lang``).
 
     Of every language, at most ``texts_per_language`` texts are read: those with the smallest
-    hash in each of so many groups of ids.  Each gives an equal share of the dictionary.  The most
-    frequent language comes first.  Rows without text or language teach nothing.
+    hash in each of so many groups of ids.  Together they give up to ``dictionary_bytes`` characters, short
+    texts all of theirs and longer ones equal shares of the rest.  The most frequent language comes first.
+    Rows without text or language teach nothing, and of rows with one id and language one teaches.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 200)).select("doc_id", "text", "lang")
+    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("doc_id", "text", "lang")
     key = F.xxhash64(F.col("doc_id"), F.lit("language"))
     chosen = usable.groupBy("lang", F.pmod(key, F.lit(texts_per_language)).alias("slot")).agg(
-        F.min(key).alias("key"), F.count("*").alias("n")
+        F.min(F.struct(key.alias("key"), F.length("text").alias("length"), F.xxhash64("text").alias("digest"))).alias("text"),
+        F.count("*").alias("n"),
     )
-    slots = chosen.collect()
-    keys = [row.key for row in slots]
     frequency: dict[str, int] = {}
-    for row in slots:
+    lengths: dict[str, list[int]] = {}
+    keys = []
+    for row in chosen.select("lang", "n", "text.key", "text.length").collect():
         frequency[row.lang] = frequency.get(row.lang, 0) + row.n
-    share = dictionary_bytes // texts_per_language
-    sample = (
-        usable.where(key.isin(keys))
-        .select("lang", key.alias("key"), F.substring("text", 1, share).alias("part"))
-        .dropDuplicates(["lang", "key"])
-        .collect()
+        lengths.setdefault(row.lang, []).append(row.length)
+        keys.append(row.key)
+    if not keys:
+        return ()
+    shares = F.create_map(
+        *(F.lit(x) for lang, found in lengths.items() for x in (lang, equal_share(found, dictionary_bytes)))
+    )
+    rows = usable.where(key.isin(keys)).select(
+        "lang", key.alias("key"), F.length("text").alias("length"), F.xxhash64("text").alias("digest"),
+        F.substring("text", F.lit(1), shares[F.col("lang")]).alias("part"),
     )
+    sample = rows.groupBy("lang", "key").agg(F.min(F.struct("length", "digest", "part")).alias("text"))
     parts: dict[str, list[str]] = {}
-    for row in sorted(sample, key=lambda r: (r.lang, r.key)):
+    for row in sorted(sample.select("lang", "key", "text.part").collect(), key=lambda r: (r.lang, r.key)):
         parts.setdefault(row.lang, []).append(row.part)
     order = sorted(parts, key=lambda lang: (-frequency[lang], lang))
     return tuple((lang, _plain("\n".join(parts[lang])).encode()) for lang in order)
@@ -102,7 +119,7 @@ def identify(text: Column, dictionaries: Dictionaries, least_margin: float = LEA
         rows = []
         for value in texts.to_pylist():
             row = {"lang": UNKNOWN, "margin": 0, "score": 0.0, "accepted": False}
-            if value and dictionaries and _LETTER.search(value):
+            if value and dictionaries and any(map(str.isalpha, value)):
                 sizes = compressed_sizes(value, dictionaries)
                 best = min(range(len(sizes)), key=sizes.__getitem__)
                 margin = min((s - sizes[best] for k, s in enumerate(sizes) if k != best), default=sizes[best])

@@ -2,7 +2,8 @@
 
 A notice with at most k errors, cut into k + 1 pieces, holds at least one piece unchanged.
 Those pieces are looked up exactly; around each hit the regex library looks for the whole
-notice with at most k errors and reports where it stands and how many edits it took.
+notice with at most k errors and reports where it stands and how many edits it took.  The names and
+numbers that tell one licence from another have to stand there unchanged.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from trendspark.llm.text import documents
 
 #: Words are runs of letters a-z, digits and characters beyond ASCII, after lower-casing A-Z.
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_DOUBLED = re.compile(r"([a-z])\1+")
 _LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 
 #: Phrases that always name a licence, word for word.
@@ -32,11 +34,15 @@ EXACT_PHRASES = {
 
 @dataclass(frozen=True)
 class Notice:
-    """A short notice in normalised words, its label, and the character edits allowed."""
+    """A short notice in normalised words, its label, and the character edits allowed.
+
+    ``names`` are the words that tell it from other licences; of them, only a doubled letter is forgiven.
+    """
 
     words: str
     label: str
     errors: int
+    names: str = ""
 
     @cached_property
     def seeds(self) -> list[tuple[int, str]]:
@@ -48,6 +54,11 @@ class Notice:
     def pattern(self) -> regex.Pattern:
         return regex.compile(rf"(?b)(?<![^ ])(?:{regex.escape(self.words, literal_spaces=True)}){{e<={self.errors}}}(?![^ ])")
 
+    def named(self, found: str) -> bool:
+        """Whether the words of ``found`` include the names of this notice, in order."""
+        words = iter(_DOUBLED.sub(r"\1", found).split(" "))
+        return all(name in words for name in _DOUBLED.sub(r"\1", self.names).split())
+
     def find(self, text: str) -> Iterator[tuple[int, int, int]]:
         """``start, end, edits`` of each place, none twice, for a text of words parted by one space."""
         windows = set()
@@ -60,7 +71,7 @@ class Notice:
         for start in sorted(windows):
             end = start + len(self.words) + 3 * self.errors + 1
             match = self.pattern.search(text, start, min(len(text), end))
-            if match:
+            if match and self.named(match[0]):
                 edits = sum(match.fuzzy_counts)
                 found[match.start()] = min(found.get(match.start(), (match.end(), edits)), (match.end(), edits), key=lambda m: m[1])
         last = -1
@@ -71,14 +82,24 @@ class Notice:
 
 
 NOTICES = (
-    Notice("under the mit license", "mit", 2),
-    Notice("apache license version 2", "apache-2", 2),
-    Notice("gnu general public license", "gpl", 3),
-    Notice("gnu lesser general public license", "lgpl", 3),
-    Notice("mozilla public license", "mpl", 2),
-    Notice("bsd 3 clause license", "bsd-3-clause", 1),
-    Notice("creative commons attribution", "cc-by", 2),
-    Notice("all rights reserved", "all-rights-reserved", 2),
+    Notice("under the mit license", "mit", 2, "mit"),
+    Notice("permission is hereby granted free of charge to any person obtaining a copy", "mit", 4),
+    Notice("apache license version 2", "apache-2", 2, "apache 2"),
+    Notice("gnu general public license", "gpl", 3, "gnu general"),
+    Notice("gnu lesser general public license", "lgpl", 3, "gnu lesser general"),
+    Notice("gnu affero general public license", "agpl", 3, "gnu affero general"),
+    Notice("mozilla public license", "mpl", 2, "mozilla"),
+    Notice("eclipse public license", "epl", 2, "eclipse"),
+    Notice("bsd 2 clause license", "bsd-2-clause", 1, "bsd 2"),
+    Notice("bsd 3 clause license", "bsd-3-clause", 1, "bsd 3"),
+    Notice("boost software license", "boost", 2, "boost"),
+    Notice("sil open font license", "ofl", 2, "sil font"),
+    Notice("common development and distribution license", "cddl", 3, "development distribution"),
+    Notice("free and unencumbered software released into the public domain", "unlicense", 3, "unencumbered"),
+    Notice("creative commons attribution", "cc-by", 2, "attribution"),
+    Notice("creative commons attribution noncommercial", "cc-by-nc", 3, "attribution noncommercial"),
+    Notice("creative commons attribution sharealike", "cc-by-sa", 3, "attribution sharealike"),
+    Notice("all rights reserved", "all-rights-reserved", 2, "rights"),
 )
 
 _SPAN = "struct<label:string,first_word:int,last_word:int,edits:int>"
@@ -104,7 +125,10 @@ def scan_text(text: str, phrases: dict[str, str], notices: tuple[Notice, ...]) -
         while at >= 0:
             exact.append(span(label, at, at + len(phrase), 0))
             at = padded.find(f" {phrase} ", at + 1)
-    fuzzy = [span(notice.label, *place) for notice in notices for place in notice.find(joined)]
+    places = [(notice.label, *place) for notice in notices for place in notice.find(joined)]
+    # Where a longer notice starts with a shorter one, it alone counts.
+    longest = {start: max(e for _, s, e, _ in places if s == start) for _, start, _, _ in places}
+    fuzzy = [span(*place) for place in places if place[2] == longest[place[1]]]
     return {"n_words": len(words), "exact": exact, "fuzzy": fuzzy}
 
 
