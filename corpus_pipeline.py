@@ -46,8 +46,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix by source weights takes them."""
-    whole = with_sources(docs).withColumn("_row", F.struct(*docs.columns))
-    taken = mix_documents(whole, carried=["_row"]).where("copies > 0")
+    packed = docs.withColumn("_row", F.struct(*docs.columns))  # as it was, also with a column ``sources`` of its own
+    taken = mix_documents(with_sources(packed), carried=["_row"]).where("copies > 0")
     return taken.select("_row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("_row.*")
 
 
