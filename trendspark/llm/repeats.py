@@ -5,10 +5,15 @@ Every window of the wanted length holds such a trigger, and equal windows hold t
 one, so the corpus falls into phrases that can be compared by trigger alone.  Most phrases occur
 once and are done with; equal phrases are repeated as a whole.  Only where phrases with one trigger
 differ are their windows compared one by one.
+
+Strings that a task finds several times leave it as one row that lists their places, so a passage
+that very many documents share stays a few rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
@@ -16,6 +21,13 @@ from pyspark.sql import DataFrame, Window, functions as F
 from trendspark.llm.hashes import SpanHashes
 from trendspark.llm.text import documents, stored
 
+#: Texts are parsed in pieces of so many windows, which bounds the memory that a long one takes.
+PIECE = 1 << 20
+#: So many strings at least are gathered before equal ones are put together.
+_GATHERED = 1 << 20
+_STRINGS = """trigger long, content long, inner boolean, key long, first int, last int,
+others array<struct<key:long,first:int,last:int>>"""
+
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each ``width`` neighbouring values."""
@@ -46,6 +58,62 @@ def phrases(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     return triggers.view(np.int64), hashes.of(first, last + length).view(np.int64), first, last, inner
 
 
+def _parsed(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """``trigger, content, inner, first, last`` of the phrases of each piece of a text.
+
+    A phrase that a piece cuts in two may equal no other, but its windows still do.
+    """
+    for start in range(0, len(data) - length + 1, PIECE):
+        triggers, content, first, last, inner = phrases(data[start : start + PIECE + length - 1], length)
+        yield triggers, content, inner, first + start, last + start
+
+
+def _windows(data: bytes, runs: list[dict], length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The same of every single window in ``runs``."""
+    for run in runs:
+        starts = np.arange(run["first"], run["last"] + 1)
+        found = SpanHashes(data[run["first"] : run["last"] + length]).windows(length).view(np.int64)
+        yield np.full(len(starts), run["trigger"]), found, np.zeros(len(starts), bool), starts, starts
+
+
+def _together(triggers, content, inner, first, last, keys) -> pa.RecordBatch:
+    """One row for each different string: its first place and the ``others``."""
+    order = np.lexsort((content, triggers))
+    triggers, content = triggers[order], content[order]
+    new = np.concatenate([[True], (triggers[1:] != triggers[:-1]) | (content[1:] != content[:-1])])
+    groups = np.flatnonzero(new)
+    places = [pa.array(keys[order]), pa.array(first[order].astype(np.int32)), pa.array(last[order].astype(np.int32))]
+    heads, rest = pa.array(groups), pa.array(np.flatnonzero(~new))
+    more = np.concatenate([[0], np.cumsum(np.diff(np.append(groups, len(new))) - 1)]).astype(np.int32)
+    names = ["key", "first", "last"]
+    others = pa.ListArray.from_arrays(pa.array(more), pa.StructArray.from_arrays([p.take(rest) for p in places], names))
+    columns = [triggers[groups], content[groups], np.logical_or.reduceat(inner[order], groups)]
+    return pa.RecordBatch.from_arrays(
+        [*map(pa.array, columns), *(p.take(heads) for p in places), others], ["trigger", "content", "inner", *names, "others"]
+    )
+
+
+def _gathered(found: Iterable[tuple[int, Iterable[tuple[np.ndarray, ...]]]]) -> Iterator[pa.RecordBatch]:
+    """The strings of many texts, given with the key of each text, with equal ones put together."""
+    parts, size = [], 0
+    for key, pieces in found:
+        for piece in pieces:
+            parts.append((*piece, np.full(len(piece[0]), key, np.int64)))
+            size += len(piece[0])
+            if size >= _GATHERED:
+                yield _together(*map(np.concatenate, zip(*parts)))
+                parts, size = [], 0
+    if parts:
+        yield _together(*map(np.concatenate, zip(*parts)))
+
+
+def _spans(strings: DataFrame, length: int) -> DataFrame:
+    """``key, start, end`` of every place of ``strings``."""
+    first = F.array(F.struct("key", "first", "last"))
+    places = strings.select(F.inline(F.concat(first, "others")))
+    return places.select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+
+
 def remove_spans(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list[tuple[int, int]]]:
     """The bytes outside ``spans``, and the spans merged where they touch or overlap."""
     merged: list[tuple[int, int]] = []
@@ -68,60 +136,49 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     texts = documents(docs).withColumn("key", F.xxhash64("text", F.md5("text")))
 
     def parse(batches):
-        for batch in batches:
-            parts, keys = [], []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                parts.append(phrases(text.encode(), length))
-                keys.append(np.full(len(parts[-1][0]), key, np.int64))
-            if parts:
-                columns = [np.concatenate(keys), *(np.concatenate(c) for c in zip(*parts))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in columns[:3]] + [pa.array(c.astype(np.int32)) for c in columns[3:5]]
-                    + [pa.array(columns[5])],
-                    ["key", "trigger", "phrase", "first", "last", "inner"],
-                )
-
-    long_texts = texts.where(F.octet_length("text") >= length).select("key", "text")
-    parsed = long_texts.mapInArrow(
-        parse, "key long, trigger long, phrase long, first int, last int, inner boolean"
-    )
-    same_trigger, same_phrase = Window.partitionBy("trigger"), Window.partitionBy("trigger", "phrase")
+        yield from _gathered(
+            (key, _parsed(text.encode(), length))
+            for batch in batches
+            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+        )
+
+    parsed = texts.where(F.octet_length("text") >= length).select("key", "text").mapInArrow(parse, _STRINGS)
+    same_trigger, same_string = Window.partitionBy("trigger"), Window.partitionBy("trigger", "content")
+    several = (F.count("*").over(same_string) > 1) | (F.size("others") > 0)
     shared = stored(
-        parsed.withColumn("n", F.count("*").over(same_trigger))
-        .withColumn("differ", F.min("phrase").over(same_trigger) != F.max("phrase").over(same_trigger))
-        .where("n > 1 or inner")
-        .withColumn("equal", F.count("*").over(same_phrase))
-        .withColumn("one", F.min(F.struct("key", "first")).over(same_phrase))
-        .select(
-            "key", "first", "last", (F.col("equal") > 1).alias("repeated"),
-            # Of equal phrases, one shows its windows to the phrases that differ.
-            ((F.col("differ") | F.col("inner")) & (F.col("one") == F.struct("key", "first"))).alias("open"),
-        ),
+        parsed.withColumn("differ", F.min("content").over(same_trigger) != F.max("content").over(same_trigger))
+        .withColumn("repeated", several)
+        .where("differ or repeated or inner")
+        .withColumn("one", F.min(F.struct("key", "first")).over(same_string))
+        # Of equal phrases, one shows its windows to the phrases that differ.
+        .withColumn("open", (F.col("differ") | F.col("inner")) & (F.col("one") == F.struct("key", "first")))
+        .select("trigger", "key", "first", "last", "others", "repeated", "open"),
         "repeats",
     )
-    opened = shared.where("open").groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    opened = shared.where("open").groupBy("key").agg(F.collect_set(F.struct("trigger", "first", "last")).alias("runs"))
 
     def windows(batches):
-        for batch in batches:
-            for key, text, runs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                starts = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in runs])
-                found = SpanHashes(text.encode()).of(starts, starts + length).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found), pa.array(np.full(len(starts), key, np.int64)), pa.array(starts.astype(np.int32))],
-                    ["window", "key", "start"],
-                )
+        def runs():
+            before = None
+            for batch in batches:
+                for key, text, found in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "runs")), strict=True):
+                    if key != before:  # equal texts follow each other, and one shows the windows of all
+                        yield key, _windows(text.encode(), found, length)
+                    before = key
+
+        yield from _gathered(runs())
 
+    # Both joins read the same columns of the texts in the same order, so that the texts are shuffled once.
     compared = (
-        long_texts.join(opened, "key")
-        .select("key", "text", "runs")
-        .mapInArrow(windows, "window long, key long, start int")
-        .withColumn("n", F.count("*").over(Window.partitionBy("window")))
-        .where("n > 1")
+        texts.join(opened.hint("merge"), "key")
+        .select("doc_id", "key", "text", "runs")
+        .mapInArrow(windows, _STRINGS)
+        .withColumn("repeated", several)
+        .where("repeated")
     )
     spans = (
-        shared.where("repeated")
-        .select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-        .union(compared.select("key", "start", F.col("start") + length))
+        _spans(shared.where("repeated"), length)
+        .union(_spans(compared, length))
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
@@ -136,7 +193,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     result = F.arrow_udf(cut, "struct<kept:binary,spans:array<struct<start:int,end:int>>>")
     return (
-        texts.join(spans, "key", "left")
+        texts.join(spans.hint("merge"), "key", "left")
         .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), result("text", "spans").alias("cut"))
         .select("doc_id", "n_bytes", "cut.spans", "cut.kept")
     )
