@@ -47,6 +47,28 @@ def test_repeats_equal_brute_force(docs):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("piece", [90, 1 << 20])
+def test_repeats_around_shared_strings_of_any_length(spark, piece):
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = letters(700)
+    texts = []
+    for _ in range(60):  # made up for the test: parts of one passage, some just under or over the length
+        start, n = rng.randrange(400), rng.choice([120, 198, 199, 200, 201, 230, 300])
+        texts.append(letters(rng.randrange(260)) + passage[start : start + n] + letters(rng.randrange(260)))
+    seen = {}
+    for text in texts:
+        for k in range(len(text) - 199):
+            seen[text[k : k + 200]] = seen.get(text[k : k + 200], 0) + 1
+    expected = []
+    for number, text in enumerate(texts):
+        gone = {k + j for k in range(len(text) - 199) if seen[text[k : k + 200]] > 1 for j in range(200)}
+        expected.append((number, "".join(c for k, c in enumerate(text) if k not in gone)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in remove_repeats(docs, piece=piece).collect()) == expected
+    assert any(len(kept) < len(text) for (_, kept), text in zip(expected, texts))
+
+
 def test_near_copies_equal_brute_force(docs):
     sets = []
     for row in odd_rows():

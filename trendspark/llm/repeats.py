@@ -3,8 +3,10 @@
 Each document is parsed at content-defined triggers: the smallest rolling hash within reach.
 Every window of the wanted length holds such a trigger, and equal windows hold the same
 one, so the corpus falls into phrases that can be compared by trigger alone.  Most phrases occur
-once and are done with; equal phrases are repeated as a whole.  Only where phrases with one trigger
-differ are their windows compared one by one.
+once and are done with; equal phrases are repeated as a whole.  Where phrases with one trigger differ,
+each also tells how the text goes on around it, by hashes of four stretches.  Any window belongs to one of
+four groups by the place of the trigger in it, and holds the stretch of its group.  So only the groups whose stretch
+another phrase shares have their windows compared one by one.
 
 Strings that a task finds several times leave it as one row that lists their places, so a passage
 that very many documents share stays a few rows.
@@ -21,11 +23,11 @@ from pyspark.sql import DataFrame, Window, functions as F
 from trendspark.llm.hashes import SpanHashes
 from trendspark.llm.text import documents, stored
 
-#: Texts are parsed in pieces of so many windows, which bounds the memory that a long one takes.
-PIECE = 1 << 20
 #: So many strings at least are gathered before equal ones are put together.
 _GATHERED = 1 << 20
-_STRINGS = """trigger long, content long, inner boolean, key long, first int, last int,
+#: Windows fall into so many groups by the place of the trigger in them.
+_GROUPS = 4
+_STRINGS = """trigger long, content long, inner boolean, at int, around long, key long, first int, last int,
 others array<struct<key:long,first:int,last:int>>"""
 
 
@@ -39,11 +41,17 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(least[:-rest], least[rest:]) if rest else least
 
 
+def _group_size(length: int) -> int:
+    """How many neighbouring places of the trigger make a group."""
+    return -(-(length - length // 2) // _GROUPS)
+
+
 def phrases(data: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """``trigger, phrase, first, last, inner`` of each phrase of a text.
+    """``trigger, phrase, inner, at, around, first, last`` of each phrase of a text.
 
     A phrase is a run of windows (first to last start) with one trigger; ``phrase`` is the hash of
-    the bytes they cover.  ``inner`` marks triggers found more than once in this text.
+    the bytes they cover.  ``inner`` marks triggers found more than once in this text; the others start
+    at ``at``.  ``around`` has 16 bits for the stretch of each group, 0 where the text ends before it.
     """
     hashes, seed = SpanHashes(data), length // 2
     grams = hashes.windows(seed)
@@ -53,30 +61,47 @@ def phrases(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     triggers = least[first]
     known, counts = np.unique(triggers, return_counts=True)
     place = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-    found = np.bincount(place[known[place] == grams], minlength=len(known))
-    inner = np.maximum(found, counts)[np.searchsorted(known, triggers)] > 1
-    return triggers.view(np.int64), hashes.of(first, last + length).view(np.int64), first, last, inner
-
-
-def _parsed(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """``trigger, content, inner, first, last`` of the phrases of each piece of a text.
+    hits = np.flatnonzero(known[place] == grams)
+    found = np.bincount(place[hits], minlength=len(known))
+    where = np.zeros(len(known), np.int64)
+    where[place[hits]] = hits
+    own = np.searchsorted(known, triggers)
+    at, around = where[own], np.zeros(len(first), np.uint64)
+    reach, step = length - seed, _group_size(length)
+    for group in range(_GROUPS):
+        start, end = at - group * step, at + seed + max(0, reach - (group + 1) * step)
+        inside = (start >= 0) & (end <= len(data))
+        part = hashes.of(np.where(inside, start, 0), np.where(inside, end, 0)) >> np.uint64(48)
+        around |= np.where(inside, part, np.uint64(0)) << np.uint64(16 * group)
+    content = hashes.of(first, last + length)
+    inner = np.maximum(found, counts)[own] > 1
+    return triggers.view(np.int64), content.view(np.int64), inner, at, around.view(np.int64), first, last
+
+
+def _parsed(data: bytes, length: int, piece: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The phrases of each piece of a text.
 
     A phrase that a piece cuts in two may equal no other, but its windows still do.
     """
-    for start in range(0, len(data) - length + 1, PIECE):
-        triggers, content, first, last, inner = phrases(data[start : start + PIECE + length - 1], length)
-        yield triggers, content, inner, first + start, last + start
+    for start in range(0, len(data) - length + 1, piece):
+        *strings, at, around, first, last = phrases(data[start : start + piece + length - 1], length)
+        yield *strings, at + start, around, first + start, last + start
 
 
 def _windows(data: bytes, runs: list[dict], length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The same of every single window in ``runs``."""
+    """The single windows of the open groups in ``runs``, in the form of phrases."""
     for run in runs:
         starts = np.arange(run["first"], run["last"] + 1)
         found = SpanHashes(data[run["first"] : run["last"] + length]).windows(length).view(np.int64)
-        yield np.full(len(starts), run["trigger"]), found, np.zeros(len(starts), bool), starts, starts
+        if not all(run["open"]):
+            group = np.clip((run["at"] - starts) // _group_size(length), 0, _GROUPS - 1)
+            chosen = np.array(run["open"])[group]
+            starts, found = starts[chosen], found[chosen]
+        none = np.zeros(len(starts), np.int64)
+        yield np.full(len(starts), run["trigger"]), found, none > 0, none, none, starts, starts
 
 
-def _together(triggers, content, inner, first, last, keys) -> pa.RecordBatch:
+def _together(triggers, content, inner, at, around, first, last, keys) -> pa.RecordBatch:
     """One row for each different string: its first place and the ``others``."""
     order = np.lexsort((content, triggers))
     triggers, content = triggers[order], content[order]
@@ -87,9 +112,13 @@ def _together(triggers, content, inner, first, last, keys) -> pa.RecordBatch:
     more = np.concatenate([[0], np.cumsum(np.diff(np.append(groups, len(new))) - 1)]).astype(np.int32)
     names = ["key", "first", "last"]
     others = pa.ListArray.from_arrays(pa.array(more), pa.StructArray.from_arrays([p.take(rest) for p in places], names))
-    columns = [triggers[groups], content[groups], np.logical_or.reduceat(inner[order], groups)]
+    columns = [
+        triggers[groups], content[groups], np.logical_or.reduceat(inner[order], groups),
+        at[order][groups].astype(np.int32), around[order][groups],
+    ]
     return pa.RecordBatch.from_arrays(
-        [*map(pa.array, columns), *(p.take(heads) for p in places), others], ["trigger", "content", "inner", *names, "others"]
+        [*map(pa.array, columns), *(p.take(heads) for p in places), others],
+        ["trigger", "content", "inner", "at", "around", *names, "others"],
     )
 
 
@@ -126,36 +155,45 @@ def remove_spans(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list
     return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])), merged
 
 
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, piece: int = 1 << 20) -> DataFrame:
     """``doc_id, n_bytes, spans, kept`` for every row of ``docs``.
 
     ``spans`` are the maximal runs of bytes covered by a ``length``-byte string that also starts
     elsewhere, in this document or another; ``kept`` is the rest.  Null counts as empty, and texts under
-    ``length`` bytes stay whole.  Repeated rows repeat each other's text and lose it.
+    ``length`` bytes stay whole.  Repeated rows repeat each other's text and lose it.  An empty table
+    gives an empty result, and other columns of ``docs`` are left behind.
+
+    Texts are parsed in pieces of ``piece`` windows, which bounds the memory that a long one takes.
     """
     texts = documents(docs).withColumn("key", F.xxhash64("text", F.md5("text")))
 
     def parse(batches):
         yield from _gathered(
-            (key, _parsed(text.encode(), length))
+            (key, _parsed(text.encode(), length, piece))
             for batch in batches
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
         )
 
     parsed = texts.where(F.octet_length("text") >= length).select("key", "text").mapInArrow(parse, _STRINGS)
     same_trigger, same_string = Window.partitionBy("trigger"), Window.partitionBy("trigger", "content")
+    stretches = [F.shiftrightunsigned("around", 16 * group).bitwiseAND(0xFFFF) for group in range(_GROUPS)]
+    same_stretch = [Window.partitionBy("trigger", f"stretch_{group}") for group in range(_GROUPS)]
     several = (F.count("*").over(same_string) > 1) | (F.size("others") > 0)
     shared = stored(
         parsed.withColumn("differ", F.min("content").over(same_trigger) != F.max("content").over(same_trigger))
         .withColumn("repeated", several)
         .where("differ or repeated or inner")
         .withColumn("one", F.min(F.struct("key", "first")).over(same_string))
+        .withColumn("all", F.max("inner").over(same_trigger))
+        .withColumns({f"stretch_{group}": stretch for group, stretch in enumerate(stretches)})
+        .withColumn("open", F.array(*(F.col("all") | (F.min("content").over(w) != F.max("content").over(w)) for w in same_stretch)))
         # Of equal phrases, one shows its windows to the phrases that differ.
-        .withColumn("open", (F.col("differ") | F.col("inner")) & (F.col("one") == F.struct("key", "first")))
-        .select("trigger", "key", "first", "last", "others", "repeated", "open"),
+        .withColumn("shown", F.exists("open", lambda o: o) & (F.col("one") == F.struct("key", "first")))
+        .where("repeated or shown")
+        .select("trigger", "at", "key", "first", "last", "others", "repeated", "open", "shown"),
         "repeats",
     )
-    opened = shared.where("open").groupBy("key").agg(F.collect_set(F.struct("trigger", "first", "last")).alias("runs"))
+    opened = shared.where("shown").groupBy("key").agg(F.collect_set(F.struct("trigger", "at", "first", "last", "open")).alias("runs"))
 
     def windows(batches):
         def runs():
