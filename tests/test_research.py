@@ -157,6 +157,14 @@ def test_without_outcomes_every_bar_gets_the_same_chance(spark):
     assert len(rows) == 20 and len({r.probability for r in rows}) == 1 and 0 < rows[0].probability < 1
 
 
+def test_a_first_close_of_zero_is_no_error(spark):
+    closes = [0.0, *(100 + 30 * math.sin(i / 9) for i in range(99))]
+    features, measures = ew.warning_features(signals(bars_df(spark, closes), narrow=True).flagged)
+    rows = ew.cross_probabilities(features.cache(), measures, day(0)).collect()
+    assert len(rows) == 100 and all(0 < r.probability < 1 for r in rows)
+    assert all(m is not None for m in features.orderBy("ts").select(*measures).first())
+
+
 # ---------------------------------------------------------------- feeds, candles and timeframes
 
 def test_feeds_never_mix(spark):

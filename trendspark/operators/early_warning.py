@@ -49,7 +49,8 @@ def warning_features(flagged: DataFrame, horizon: int = 10, rules=STANDARD_RULES
 
     bars = flagged.select(
         *keys, ts, fired.alias("fired"), price.alias("price"),
-        *[(F.col(f"ema_{f}") / F.col(f"ema_{s}") - 1).alias(f"gap_{f}_{s}") for f, s in pairs],
+        # A series that opens with a close of 0 has averages of 0, and no gap yet.
+        *[(F.try_divide(f"ema_{f}", f"ema_{s}") - 1).alias(f"gap_{f}_{s}") for f, s in pairs],
     )
     bars = bars.withColumn("step", F.log(F.col("price") / F.lag("price").over(w)))
     bars = bars.withColumns({
