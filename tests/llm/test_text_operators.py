@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -22,7 +23,7 @@ from trendspark.llm.mixing import mix_documents, route, source_targets
 from trendspark.llm.near_copies import near_copies
 from trendspark.llm.pretokens import PATTERN, PieceCache
 from trendspark.llm.quality import apply_policy, quality_ledger
-from trendspark.llm.repeats import remove_repeats
+from trendspark.llm.repeats import remove_repeats, remove_spans
 from trendspark.llm.token_counts import count_tokens
 
 
@@ -69,6 +70,18 @@ def test_repeats_around_shared_strings_of_any_length(spark, piece):
     assert any(len(kept) < len(text) for (_, kept), text in zip(expected, texts))
 
 
+def test_very_many_spans_of_a_text_take_little_memory():
+    text, starts = bytes(range(250)) * 4000, np.arange(100, 900_000)
+    spans = np.append(starts << 32 | starts + 200, [20 << 32 | 30, 30 << 32 | 40, 950_000 << 32 | 950_001])
+    tracemalloc.start()
+    kept, first, last = remove_spans(text, spans)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert list(zip(first.tolist(), last.tolist())) == [(20, 40), (100, 900_199), (950_000, 950_001)]
+    assert kept == text[:20] + text[40:100] + text[900_199:950_000] + text[950_001:]
+    assert peak < 50 * len(spans)
+
+
 def test_near_copies_equal_brute_force(docs):
     sets = []
     for row in odd_rows():
