@@ -20,7 +20,7 @@ from trendspark.llm.language import equal_share, identify_documents, learn_dicti
 from trendspark.llm.language_model import Model, score_texts
 from trendspark.llm.licenses import license_labels, scan_licenses
 from trendspark.llm.mixing import mix_documents, route, source_targets
-from trendspark.llm.near_copies import near_copies
+from trendspark.llm.near_copies import _alike, _parities, near_copies
 from trendspark.llm.pretokens import PATTERN, PieceCache
 from trendspark.llm.quality import apply_policy, quality_ledger
 from trendspark.llm.repeats import remove_repeats, remove_spans
@@ -121,6 +121,19 @@ def test_near_copies_of_one_text_near_the_threshold(spark):
     assert {r.doc_id: r.component_id for r in near_copies(docs, 4, 85).collect()} == dict(enumerate(group))
 
 
+@pytest.mark.parametrize("size", [600, 1030, 9000])
+def test_only_sets_that_may_be_close_are_compared_in_full(spark, size):
+    rng = np.random.default_rng(2)
+    fresh = lambda n: rng.integers(-(2**63), 2**63 - 1, n)
+    base, some = fresh(size), size * 8 // 100
+    # Made up for the test: the first two others are just within 85%, the rest share too few n-grams.
+    sets = [base, np.append(base[some:], fresh(some)), base[some:], np.append(base[: size // 20], fresh(size)), np.append(base[: size // 3], fresh(size // 2))]
+    rows = [(k, len(grams), _parities(grams).tolist()) for k, grams in enumerate(sets)]
+    summary = spark.createDataFrame(rows, "set long, size long, parities array<long>")
+    candidates = spark.createDataFrame([(0, k) for k in range(1, 5)], "a long, b long")
+    assert pairs(_alike(candidates, summary, 85), "a", "b") == [(0, 1), (0, 2)]
+
+
 def test_near_copies_link_through_a_text_without_id(spark):
     words = [f"w{k}" for k in range(100)]
     changed = lambda *places: " ".join("x" if k in places else w for k, w in enumerate(words))
