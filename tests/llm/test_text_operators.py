@@ -7,6 +7,7 @@ import re
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from trendspark.llm.language import equal_share, identify_documents, learn_dicti
 from trendspark.llm.language_model import Model, score_texts
 from trendspark.llm.licenses import license_labels, scan_licenses
 from trendspark.llm.mixing import mix_documents, route, source_targets
-from trendspark.llm.near_copies import _alike, _parities, near_copies
+from trendspark.llm.near_copies import _alike, _parities, _whole_sets, near_copies
 from trendspark.llm.pretokens import PATTERN, PieceCache
 from trendspark.llm.quality import apply_policy, quality_ledger
 from trendspark.llm.repeats import remove_repeats, remove_spans
@@ -134,6 +135,17 @@ def test_only_sets_that_may_be_close_are_compared_in_full(spark, size):
     assert pairs(_alike(candidates, summary, 85), "a", "b") == [(0, 1), (0, 2)]
 
 
+def test_sets_of_a_large_batch_take_little_memory_at_a_time():
+    texts = [" ".join(f"w{j}x{k}" for k in range(300)) for j in range(5000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    tracemalloc.start()
+    found = sum(len(grams) for part in _whole_sets(iter([batch]), 4) for grams in part["grams"].to_numpy(zero_copy_only=False))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 5000 * 297
+    assert peak < 8_000_000  # all sets together take 12 MB
+
+
 def test_near_copies_link_through_a_text_without_id(spark):
     words = [f"w{k}" for k in range(100)]
     changed = lambda *places: " ".join("x" if k in places else w for k, w in enumerate(words))
@@ -303,6 +315,12 @@ def test_texts_in_no_learned_language_are_rejected(spark):
     assert kept == {r[0] for r in rows} - {100, 101}
 
 
+def test_the_plan_of_a_mix_needs_no_python_process(docs):
+    rows = docs.sparkSession.range(20).selectExpr("id AS doc_id", "repeat('word ', int(id)) AS text", "array('s' || id % 3) AS sources")
+    mixed = mix_documents(rows)
+    assert "PythonRDD" not in mixed._jdf.queryExecution().toRdd().toDebugString()
+
+
 def test_language_model_learns_order_and_normalises(docs):
     counts = np.array([10.0] * 150)
     model = Model(counts)
