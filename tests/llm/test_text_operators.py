@@ -25,6 +25,7 @@ from trendspark.llm.near_copies import _alike, _parities, _whole_sets, near_copi
 from trendspark.llm.pretokens import PATTERN, PieceCache
 from trendspark.llm.quality import apply_policy, quality_ledger
 from trendspark.llm.repeats import remove_repeats, remove_spans
+from trendspark.llm.text import stored
 from trendspark.llm.token_counts import count_tokens
 
 
@@ -83,6 +84,19 @@ def test_very_many_spans_of_a_text_take_little_memory():
     assert peak < 50 * len(spans)
 
 
+def test_a_stored_table_leaves_no_shuffle_files(docs):
+    disk = docs.sparkSession.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {name for k in range(files.size()) if (name := files.apply(k).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    counts = stored(docs.groupBy("doc_id").count(), "counts")
+    assert not shuffled() - before
+    assert counts.count() == docs.select("doc_id").distinct().count()
+
+
 def test_near_copies_equal_brute_force(docs):
     sets = []
     for row in odd_rows():
