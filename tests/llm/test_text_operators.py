@@ -21,7 +21,7 @@ from trendspark.llm.language import equal_share, identify_documents, learn_dicti
 from trendspark.llm.language_model import Model, score_texts
 from trendspark.llm.licenses import license_labels, scan_licenses
 from trendspark.llm.mixing import mix_documents, route, source_targets
-from trendspark.llm.near_copies import _alike, _parities, _whole_sets, near_copies
+from trendspark.llm.near_copies import _alike, _bucket_counts, _parities, _whole_sets, near_copies
 from trendspark.llm.pretokens import PATTERN, PieceCache
 from trendspark.llm.quality import apply_policy, quality_ledger
 from trendspark.llm.repeats import remove_repeats, remove_spans
@@ -97,6 +97,16 @@ def test_a_stored_table_leaves_no_shuffle_files(docs):
     assert counts.count() == docs.select("doc_id").distinct().count()
 
 
+def test_counts_of_many_ngrams_take_little_memory(spark):
+    texts = spark.range(400).selectExpr("id", "array_join(transform(sequence(1, 1000), k -> id * 1000 + k), ' ') AS text")
+    tracemalloc.start()
+    counts = _bucket_counts(texts, 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts.sum() == 400 * 997
+    assert peak < 50 * len(counts)
+
+
 def test_near_copies_equal_brute_force(docs):
     sets = []
     for row in odd_rows():
